@@ -1,0 +1,5 @@
+"""Parquet sinks that replace earlier output."""
+
+from registry_geo.sinks.parquet import write_partitions, write_replacing
+
+__all__ = ["write_partitions", "write_replacing"]
