@@ -12,9 +12,10 @@ Spark has no operator for it, so it is composed from windows:
    partitions, the bucket being ``number div bucket_width``. A window pass
    ascending and one descending find, for each address, the closest point at
    or below and at or above its number inside the bucket.
-2. For addresses that found nothing on one side, a second, much smaller
-   window runs over one summary row per bucket (its lowest and highest
-   point), ordered by bucket, to bring the closest point of a farther bucket.
+2. For each bucket holding addresses, a second, much smaller window runs
+   over one summary row per bucket (its lowest and highest point), ordered
+   by bucket, to bring the closest point of the farther buckets; addresses
+   that found nothing on one side inside their bucket take it from there.
 
 Bucketing keeps a postal code that holds a large share of all addresses from
 becoming one window partition: its addresses spread over many buckets, and
@@ -105,9 +106,10 @@ def match_addresses(addresses: DataFrame, points: DataFrame, scope: str,
                          (-F.col("_hi.LON")).alias("LON")).alias("HI"),
                 F.lit(0).alias("KIND"))
     )
+    # Every bucket holding an address, taken from the addresses themselves so
+    # the in-bucket windows are computed once.
     open_buckets = (
-        in_bucket.where(has_n & (F.col("BELOW").isNull() | F.col("ABOVE").isNull()))
-        .select(scope, "CEP", "B").distinct()
+        addr.where(F.col("N").isNotNull()).select(scope, "CEP", _bucket(w).alias("B")).distinct()
         .select(scope, "CEP", "B",
                 F.lit(None).cast(summary.schema["LO"].dataType).alias("LO"),
                 F.lit(None).cast(summary.schema["HI"].dataType).alias("HI"),

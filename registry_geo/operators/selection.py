@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from registry_geo.functions import cnpj_root, compose_cnpj, parse_integer, state_key, zero_pad
 
+MUNICIPALITY_SCHEMA = "IBGE long, SIAFI long, MUNICIPIO_NOME string, UF string"
+
 # The crosswalk lists every municipality of the country once or twice; it is a
 # fixed-size reference table, small enough to broadcast at any data scale.
 CROSSWALK_MAX_ROWS = 20_000
@@ -39,26 +41,28 @@ def municipality_lookup(crosswalk: DataFrame, codes: DataFrame | Iterable[int])
     """Resolve IBGE codes to SIAFI code, name and state, strictly.
 
     An unknown code, or two codes resolving to one SIAFI code, is an error.
-    The checks run on the requested codes only, which are few.
+    The requested codes are a caller's list of municipalities, bounded by the
+    crosswalk, so they are resolved in one small job and checked on the
+    driver; the result is a local table that later joins broadcast for free.
     """
     requested = _requested_codes(crosswalk, codes)
     by_ibge = F.broadcast(crosswalk_by_ibge(crosswalk))
-    unknown = requested.join(by_ibge, "IBGE", "left_anti").orderBy("IBGE").limit(20).collect()
+    found = (requested.join(by_ibge, "IBGE", "left")
+             .select("IBGE", "SIAFI", "MUNICIPIO_NOME", "UF").limit(CROSSWALK_MAX_ROWS + 1).collect())
+    if len(found) > CROSSWALK_MAX_ROWS:
+        raise SelectionError(f"more than {CROSSWALK_MAX_ROWS} municipality codes requested")
+    unknown = sorted(r.IBGE for r in found if r.SIAFI is None)
     if unknown:
-        raise SelectionError(
-            "unknown IBGE municipality code(s): " + ", ".join(str(r.IBGE) for r in unknown)
-        )
-    resolved = requested.join(by_ibge, "IBGE", "inner")
-    shared = (
-        resolved.groupBy("SIAFI").agg(F.count("*").alias("n"), F.sort_array(F.collect_set("IBGE")).alias("codes"))
-        .where(F.col("n") > 1).limit(20).collect()
-    )
+        raise SelectionError("unknown IBGE municipality code(s): " + ", ".join(map(str, unknown[:20])))
+    by_siafi: dict[int, list[int]] = {}
+    for r in found:
+        by_siafi.setdefault(r.SIAFI, []).append(r.IBGE)
+    shared = {s: sorted(c) for s, c in by_siafi.items() if len(c) > 1}
     if shared:
         raise SelectionError(
-            "IBGE codes share a SIAFI code: "
-            + "; ".join(f"{r.SIAFI} <- {list(r.codes)}" for r in shared)
-        )
-    return resolved.select("IBGE", "SIAFI", "MUNICIPIO_NOME", "UF")
+            "IBGE codes share a SIAFI code: " + "; ".join(f"{s} <- {c}" for s, c in sorted(shared.items())[:20]))
+    rows = sorted((r.IBGE, r.SIAFI, r.MUNICIPIO_NOME, r.UF) for r in found)
+    return crosswalk.sparkSession.createDataFrame(rows, MUNICIPALITY_SCHEMA)
 
 
 def reverse_lookup(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
