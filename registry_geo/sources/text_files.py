@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_geo.functions import INTEGER_PATTERN, strip
+from registry_geo.functions.columns import INTEGER_PATTERN, strip
 from registry_geo.schemas import CROSSWALK_COLUMNS, string_schema
 
 # Spark's name for Latin-1; it does not accept the alias 'latin1'.
