@@ -25,6 +25,7 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.showConsoleProgress", "false")
     )
     session = builder.getOrCreate()
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
@@ -41,10 +42,7 @@ def small_dir():
 
 @pytest.fixture(scope="session")
 def odd_dir():
-    root = data_root()
-    odd = os.path.join(os.path.dirname(root.rstrip("/")), "odd")
-    if os.path.isdir(os.path.join(root, "odd")):
-        odd = os.path.join(root, "odd")
+    odd = os.path.join(data_root(), "odd")
     if not os.path.isdir(odd):
-        pytest.skip("no odd tables next to TEST_DATA_DIR")
+        pytest.skip("no odd tables under TEST_DATA_DIR")
     return odd
