@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame
 
 
 def write_replacing(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Write ``df`` to ``path``, removing everything written there before (Snappy Parquet)."""
+    """Write ``df`` to ``path``, removing everything written there before (Snappy Parquet).
+
+    With ``partition_by``, rows are first rebalanced on those columns: adaptive
+    execution packs small partitions into shared tasks and splits a partition
+    that holds a large share of the rows, so the folder gets a few files per
+    value instead of one file per value per task, and no task writes a hot
+    value alone.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
