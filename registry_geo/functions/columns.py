@@ -62,8 +62,12 @@ def normalize_cep(c: str | Column) -> Column:
 
 
 def is_active(status: str | Column = "SITUACAO_CADASTRAL") -> Column:
-    """Active establishments carry the status text '02' exactly."""
-    return F.coalesce(col_of(status) == F.lit(ACTIVE_STATUS), F.lit(False))
+    """Active establishments carry the status text '02' exactly.
+
+    A plain equality, so a filter on it reaches the Parquet scan; a null
+    status gives null, which filters and ``count_if`` treat as false.
+    """
+    return col_of(status) == F.lit(ACTIVE_STATUS)
 
 
 def state_key(uf: str | Column = "UF") -> Column:

@@ -129,7 +129,7 @@ def keys_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = cleaning.latest(read_table(spark, tables_dir, "estab_rows"))
     carried = latest.select(
         compose_cnpj("CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV").alias("CNPJ"),
-        is_active("SITUACAO_CADASTRAL").alias("_active"),
+        F.coalesce(is_active("SITUACAO_CADASTRAL"), F.lit(False)).alias("_active"),
     ).where(F.col("CNPJ").isNotNull()).groupBy("CNPJ").agg(F.max("_active").alias("_any_active"))
     return (
         keys.join(carried, "CNPJ", "left")
