@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from registry_geo.plans import cleaning, geocoding, outputs, selection, snapshots
+from registry_geo.plans import cleaning, geocoding, outputs, selection, snapshot_changes, snapshots
 
 JOBS = [
     (cleaning, "active_establishments"),
@@ -43,6 +43,8 @@ JOBS = [
     (snapshots, "select_archives"),
     (snapshots, "ingest_establishments"),
     (snapshots, "ingest_companies"),
+    (snapshot_changes, "status_transitions"),
+    (snapshot_changes, "moved_establishments"),
 ]
 
 # Jobs over the requested municipalities: the odd tables list two requested
