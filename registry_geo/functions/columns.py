@@ -140,7 +140,7 @@ def first_hit(body: str | Column, status: str | Column) -> Column:
     Only a 200 reply whose body is a JSON array counts; a malformed body, an
     empty array or an unreadable value gives nulls.
     """
-    hits = F.from_json(col_of(body), "array<struct<lat:string,lon:string>>")
+    hits = F.from_json(col_of(body), "array<struct<lat:string,lon:string>>", {"allowSingleQuotes": "false"})
     first = F.try_element_at(hits, F.lit(1))
     ok = col_of(status) == F.lit(200)
     lat = parse_decimal(first.getField("lat"))

@@ -115,10 +115,11 @@ def test_reply_parse_reads_only_the_first_hit(spark):
         ("c", 200, None),
         ("d", 200, '<html><body>busy</body></html>'),
         ("e", 200, '[{"lat": "-4.5", "lon": "-40.25"}]'),
+        ("f", 200, "[{'lat': '-4.5', 'lon': '-40.25'}]"),
     ])
     got = {r.query: (r.LATITUDE, r.LONGITUDE, r.accepted) for r in geocode.parse_replies(stored).collect()}
     assert got == {"a": (1.0, -1.0, False), "b": (None, None, False), "c": (None, None, False),
-                   "d": (None, None, False), "e": (-4.5, -40.25, True)}
+                   "d": (None, None, False), "e": (-4.5, -40.25, True), "f": (None, None, False)}
 
 
 def test_coverage_of_empty_input(spark):
