@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from registry_geo.functions import cnpj_root, compose_cnpj, parse_integer, state_key, zero_pad
+from registry_geo.session import bounded_broadcast
 
 MUNICIPALITY_SCHEMA = "IBGE long, SIAFI long, MUNICIPIO_NOME string, UF string"
 
 # The crosswalk lists every municipality of the country once or twice; it is a
-# fixed-size reference table, small enough to broadcast at any data scale.
+# fixed-size reference table. Joins broadcast it only after a bounded count
+# proves it holds at most this many rows; otherwise they stay shuffle joins.
 CROSSWALK_MAX_ROWS = 20_000
 
 
@@ -46,7 +48,7 @@ def municipality_lookup(crosswalk: DataFrame, codes: DataFrame | Iterable[int])
     driver; the result is a local table that later joins broadcast for free.
     """
     requested = _requested_codes(crosswalk, codes)
-    by_ibge = F.broadcast(crosswalk_by_ibge(crosswalk))
+    by_ibge = bounded_broadcast(crosswalk_by_ibge(crosswalk), CROSSWALK_MAX_ROWS)
     found = (requested.join(by_ibge, "IBGE", "left")
              .select("IBGE", "SIAFI", "MUNICIPIO_NOME", "UF").limit(CROSSWALK_MAX_ROWS + 1).collect())
     if len(found) > CROSSWALK_MAX_ROWS:
@@ -76,7 +78,7 @@ def reverse_lookup(rows: DataFrame, crosswalk: DataFrame) -> DataFrame:
         .where(F.col("UF").isNotNull() & F.col("_siafi").isNotNull())
         .distinct()
     )
-    codes = F.broadcast(crosswalk.select(F.col("SIAFI").alias("_siafi"), "IBGE"))
+    codes = bounded_broadcast(crosswalk.select(F.col("SIAFI").alias("_siafi"), "IBGE"), CROSSWALK_MAX_ROWS)
     return pairs.join(codes, "_siafi", "inner").select("UF", "IBGE").distinct()
 
 
