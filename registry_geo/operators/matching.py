@@ -12,9 +12,9 @@ Spark has no operator for it, so it is composed from windows:
    partitions, the bucket being ``number div bucket_width``. A window pass
    ascending and one descending find, for each address, the closest point at
    or below and at or above its number inside the bucket.
-2. For each bucket holding addresses, a second, much smaller window runs
-   over one summary row per bucket (its lowest and highest point), ordered
-   by bucket, to bring the closest point of the farther buckets; addresses
+2. A second, much smaller window runs over one summary row per bucket (its
+   lowest and highest point), ordered by bucket, to bring each bucket
+   holding addresses the closest point of the farther buckets; addresses
    that found nothing on one side inside their bucket take it from there.
 
 Bucketing keeps a postal code that holds a large share of all addresses from
@@ -91,43 +91,34 @@ def match_addresses(addresses: DataFrame, points: DataFrame, scope: str,
         .drop("KIND", "LAT", "LON")
     )
 
-    # Closest points of farther buckets, for addresses missing a side.
-    summary = (
-        pts.where(F.col("N").isNotNull())
-        .withColumn("B", _bucket(w))
+    # Closest points of farther buckets, for addresses missing a side: one
+    # summary row per bucket (its lowest and highest point, and whether it
+    # holds an address), built from the same deduplicated inputs as the
+    # in-bucket pass so neither table is read or deduplicated again.
+    buckets = (
+        both.where(F.col("N").isNotNull())
         .groupBy(scope, "CEP", "B")
         .agg(
-            F.min(_point_struct("N", "LAT", "LON")).alias("LO"),
-            F.max(F.struct(F.col("N").alias("N"), (-F.col("LAT")).alias("LAT"),
-                           (-F.col("LON")).alias("LON"))).alias("_hi"),
+            F.min(point).alias("LO"),
+            F.max(F.when(is_point, F.struct(F.col("N").alias("N"), (-F.col("LAT")).alias("LAT"),
+                                            (-F.col("LON")).alias("LON")))).alias("_hi"),
+            F.max("KIND").alias("_ADDR"),
         )
-        .select(scope, "CEP", "B", "LO",
-                F.struct(F.col("_hi.N").alias("N"), (-F.col("_hi.LAT")).alias("LAT"),
-                         (-F.col("_hi.LON")).alias("LON")).alias("HI"),
-                F.lit(0).alias("KIND"))
+        .withColumn("HI", F.when(F.col("_hi").isNotNull(), F.struct(
+            F.col("_hi.N").alias("N"), (-F.col("_hi.LAT")).alias("LAT"), (-F.col("_hi.LON")).alias("LON"))))
     )
-    # Every bucket holding an address, taken from the addresses themselves so
-    # the in-bucket windows are computed once.
-    open_buckets = (
-        addr.where(F.col("N").isNotNull()).select(scope, "CEP", _bucket(w).alias("B")).distinct()
-        .select(scope, "CEP", "B",
-                F.lit(None).cast(summary.schema["LO"].dataType).alias("LO"),
-                F.lit(None).cast(summary.schema["HI"].dataType).alias("HI"),
-                F.lit(1).alias("KIND"))
-    )
-    # At an equal bucket the open bucket sorts first, so only strictly lower
-    # (or, descending, higher) buckets are in its frame.
-    b_up = (Window.partitionBy(scope, "CEP").orderBy(F.col("B").asc(), F.col("KIND").desc())
-            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    b_down = (Window.partitionBy(scope, "CEP").orderBy(F.col("B").desc(), F.col("KIND").desc())
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    # One row per bucket, so the preceding rows are exactly the strictly
+    # lower (or, descending, higher) buckets.
+    b_up = (Window.partitionBy(scope, "CEP").orderBy(F.col("B").asc())
+            .rowsBetween(Window.unboundedPreceding, -1))
+    b_down = (Window.partitionBy(scope, "CEP").orderBy(F.col("B").desc())
+              .rowsBetween(Window.unboundedPreceding, -1))
     farther = (
-        summary.unionByName(open_buckets)
-        .withColumns({
+        buckets.withColumns({
             "FAR_BELOW": F.last("HI", ignorenulls=True).over(b_up),
             "FAR_ABOVE": F.last("LO", ignorenulls=True).over(b_down),
         })
-        .where(F.col("KIND") == 1)
+        .where(F.col("_ADDR") == 1)
         .select(scope, "CEP", "B", "FAR_BELOW", "FAR_ABOVE")
     )
 
