@@ -108,6 +108,34 @@ def test_fallback_prefers_an_accepted_name_reply(spark, points):
     assert got["RUA C"] == (None, None, "none", None)
 
 
+def test_fallback_answers_each_row_of_a_shared_address(spark, points):
+    rows = establishments(spark, [
+        {"CEP": "79002000", "NUMERO": "10", "LOGRADOURO": "RUA D", "NOME_FANTASIA": "PLACED"},
+        {"CEP": "79009999", "NUMERO": "8", "LOGRADOURO": "RUA E", "NOME_FANTASIA": "LOJA Z"},
+        {"CEP": "79009999", "NUMERO": "8", "LOGRADOURO": "RUA E", "NOME_FANTASIA": None},
+        {"CEP": "79009999", "NUMERO": "8", "LOGRADOURO": "RUA E", "NOME_FANTASIA": None},
+        {"CEP": "79009999", "NUMERO": "9", "LOGRADOURO": "RUA F", "NOME_FANTASIA": "LOJA Z"},
+        {"CEP": "79009999", "NUMERO": "9", "LOGRADOURO": "RUA F", "NOME_FANTASIA": None},
+    ])
+    # Invented stored replies: the placed row's address has one too, and must not be used.
+    stored = replies(spark, [
+        ("RUA D 10 MS Brasil", 200, '[{"lat": "-9.0", "lon": "-9.0"}]'),
+        ("RUA E 8 MS Brasil", 200, '[{"lat": "-8.0", "lon": "-48.0"}]'),
+        ("LOJA Z", 200, '[{"lat": "-7.0", "lon": "-47.0"}]'),
+    ])
+    out = geocode.geocode_by_state_key(cleaning.normalize_establishments(rows), points, stored)
+    got = sorted((r.LOGRADOURO, r.NOME_FANTASIA or "", r.LATITUDE, r.MATCH_STAGE, r.FB_QUERY or "")
+                 for r in out.collect())
+    assert got == [
+        ("RUA D", "PLACED", -20.0, "exact", ""),
+        ("RUA E", "", -8.0, "fallback", "RUA E 8 MS Brasil"),
+        ("RUA E", "", -8.0, "fallback", "RUA E 8 MS Brasil"),
+        ("RUA E", "LOJA Z", -8.0, "fallback", "RUA E 8 MS Brasil"),
+        ("RUA F", "", None, "none", ""),
+        ("RUA F", "LOJA Z", -7.0, "fallback", "LOJA Z"),
+    ]
+
+
 def test_reply_parse_reads_only_the_first_hit(spark):
     stored = replies(spark, [
         ("a", 200, '[{"lat": "1.0", "lon": "-1.0"}, {"lat": "-2.0", "lon": "-2.0"}]'),
