@@ -45,6 +45,12 @@ ROW_SALT = ["CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV"]
 # list is tiny; it is broadcast after a size check.
 MAX_POINT_STATES = 10_000
 
+# Stored search replies accumulate at the search service's rate limit (about
+# one request a second), so the table stays small next to the registry. Up to
+# this many reply rows, the accepted hits are broadcast to the row joins and
+# no row is shuffled for the fallback; beyond it both joins stay shuffle joins.
+MAX_BROADCAST_REPLIES = 500_000
+
 Accept = Callable[[Column, Column], Column]
 
 
@@ -136,69 +142,46 @@ def parse_replies(replies: DataFrame, accept: Accept = southern_western) -> Data
     ).withColumn("accepted", accept(F.col("LATITUDE"), F.col("LONGITUDE")))
 
 
-def resolve_queries(wanted: DataFrame, hits: DataFrame) -> DataFrame:
-    """Settle distinct (address text, name text) pairs against accepted hits.
-
-    ``wanted`` has ``_AQ`` and ``_NQ`` (the name text may be null), one row
-    per pair; ``hits`` has ``query``, ``LATITUDE`` and ``LONGITUDE``, one row
-    per query. The address hit wins, else the name hit. Returns only the
-    pairs that got a hit, as ``_RA``, ``_RN``, FB_LATITUDE, FB_LONGITUDE and
-    FB_QUERY. Pairs that need no name lookup carry a spread key so they do
-    not pile up in one partition.
-    """
-    def keyed(alias: str, hit: str) -> DataFrame:
-        return hits.select(F.col("query").alias(alias),
-                           F.struct(F.col("query").alias("Q"), "LATITUDE", "LONGITUDE").alias(hit))
-
-    by_address = wanted.join(keyed("_AK", "_AH"), F.col("_AQ") == F.col("_AK"), "left")
-    need_name = F.col("_AH").isNull() & F.col("_NQ").isNotNull()
-    by_name = (
-        by_address.withColumn("_NJ", spread_key(need_name, F.col("_NQ"), ["_AQ"]))
-        .join(keyed("_NK", "_NH"), F.col("_NJ") == F.col("_NK"), "left")
-    )
-    hit = F.coalesce(F.col("_AH"), F.col("_NH"))
-    return by_name.where(hit.isNotNull()).select(
-        F.col("_AQ").alias("_RA"), F.col("_NQ").alias("_RN"),
-        hit.getField("LATITUDE").alias("FB_LATITUDE"),
-        hit.getField("LONGITUDE").alias("FB_LONGITUDE"),
-        hit.getField("Q").alias("FB_QUERY"),
-    )
-
-
-def _search_texts(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({"_AQ": address_query(), "_NQ": name_query()})
-
-
 def fill_from_replies(rows: DataFrame, replies: DataFrame, need: Column,
-                      accept: Accept = southern_western,
-                      candidates: DataFrame | None = None) -> DataFrame:
+                      accept: Accept = southern_western) -> DataFrame:
     """Add FB_LATITUDE, FB_LONGITUDE and FB_QUERY from stored search replies.
 
     Rows where ``need`` holds look up their address text, then their name
     text; the first with an accepted reply wins. Other rows get nulls. The
-    lookups run once per distinct (address, name) pair and the answers join
-    back to the rows in one pass; rows that need no lookup carry a spread key
-    so they do not pile up in one partition.
-
-    ``candidates`` are rows whose pairs are looked up; they must include
-    every row where ``need`` holds. By default they are those rows; a caller
-    whose ``need`` depends on an expensive upstream join passes a superset
-    taken before that join, so the join is not computed twice.
+    two lookups are joins on text: broadcast when the replies are proven
+    small, else shuffle joins where rows that need no lookup carry a spread
+    key so they do not pile up in one partition.
     """
     hits = parse_replies(replies, accept).where("accepted").select("query", "LATITUDE", "LONGITUDE")
-    r = _search_texts(rows).withColumn("_NEED", F.coalesce(need, F.lit(False)))
-    source = r.where("_NEED") if candidates is None else _search_texts(candidates)
-    resolved = resolve_queries(source.select("_AQ", "_NQ").distinct(), hits)
+    by_address = hits.select(F.col("query").alias("_AK"),
+                             F.struct(F.col("query").alias("Q"), "LATITUDE", "LONGITUDE").alias("_AH"))
+    by_name = hits.select(F.col("query").alias("_NK"),
+                          F.struct(F.col("query").alias("Q"), "LATITUDE", "LONGITUDE").alias("_NH"))
+    # Hits are at most one per reply row, so bounding the replies bounds them.
+    if replies.limit(MAX_BROADCAST_REPLIES + 1).count() <= MAX_BROADCAST_REPLIES:
+        by_address, by_name = F.broadcast(by_address), F.broadcast(by_name)
+    r = rows.withColumns({
+        "_NEED": F.coalesce(need, F.lit(False)),
+        "_AQ": address_query(),
+        "_NQ": name_query(),
+    })
     r = r.withColumn("_AJ", spread_key(F.col("_NEED"), F.col("_AQ"), ROW_SALT))
-    out = r.join(resolved, (F.col("_AJ") == F.col("_RA")) & F.col("_NQ").eqNullSafe(F.col("_RN")), "left")
-    return out.drop("_NEED", "_AQ", "_NQ", "_AJ", "_RA", "_RN")
+    r = r.join(by_address, F.col("_NEED") & (F.col("_AJ") == F.col("_AK")), "left")
+    need_name = F.col("_NEED") & F.col("_AH").isNull() & F.col("_NQ").isNotNull()
+    r = r.withColumn("_NEED2", need_name).withColumn("_NJ", spread_key(F.col("_NEED2"), F.col("_NQ"), ROW_SALT))
+    r = r.join(by_name, F.col("_NEED2") & (F.col("_NJ") == F.col("_NK")), "left")
+    hit = F.coalesce(F.col("_AH"), F.col("_NH"))
+    return r.withColumns({
+        "FB_LATITUDE": hit.getField("LATITUDE"),
+        "FB_LONGITUDE": hit.getField("LONGITUDE"),
+        "FB_QUERY": hit.getField("Q"),
+    }).drop("_NEED", "_AQ", "_NQ", "_AJ", "_AK", "_AH", "_NEED2", "_NJ", "_NK", "_NH")
 
 
 def apply_fallback(rows: DataFrame, replies: DataFrame, need: Column,
-                   accept: Accept = southern_western,
-                   candidates: DataFrame | None = None) -> DataFrame:
+                   accept: Accept = southern_western) -> DataFrame:
     """Fill rows from stored replies where ``need`` holds and record stage 'fallback'."""
-    filled = fill_from_replies(rows, replies, need, accept, candidates)
+    filled = fill_from_replies(rows, replies, need, accept)
     got = F.col("FB_LATITUDE").isNotNull()
     return filled.withColumns({
         "LATITUDE": F.when(got, F.col("FB_LATITUDE")).otherwise(F.col("LATITUDE")),
@@ -221,7 +204,7 @@ def geocode_with_points(rows: DataFrame, points: DataFrame, eligible: Column,
     if replies is None:
         return matched.drop("_ELIG")
     need = F.col("_ELIG") & (F.col("MATCH_STAGE") == F.lit(STAGE_NONE))
-    return apply_fallback(matched, replies, need, accept, candidates=r.where("_ELIG")).drop("_ELIG")
+    return apply_fallback(matched, replies, need, accept).drop("_ELIG")
 
 
 def geocode_by_state_key(rows: DataFrame, address_points: DataFrame,

@@ -108,7 +108,10 @@ def test_fallback_prefers_an_accepted_name_reply(spark, points):
     assert got["RUA C"] == (None, None, "none", None)
 
 
-def test_fallback_answers_each_row_of_a_shared_address(spark, points):
+@pytest.mark.parametrize("bound", [None, 0], ids=["broadcast", "shuffle"])
+def test_fallback_answers_each_row_of_a_shared_address(spark, points, monkeypatch, bound):
+    if bound is not None:
+        monkeypatch.setattr(geocode, "MAX_BROADCAST_REPLIES", bound)
     rows = establishments(spark, [
         {"CEP": "79002000", "NUMERO": "10", "LOGRADOURO": "RUA D", "NOME_FANTASIA": "PLACED"},
         {"CEP": "79009999", "NUMERO": "8", "LOGRADOURO": "RUA E", "NOME_FANTASIA": "LOJA Z"},
