@@ -45,6 +45,10 @@ ROW_SALT = ["CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV"]
 # list is tiny; it is broadcast after a size check.
 MAX_POINT_STATES = 10_000
 
+# (state, municipality) pairs named by the rows: at most one per crosswalk
+# municipality and state spelling. Up to this many, they are broadcast.
+MAX_MUNICIPALITY_PAIRS = 100_000
+
 # Stored search replies accumulate at the search service's rate limit (about
 # one request a second), so the table stays small next to the registry. Up to
 # this many reply rows, the accepted hits are broadcast to the row joins and
@@ -90,6 +94,10 @@ def municipality_limited_points(address_points: DataFrame, pairs: DataFrame) ->
     """
     allowed = pairs.select(F.col("UF").alias("_AU"), F.col("IBGE").alias("_AI"), F.lit(True).alias("_IN"))
     limited_states = pairs.select(F.col("UF").alias("_LU")).distinct()
+    # Pairs name crosswalk municipalities, a few thousand in practice; once
+    # proven small, both lists are broadcast so the points are not shuffled.
+    if pairs.limit(MAX_MUNICIPALITY_PAIRS + 1).count() <= MAX_MUNICIPALITY_PAIRS:
+        allowed, limited_states = F.broadcast(allowed), F.broadcast(limited_states)
     pts = (
         address_points
         .join(limited_states, F.col("UF") == F.col("_LU"), "left")
