@@ -74,7 +74,12 @@ def municipality_output_rows(active_rows: DataFrame, crosswalk: DataFrame, addre
                              codes: DataFrame | Iterable[int], replies: DataFrame | None = None,
                              state: str | None = None) -> DataFrame:
     """Geocoded rows of the requested municipalities, with IBGE and LABEL."""
-    chosen = resolve_selection(crosswalk, codes, state)
+    return geocoded_selection(active_rows, resolve_selection(crosswalk, codes, state), address_points, replies)
+
+
+def geocoded_selection(active_rows: DataFrame, chosen: DataFrame, address_points: DataFrame,
+                       replies: DataFrame | None = None) -> DataFrame:
+    """Geocoded rows of an already resolved municipality selection with its LABEL."""
     check_states_have_points(chosen, address_points)
     rows = cleaning.normalize_establishments(selection.select_by_municipality(active_rows, chosen))
     geo = geocode.geocode_by_municipality(rows, address_points, chosen, replies)
@@ -85,7 +90,11 @@ def municipality_output_rows(active_rows: DataFrame, crosswalk: DataFrame, addre
 def selected_before_geocoding(active_rows: DataFrame, crosswalk: DataFrame,
                               codes: DataFrame | Iterable[int], state: str | None = None) -> DataFrame:
     """The municipality selection as it stands before geocoding, with LABEL."""
-    chosen = resolve_selection(crosswalk, codes, state)
+    return labelled_selection(active_rows, resolve_selection(crosswalk, codes, state))
+
+
+def labelled_selection(active_rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Rows of an already resolved municipality selection with its LABEL, not geocoded."""
     rows = selection.select_by_municipality(active_rows, chosen)
     labels = F.broadcast(chosen.select(F.col("IBGE").alias("_LI"), "LABEL"))
     return rows.join(labels, F.col("IBGE") == F.col("_LI"), "inner").drop("_LI")
@@ -110,12 +119,13 @@ def run_municipality_output(spark: SparkSession, active_rows: DataFrame, crosswa
 
     Returns the written table read back.
     """
+    chosen = resolve_selection(crosswalk, codes, state)
     if raw_dir is not None:
-        write_replacing(selected_before_geocoding(active_rows, crosswalk, codes, state), raw_dir, ["LABEL"])
-    out = municipality_output_rows(active_rows, crosswalk, address_points, codes, replies, state)
+        write_replacing(labelled_selection(active_rows, chosen), raw_dir, ["LABEL"])
+    out = geocoded_selection(active_rows, chosen, address_points, replies)
     write_replacing(out, out_dir, ["LABEL"])
     written = spark.read.schema(out.schema).parquet(out_dir).select(*out.columns)
-    warn_empty_municipalities(written, resolve_selection(crosswalk, codes, state))
+    warn_empty_municipalities(written, chosen)
     return written
 
 
