@@ -7,18 +7,51 @@ present in the frame. An empty frame still writes a table with its schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+
+
+class ReplaceRefusedError(RuntimeError):
+    """The target folder holds files that are not a finished table output."""
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    try:
+        spark.read.format("binaryFile").load(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
+def check_replaceable(spark: SparkSession, path: str) -> None:
+    """Allow replacing ``path`` only when it is absent, empty or a finished table output.
+
+    A finished output carries the success marker Spark writes when a job
+    commits. A folder with other files is refused, so a mistyped path never
+    wipes data the sink did not write.
+    """
+    if _exists(spark, f"{path.rstrip('/')}/_SUCCESS") or not _exists(spark, path):
+        return
+    holds_files = spark.read.format("binaryFile").load(path).select("path").limit(1).count() > 0
+    if holds_files:
+        raise ReplaceRefusedError(f"{path} holds files but no finished table output; not replacing it")
 
 
 def write_replacing(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Write ``df`` to ``path``, removing everything written there before (Snappy Parquet).
 
+    The target must be absent, empty or an earlier output (see
+    ``check_replaceable``).
+
     With ``partition_by``, rows are first rebalanced on those columns: adaptive
     execution packs small partitions into shared tasks and splits a partition
     that holds a large share of the rows, so the folder gets a few files per
     value instead of one file per value per task, and no task writes a hot
     value alone.
     """
+    check_replaceable(df.sparkSession, path)
     if partition_by:
         df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
