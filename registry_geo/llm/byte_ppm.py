@@ -28,7 +28,9 @@ ORDER = 6  # with the next byte an entry fits a long
 KEPT_SHARE = 1_000_000
 COMMON_SHARE = 200_000  # a word is common if at least one token in so many is that word
 END = b"\n"  # stands for the end of a text; no word contains it
-FLUSH_WORDS = 400_000
+FLUSH_WORDS = 200_000  # words a task counts or keeps scores of before it lets go of them
+FLUSH_CONTEXTS = 60_000  # words whose contexts are counted at once
+SCORED_AT_ONCE = 500  # documents
 FOLDS, HELD_OUT = 7, 2
 
 
@@ -97,7 +99,7 @@ def count_contexts(vocabulary: DataFrame) -> DataFrame:
         for batch in batches:
             words += batch.column(0).to_pylist()
             counts += batch.column(1).to_pylist()
-            if len(words) > FLUSH_WORDS:
+            if len(words) > FLUSH_CONTEXTS:
                 yield from summed()
                 words, counts = [], []
         if words:
@@ -203,7 +205,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (often, trie), known = shared.value, {}
         row = TaskContext.get().partitionId() << 40
-        for batch in batches:
+        for batch in (b.slice(at, SCORED_AT_ONCE) for b in batches for at in range(0, b.num_rows, SCORED_AT_ONCE)):
             texts = [text_tokens(t.as_py()) for t in batch.column(1)]
             if len(known) > FLUSH_WORDS:
                 known = {}
