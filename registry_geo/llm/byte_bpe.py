@@ -26,7 +26,7 @@ from registry_geo.session import read_table
 
 #: How these vocabularies split a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_KEPT = 300_000  # transitions, word pieces and pairs each; beyond it they are made anew
+MAX_KEPT = 150_000  # transitions, word pieces and pairs each; beyond it they are made anew
 
 
 def read_ranks(path: str) -> dict[bytes, int]:

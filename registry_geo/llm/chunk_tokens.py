@@ -14,7 +14,7 @@ from functools import lru_cache
 #: Unicode white space, as the split pattern of byte-level tokenizers reads it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-MAX_CACHED = 400_000
+MAX_CACHED = 300_000
 ID_BYTES = 4
 
 
