@@ -74,12 +74,13 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.""",
 }
 
+COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\W*(?:c\b|©|[0-9]{4}|by\b)|\(c\)|©)[^\n]*$"
 MAX_BROADCAST_LICENSES = 100_000
 
 
 def canonical(text: Column) -> Column:
     """One spelling for texts that say the same; empty for a null or a bare copyright line."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), r"(?m)^\W*(copyright|\(c\)|©)[^\n]*$", "")
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
     # The version dot is the only punctuation with a meaning.
     text = F.trim(F.regexp_replace(text, r"(?:(?<![0-9])\.|\.(?![0-9])|[^\p{L}\p{N}.])+", " "))
     for pattern, plain in SPELLINGS:

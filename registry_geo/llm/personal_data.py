@@ -39,7 +39,7 @@ KEY_NAMES = r"(?i)(?:token|secret|password|passwd|pwd|api[_ -]?key|access[_ -]?k
 
 #: Where to look for the kinds without a sure form.
 CANDIDATES = {
-    "secret": r"(?<![\p{L}0-9_+/@.-])(?=[A-Za-z_+/-]*+[0-9])[A-Za-z0-9_+/-]{16,}+",
+    "secret": r"(?<![\p{L}0-9_+/@.-])(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z])[A-Za-z0-9_+/-]{16,}+",
     "ssn": r"(?<![\p{L}0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![\p{L}0-9-])",
     "name": rf"(?:(?<=(?<!\p{{L}}){TITLES})\p{{Lu}}\p{{Ll}}++|(?<!\p{{L}})(?:{FIRST_NAMES}))(?: \p{{Lu}}\p{{Ll}}++)++",
 }

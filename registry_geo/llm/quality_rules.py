@@ -18,16 +18,16 @@ from registry_geo.session import read_table
 
 WINDOW = 8  # words in a repeated passage
 
-#: Rules by name; a rule is true where a document fails it. The order fixes the
-#: bits, so new rules go at the end.
-RULES: dict[str, Column] = {
-    "few_words": F.col("n_words") < 20,
-    "repeated_passages": 100 * F.col("n_repeat_words") > 30 * F.col("n_words"),
-    "symbols": 10 * F.col("n_symbols") > F.col("n_words"),
-    "repeated_lines": 10 * F.col("n_dup_lines") > 3 * F.col("n_lines"),
-    "short_words": F.col("word_chars") < 2 * F.col("n_words"),
-    "long_words": F.col("word_chars") > 20 * F.col("n_words"),
-    "few_letters": 2 * F.col("n_letters") < F.col("word_chars"),
+#: Rules by name, in SQL; a rule is true where a document fails it. The order fixes
+#: the bits, so new rules go at the end.
+RULES = {
+    "few_words": "n_words < 20",
+    "repeated_passages": "100 * n_repeat_words > 30 * n_words",
+    "symbols": "10 * n_symbols > n_words",
+    "repeated_lines": "10 * n_dup_lines > 3 * n_lines",
+    "short_words": "word_chars < 2 * n_words",
+    "long_words": "word_chars > 20 * n_words",
+    "few_letters": "2 * n_letters < word_chars",
 }
 BITS = {name: 1 << i for i, name in enumerate(RULES)}
 
@@ -109,7 +109,7 @@ def ledger(docs: DataFrame, *keep: str) -> DataFrame:
         "doc_id", *keep, "_measured.words.*", "_measured.n_symbols", "_measured.lines.*", "_measured.n_letters")
     failures = F.lit(0)
     for name, failed in RULES.items():
-        failures = failures.bitwiseOR(F.when(failed, BITS[name]).otherwise(0))
+        failures = failures.bitwiseOR(F.when(F.expr(failed), BITS[name]).otherwise(0))
     return measured.withColumn("failures", failures)
 
 
