@@ -17,10 +17,11 @@ from registry_geo.schemas import ABROAD_STATE, ACTIVE_STATUS
 # such as '1.5d' are not numbers in the registry's files.
 DECIMAL_POINT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
-# An integer code: optional sign and at most 18 digits, so it fits a long.
-INTEGER_PATTERN = r"^[+-]?[0-9]{1,18}$"
+# An integer code: optional sign, any leading zeros, and at most 18 digits more, so it fits a long.
+INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,18}$"
 
-_EDGE_SPACE = r"^\s+|\s+$"
+# White space at either end, no-break space and control separators of Latin-1 text included.
+_EDGE_SPACE = r"^[\s\x1c-\x1f\x85\xa0]+|[\s\x1c-\x1f\x85\xa0]+$"
 
 
 def col_of(c: str | Column) -> Column:
@@ -142,7 +143,9 @@ def first_hit(body: str | Column, status: str | Column) -> Column:
     """
     hits = F.from_json(col_of(body), "array<struct<lat:string,lon:string>>", {"allowSingleQuotes": "false"})
     first = F.try_element_at(hits, F.lit(1))
-    ok = col_of(status) == F.lit(200)
+    # The lenient reader also takes a lone object, and an array with text after it.
+    is_array = col_of(body).rlike(r"^\s*\[(?s:.*)\]\s*$") & F.try_parse_json(col_of(body)).isNotNull()
+    ok = (col_of(status) == F.lit(200)) & is_array
     lat = parse_decimal(first.getField("lat"))
     lon = parse_decimal(first.getField("lon"))
     both = lat.isNotNull() & lon.isNotNull()

@@ -43,26 +43,23 @@ def municipality_lookup(crosswalk: DataFrame, codes: DataFrame | Iterable[int])
     """Resolve IBGE codes to SIAFI code, name and state, strictly.
 
     An unknown code, or two codes resolving to one SIAFI code, is an error.
-    The requested codes are a caller's list of municipalities, bounded by the
-    crosswalk, so they are resolved in one small job and checked on the
-    driver; the result is a local table that later joins broadcast for free.
+    The driver receives the codes found, at most as many as the crosswalk has,
+    and the unknown ones, all of which the error names; the result is a local table that later joins broadcast for free.
     """
     requested = _requested_codes(crosswalk, codes)
     by_ibge = bounded_broadcast(crosswalk_by_ibge(crosswalk), CROSSWALK_MAX_ROWS)
     found = (requested.join(by_ibge, "IBGE", "left")
-             .select("IBGE", "SIAFI", "MUNICIPIO_NOME", "UF").limit(CROSSWALK_MAX_ROWS + 1).collect())
-    if len(found) > CROSSWALK_MAX_ROWS:
-        raise SelectionError(f"more than {CROSSWALK_MAX_ROWS} municipality codes requested")
+             .select("IBGE", "SIAFI", "MUNICIPIO_NOME", "UF").collect())
     unknown = sorted(r.IBGE for r in found if r.SIAFI is None)
     if unknown:
-        raise SelectionError("unknown IBGE municipality code(s): " + ", ".join(map(str, unknown[:20])))
+        raise SelectionError("unknown IBGE municipality code(s): " + ", ".join(map(str, unknown)))
     by_siafi: dict[int, list[int]] = {}
     for r in found:
         by_siafi.setdefault(r.SIAFI, []).append(r.IBGE)
     shared = {s: sorted(c) for s, c in by_siafi.items() if len(c) > 1}
     if shared:
         raise SelectionError(
-            "IBGE codes share a SIAFI code: " + "; ".join(f"{s} <- {c}" for s, c in sorted(shared.items())[:20]))
+            "IBGE codes share a SIAFI code: " + "; ".join(f"{s} <- {c}" for s, c in sorted(shared.items())))
     rows = sorted((r.IBGE, r.SIAFI, r.MUNICIPIO_NOME, r.UF) for r in found)
     return crosswalk.sparkSession.createDataFrame(rows, MUNICIPALITY_SCHEMA)
 

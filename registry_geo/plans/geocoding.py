@@ -65,7 +65,7 @@ def geocode_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- DuckDB reference: rows with an id, their state key and numeric number.
 _ROWS = f"""
 SELECT *, row_number() OVER () AS rid, upper(trim(UF)) AS k,
-       CASE WHEN regexp_full_match(NUMERO, '[0-9]{{1,18}}') THEN CAST(NUMERO AS BIGINT) END AS n
+       CASE WHEN regexp_full_match(NUMERO, '0*[0-9]{{1,18}}') THEN CAST(NUMERO AS BIGINT) END AS n
 FROM ({NORMALIZED_ROWS_SQL})
 """
 
@@ -215,7 +215,7 @@ def _limited_coords_sql(rows: str) -> str:
     """Clean points of each state limited to the municipalities that ``rows`` name."""
     pairs = f"""
 SELECT DISTINCT upper(trim(e.UF)) AS UF, m.IBGE
-FROM (SELECT UF, CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?[0-9]{{1,18}}')
+FROM (SELECT UF, CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?0*[0-9]{{1,18}}')
                       THEN CAST(trim(MUNICIPIO) AS BIGINT) END AS code FROM ({rows})) e
 JOIN municipality_map m ON m.SIAFI = e.code WHERE e.UF IS NOT NULL
 """

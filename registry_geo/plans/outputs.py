@@ -179,17 +179,31 @@ class RunOptions:
             raise OutputError(f"unknown or no outputs {unknown}; choose from {list(OUTPUTS)}")
         if MUNICIPIO in self.outputs and self.ibge_codes is None:
             raise OutputError("output 'municipio' needs IBGE municipality codes")
+        if MUNICIPIO in self.outputs and (
+                self.ibge_codes.isEmpty() if isinstance(self.ibge_codes, DataFrame) else not list(self.ibge_codes)):
+            raise OutputError("the list of IBGE municipality codes is empty")
         if (CNPJ_ESTAB in self.outputs or CNPJ_EMPRESA in self.outputs) and self.keys is None:
             raise OutputError("key-list outputs need a key list")
 
 
+def warn_failed_archives(run: ingest.IngestRun) -> None:
+    """Warn for archives whose rows the outputs will lack."""
+    for result in run.results:
+        if result.status == "failed":
+            message = f"archive {result.archive} of {run.month} was not converted: {result.error}"
+            log.warning(message)
+            warnings.warn(message, stacklevel=3)
+
+
 def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunOptions,
                 work_dir: str) -> DataFrame:
     """Ingest each needed table type once and write the requested outputs.
 
     ``tables`` holds ``landing_files``, ``estab_rows``, ``company_rows``,
     ``municipality_map``, ``address_points`` and ``geocoder_replies``.
-    Options are checked before any work. Returns one row per output: its
+    Options are checked before any work. Each month has its own outputs, in
+    ``{work_dir}/{month}/outputs``, and archives that failed to convert are
+    warned about, since their rows are missing there. Returns one row per output: its
     row count and how many rows got coordinates (null for companies).
     """
     options.validate()
@@ -205,19 +219,21 @@ def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunO
             spark, ingest.ESTABLISHMENTS, month, names,
             ingest.table_reader(tables["estab_rows"], ingest.ESTABLISHMENTS, month),
             f"{work_dir}/staged/establishments", f"{work_dir}/ledger/establishments")
-        active_rows = ingest.read_staged(spark, run.staged_dir, ingest.ESTABLISHMENTS).select(
-            *KEPT_ESTABLISHMENT_COLUMNS)
+        warn_failed_archives(run)
+        outputs_dir = f"{work_dir}/{month}/outputs"
+        active_rows = ingest.read_staged(spark, run.staged_dir, ingest.ESTABLISHMENTS).where(
+            F.col("snapshot") == month).select(*KEPT_ESTABLISHMENT_COLUMNS)
         if MUNICIPIO in options.outputs:
             out = run_municipality_output(
                 spark, active_rows, tables["municipality_map"], tables["address_points"], options.ibge_codes,
-                f"{work_dir}/outputs/municipio", replies, options.state,
-                f"{work_dir}/outputs/municipio/_raw" if options.write_raw else None)
+                f"{outputs_dir}/municipio", replies, options.state,
+                f"{outputs_dir}/municipio_raw" if options.write_raw else None)
             summaries.append((MUNICIPIO, out))
         if CNPJ_ESTAB in options.outputs:
             out = run_establishment_output(
                 spark, active_rows, options.keys, tables["municipality_map"], tables["address_points"],
-                f"{work_dir}/outputs/cnpj_estab", replies,
-                f"{work_dir}/outputs/cnpj_estab_raw" if options.write_raw else None)
+                f"{outputs_dir}/cnpj_estab", replies,
+                f"{outputs_dir}/cnpj_estab_raw" if options.write_raw else None)
             summaries.append((CNPJ_ESTAB, out))
     if need_company:
         month, names = ingest.archives_to_ingest(listing, ingest.COMPANIES, options.month)
@@ -225,8 +241,9 @@ def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunO
             spark, ingest.COMPANIES, month, names,
             ingest.table_reader(tables["company_rows"], ingest.COMPANIES, month),
             f"{work_dir}/staged/companies", f"{work_dir}/ledger/companies")
-        companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES)
-        out = run_company_output(spark, companies, options.keys, f"{work_dir}/outputs/cnpj_empresa")
+        warn_failed_archives(run)
+        companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES).where(F.col("snapshot") == month)
+        out = run_company_output(spark, companies, options.keys, f"{work_dir}/{month}/outputs/cnpj_empresa")
         summaries.append((CNPJ_EMPRESA, out))
 
     parts = []
@@ -249,7 +266,15 @@ def _keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def municipality_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geocoded active establishments of every municipality of SP and MS."""
+    """Write the geocoded active establishments of every municipality of SP and MS; returns the table read back."""
+    crosswalk = read_table(spark, tables_dir, "municipality_map")
+    return run_municipality_output(
+        spark, latest_active_rows(spark, tables_dir), crosswalk, read_table(spark, tables_dir, "address_points"),
+        requested_codes(crosswalk), fresh_work_dir(spark, "municipio"), read_table(spark, tables_dir, "geocoder_replies"))
+
+
+def geocoded_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rows as ``municipality_output``, not written."""
     crosswalk = read_table(spark, tables_dir, "municipality_map")
     return municipality_output_rows(
         latest_active_rows(spark, tables_dir), crosswalk, read_table(spark, tables_dir, "address_points"),
@@ -257,7 +282,15 @@ def municipality_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def establishment_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Geocoded active establishments named on the key lists."""
+    """Write the geocoded active establishments named on the key lists; returns the table read back."""
+    return run_establishment_output(
+        spark, latest_active_rows(spark, tables_dir), _keys(spark, tables_dir),
+        read_table(spark, tables_dir, "municipality_map"), read_table(spark, tables_dir, "address_points"),
+        fresh_work_dir(spark, "cnpj-estab"), read_table(spark, tables_dir, "geocoder_replies"))
+
+
+def geocoded_key_list(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same rows as ``establishment_output``, not written."""
     return establishment_output_rows(
         latest_active_rows(spark, tables_dir), _keys(spark, tables_dir),
         read_table(spark, tables_dir, "municipality_map"), read_table(spark, tables_dir, "address_points"),
@@ -265,17 +298,22 @@ def establishment_output(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def company_output(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Latest-month company records whose root is on the key lists."""
+    """Ingest the latest month's company archives and write the companies on the key lists; returns them read back."""
     listing = read_table(spark, tables_dir, "landing_files")
     month, names = ingest.archives_to_ingest(listing, ingest.COMPANIES)
-    rows = read_table(spark, tables_dir, "company_rows").where(
-        (F.col("snapshot") == month) & F.col("archive").isin(names))
-    return company_output_rows(rows, _keys(spark, tables_dir))
+    work_dir = fresh_work_dir(spark, "cnpj-empresa")
+    run = ingest.ingest_archives(
+        spark, ingest.COMPANIES, month, names,
+        ingest.table_reader(read_table(spark, tables_dir, "company_rows"), ingest.COMPANIES, month),
+        f"{work_dir}/staged", f"{work_dir}/ledger")
+    warn_failed_archives(run)
+    companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES)
+    return run_company_output(spark, companies, _keys(spark, tables_dir), f"{work_dir}/output")
 
 
 def coverage_by_municipality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Geocoding coverage per requested municipality, by stage."""
-    return stage_counts(municipality_output(spark, tables_dir), F.col("IBGE"), "IBGE")
+    return stage_counts(geocoded_municipalities(spark, tables_dir), F.col("IBGE"), "IBGE")
 
 
 def municipality_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -301,7 +339,7 @@ def multi_output_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 _KEPT_SQL = ", ".join(KEPT_ESTABLISHMENT_COLUMNS)
-_INT_MUN = ("CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?[0-9]{1,18}') "
+_INT_MUN = ("CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?0*[0-9]{1,18}') "
             "THEN CAST(trim(MUNICIPIO) AS BIGINT) END")
 _SEL = f"""
 SELECT *, 'ESTAB_' || replace(replace(MUNICIPIO_NOME, ' ', '_'), '/', '-') || '_' || CAST(IBGE AS VARCHAR) AS LABEL
@@ -309,7 +347,7 @@ FROM ({_LOOKUP})
 """
 _MUN_ROWS = f"""
 SELECT n.*, s.IBGE, s.LABEL, row_number() OVER () AS rid, CAST(s.IBGE AS VARCHAR) AS k,
-       CASE WHEN regexp_full_match(n.NUMERO, '[0-9]{{1,18}}') THEN CAST(n.NUMERO AS BIGINT) END AS n
+       CASE WHEN regexp_full_match(n.NUMERO, '0*[0-9]{{1,18}}') THEN CAST(n.NUMERO AS BIGINT) END AS n
 FROM ({_NORM}) n JOIN ({_SEL}) s ON s.SIAFI = {_INT_MUN.replace('MUNICIPIO', 'n.MUNICIPIO')}
 """
 _MUN_POINTS = _VALID.replace(
@@ -345,7 +383,7 @@ SELECT LABEL, IBGE, count(*) AS row_count FROM ({MUNICIPALITY_OUTPUT_SQL}) GROUP
 _EST_NORM = f"SELECT * FROM ({_NORM}) WHERE CNPJ IN ({_KEYLIST})"
 _EST_ROWS = f"""
 SELECT *, row_number() OVER () AS rid, upper(trim(UF)) AS k,
-       CASE WHEN regexp_full_match(NUMERO, '[0-9]{{1,18}}') THEN CAST(NUMERO AS BIGINT) END AS n
+       CASE WHEN regexp_full_match(NUMERO, '0*[0-9]{{1,18}}') THEN CAST(NUMERO AS BIGINT) END AS n
 FROM ({_EST_NORM})
 """
 ESTABLISHMENT_OUTPUT_SQL = f"""

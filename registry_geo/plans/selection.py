@@ -13,7 +13,7 @@ from registry_geo.session import read_table
 
 _KEPT = ", ".join(KEPT_ESTABLISHMENT_COLUMNS)
 _LATEST_ACTIVE = ("SITUACAO_CADASTRAL = '02' AND snapshot = (SELECT max(snapshot) FROM estab_rows)")
-_INT_MUNICIPIO = ("CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?[0-9]{1,18}') "
+_INT_MUNICIPIO = ("CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?0*[0-9]{1,18}') "
                   "THEN CAST(trim(MUNICIPIO) AS BIGINT) END")
 _CNPJ = f"{_pad('CNPJ_BASICO', 8)} || {_pad('CNPJ_ORDEM', 4)} || {_pad('CNPJ_DV', 2)}"
 

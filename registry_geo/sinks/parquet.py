@@ -58,6 +58,20 @@ def write_replacing(df: DataFrame, path: str, partition_by: list[str] | None = N
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if partition_by and not _readable(df.sparkSession, path):
+        # Without rows there is no partition to carry the schema; one empty file does.
+        df.sparkSession.createDataFrame([], df.schema).write.mode("append").parquet(path)
+
+
+def _readable(spark: SparkSession, path: str) -> bool:
+    """Whether the table at ``path`` has a file to take its schema from."""
+    try:
+        spark.read.parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() == "UNABLE_TO_INFER_SCHEMA":
+            return False
+        raise
+    return True
 
 
 def write_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:

@@ -63,8 +63,8 @@ BAD_OPERATORS = re.compile(r"CartesianProduct|NestedLoopJoin|BatchEvalPython|Arr
 
 
 def test_geocoding_plans_have_no_pair_joins_or_python(spark, small_dir, capsys):
-    for job in (geocoding.geocode_cascade, geocoding.geocode_by_state, outputs.municipality_output,
-                outputs.establishment_output):
+    for job in (geocoding.geocode_cascade, geocoding.geocode_by_state, outputs.geocoded_municipalities,
+                outputs.geocoded_key_list):
         job(spark, small_dir).explain()
         plan = capsys.readouterr().out
         assert "Exchange" in plan and not BAD_OPERATORS.search(plan), job.__name__
