@@ -74,20 +74,28 @@ ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CO
 THIS SOFTWARE.""",
 }
 
-COPYRIGHT_LINE = r"(?m)^\W*(?:copyright\W*(?:c\b|©|[0-9]{4}|by\b)|\(c\)|©)[^\n]*$"
+COPYRIGHT_LINE = r"(?m)^(?:[^\w\n(©]|\((?!c\)))*+(?:copyright\W*+(?:c\b|©|[0-9]{4}|by\b)|\(c\)|©)[^\n]*+$"
+#: The version dot, between digits, is the only punctuation with a meaning.
+PUNCTUATION = r"(?:[^\p{L}\p{N}.]++|(?<![0-9])\.|\.(?![0-9]))++"
+#: Where any of the spellings occurs. Most lines have none, and one search costs less than every replacement.
+SPELLED = r"\b(?:license\b|" + "|".join(pattern.removeprefix(r"\b") for pattern, _ in SPELLINGS) + ")"
 MAX_BROADCAST_LICENSES = 100_000
 
 
-def canonical(text: Column) -> Column:
-    """One spelling for texts that say the same; empty for a null or a bare copyright line."""
-    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
-    # The version dot is the only punctuation with a meaning.
-    text = F.trim(F.regexp_replace(text, r"(?:(?<![0-9])\.|\.(?![0-9])|[^\p{L}\p{N}.])+", " "))
+def respelled(text: Column) -> Column:
+    """``text`` with one spelling for equivalent words."""
     for pattern, plain in SPELLINGS:
         text = F.regexp_replace(text, pattern, plain)
     return F.trim(F.regexp_replace(F.regexp_replace(text, r"\blicense\b", ""), " +", " "))
 
 
+def canonical(text: Column) -> Column:
+    """One spelling for texts that say the same; empty for a null or a bare copyright line."""
+    text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
+    return bind(F.trim(F.regexp_replace(text, PUNCTUATION, " ")),
+                lambda t: F.when(t.rlike(SPELLED), respelled(t)).otherwise(t))
+
+
 def digest(text: Column) -> Column:
     """SHA-256 of the canonical text; null where nothing is left of it."""
     return bind(canonical(text), lambda t: F.when(t != "", F.sha2(t, 256)))
@@ -110,13 +118,12 @@ def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:
     digests = known.select(digest(F.col("text")).alias("digest"), "license").where("digest is not null")
     digests = bounded_broadcast(digests.groupBy("digest").agg(F.min("license").alias("license")), MAX_BROADCAST_LICENSES)
     ids = docs.select("doc_id", "text")
-    lines = F.transform(F.split("text", "\n"), lambda t: F.struct(F.lit(False).alias("whole"), t.alias("part")))
-    whole = F.array(F.struct(F.lit(True).alias("whole"), F.col("text").alias("part")))
+    part = lambda whole, text: F.struct(F.lit(whole).alias("whole"), digest(text).alias("digest"))
+    whole = F.array(part(True, F.col("text")))
     # A one-line text is already its own line.
-    parts = F.when(F.contains("text", F.lit("\n")), F.concat(whole, lines)).otherwise(whole)
+    parts = F.when(F.contains("text", F.lit("\n")), F.concat(whole, F.transform(F.split("text", "\n"), lambda t: part(False, t))))
     found = (
-        ids.select("doc_id", F.inline(parts)).select("doc_id", "whole", "part")
-        .select("doc_id", "whole", digest(F.col("part")).alias("digest")).join(digests, "digest")
+        ids.select("doc_id", F.inline(parts.otherwise(whole))).join(digests, "digest")
         .groupBy("doc_id").agg(
             F.min(F.when(F.col("whole"), F.col("license"))).alias("whole_text"),
             F.sort_array(F.collect_set(F.when(~F.col("whole"), F.col("license")))).alias("notices"),
