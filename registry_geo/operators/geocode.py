@@ -215,6 +215,22 @@ def geocode_with_points(rows: DataFrame, points: DataFrame, eligible: Column,
     return apply_fallback(matched, replies, need, accept).drop("_ELIG")
 
 
+def exact_by_state_key(rows: DataFrame, address_points: DataFrame) -> DataFrame:
+    """Every row with EXACT_LATITUDE and EXACT_LONGITUDE of the point at its very address, or nulls.
+
+    One join on state, postal code and number text; the windows of the nearest
+    match take no part.
+    """
+    points = state_points(address_points).select(
+        F.col(SCOPE).alias("_PS"), F.col("CEP").alias("_PC"), F.col("NUM_ENDERECO").alias("_PN"),
+        F.col("LATITUDE").alias("EXACT_LATITUDE"), F.col("LONGITUDE").alias("EXACT_LONGITUDE"))
+    usable = geocodable_state(SCOPE) & F.col("CEP").isNotNull() & (F.length("NUMERO") > 0)
+    keyed = rows.withColumn(SCOPE, state_key("UF"))
+    keyed = keyed.withColumn("_JC", spread_key(F.coalesce(usable, F.lit(False)), F.col("CEP"), ROW_SALT))
+    return keyed.join(points, (F.col("_JC") == F.col("_PC")) & (F.col("NUMERO") == F.col("_PN"))
+                      & (F.col(SCOPE) == F.col("_PS")), "left").drop("_JC", "_PS", "_PC", "_PN")
+
+
 def geocode_by_state_key(rows: DataFrame, address_points: DataFrame,
                          replies: DataFrame | None = None,
                          accept: Accept = southern_western) -> DataFrame:

@@ -57,7 +57,7 @@ def _by_state(spark: SparkSession, tables_dir: str, with_replies: bool) -> DataF
 
 def geocode_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coordinates of the point with the same state, postal code and number text."""
-    g = _by_state(spark, tables_dir, with_replies=False)
+    g = geocode.exact_by_state_key(normalize_establishments(spark, tables_dir), _points(spark, tables_dir))
     return g.select("CNPJ", "UF", "CEP", "NUMERO", F.col("EXACT_LATITUDE").alias("LATITUDE"),
                     F.col("EXACT_LONGITUDE").alias("LONGITUDE"))
 

@@ -215,9 +215,8 @@ def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunO
 
     if need_estab:
         month, names = ingest.archives_to_ingest(listing, ingest.ESTABLISHMENTS, options.month)
-        run = ingest.ingest_archives(
-            spark, ingest.ESTABLISHMENTS, month, names,
-            ingest.table_reader(tables["estab_rows"], ingest.ESTABLISHMENTS, month),
+        run = ingest.ingest_table(
+            spark, ingest.ESTABLISHMENTS, month, names, tables["estab_rows"],
             f"{work_dir}/staged/establishments", f"{work_dir}/ledger/establishments")
         warn_failed_archives(run)
         outputs_dir = f"{work_dir}/{month}/outputs"
@@ -237,9 +236,8 @@ def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunO
             summaries.append((CNPJ_ESTAB, out))
     if need_company:
         month, names = ingest.archives_to_ingest(listing, ingest.COMPANIES, options.month)
-        run = ingest.ingest_archives(
-            spark, ingest.COMPANIES, month, names,
-            ingest.table_reader(tables["company_rows"], ingest.COMPANIES, month),
+        run = ingest.ingest_table(
+            spark, ingest.COMPANIES, month, names, tables["company_rows"],
             f"{work_dir}/staged/companies", f"{work_dir}/ledger/companies")
         warn_failed_archives(run)
         companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES).where(F.col("snapshot") == month)
@@ -273,6 +271,14 @@ def municipality_output(spark: SparkSession, tables_dir: str) -> DataFrame:
         requested_codes(crosswalk), fresh_work_dir(spark, "municipio"), read_table(spark, tables_dir, "geocoder_replies"))
 
 
+def geocode_by_municipality_state_override(spark: SparkSession, tables_dir: str, state: str = "MS") -> DataFrame:
+    """``municipality_output`` with the points of one named state for every municipality."""
+    crosswalk = read_table(spark, tables_dir, "municipality_map")
+    return run_municipality_output(
+        spark, latest_active_rows(spark, tables_dir), crosswalk, read_table(spark, tables_dir, "address_points"),
+        requested_codes(crosswalk), fresh_work_dir(spark, "municipio"), read_table(spark, tables_dir, "geocoder_replies"), state)
+
+
 def geocoded_municipalities(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same rows as ``municipality_output``, not written."""
     crosswalk = read_table(spark, tables_dir, "municipality_map")
@@ -302,9 +308,8 @@ def company_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     listing = read_table(spark, tables_dir, "landing_files")
     month, names = ingest.archives_to_ingest(listing, ingest.COMPANIES)
     work_dir = fresh_work_dir(spark, "cnpj-empresa")
-    run = ingest.ingest_archives(
-        spark, ingest.COMPANIES, month, names,
-        ingest.table_reader(read_table(spark, tables_dir, "company_rows"), ingest.COMPANIES, month),
+    run = ingest.ingest_table(
+        spark, ingest.COMPANIES, month, names, read_table(spark, tables_dir, "company_rows"),
         f"{work_dir}/staged", f"{work_dir}/ledger")
     warn_failed_archives(run)
     companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES)
@@ -365,6 +370,8 @@ SELECT {_KEPT_SQL}, CNPJ, coalesce(X_LAT, M_LAT, F_LAT) AS LATITUDE, coalesce(X_
 FROM ({_g._staged_sql(_MUN_ROWS, _MUN_COORDS, True, 'true')})
 """
 
+GEOCODE_BY_MUNICIPALITY_STATE_OVERRIDE_SQL = MUNICIPALITY_OUTPUT_SQL.replace("a.UF = s.UF", "a.UF = 'MS'")
+
 COVERAGE_BY_MUNICIPALITY_SQL = f"""
 SELECT IBGE, count(*) AS row_count,
        count(*) FILTER (WHERE MATCH_STAGE = 'exact') AS exact,

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_geo.functions import compose_cnpj, is_active, parse_integer, state_key, zero_pad
 from registry_geo.operators import cleaning, selection
 from registry_geo.plans.cleaning import CLEAN_KEY_LIST_SQL, _pad, latest_active_rows
 from registry_geo.schemas import COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS, KEPT_ESTABLISHMENT_COLUMNS
-from registry_geo.session import read_table
+from registry_geo.session import bounded_broadcast, read_table
 
-_KEPT = ", ".join(KEPT_ESTABLISHMENT_COLUMNS)
+# Keys of repeated records are broadcast up to this many: 14 characters each, some 100 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
+_KEPT= ", ".join(KEPT_ESTABLISHMENT_COLUMNS)
 _LATEST_ACTIVE = ("SITUACAO_CADASTRAL = '02' AND snapshot = (SELECT max(snapshot) FROM estab_rows)")
 _INT_MUNICIPIO = ("CASE WHEN regexp_full_match(trim(MUNICIPIO), '[+-]?0*[0-9]{1,18}') "
                   "THEN CAST(trim(MUNICIPIO) AS BIGINT) END")
@@ -130,7 +133,7 @@ def keys_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
     carried = latest.select(
         compose_cnpj("CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV").alias("CNPJ"),
         F.coalesce(is_active("SITUACAO_CADASTRAL"), F.lit(False)).alias("_active"),
-    ).where(F.col("CNPJ").isNotNull()).groupBy("CNPJ").agg(F.max("_active").alias("_any_active"))
+    ).join(keys, "CNPJ", "left_semi").groupBy("CNPJ").agg(F.max("_active").alias("_any_active"))
     return (
         keys.join(carried, "CNPJ", "left")
         .where(~F.coalesce(F.col("_any_active"), F.lit(False)))
@@ -149,19 +152,27 @@ WHERE NOT coalesce(c.any_active, false)
 """
 
 
-def duplicate_establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Establishment ids carried by more than one record of the latest snapshot."""
-    latest = cleaning.latest(read_table(spark, tables_dir, "estab_rows"))
+def repeated_records(rows: DataFrame, key: Column, name: str) -> DataFrame:
+    """Values of ``key`` that several rows carry: how many rows, and how many differ.
+
+    Repeated keys are found from the key alone. Only their rows are compared whole,
+    and while the keys are few the other rows are never shuffled.
+    """
+    keyed = rows.select(key.alias("_key"), F.struct(*rows.columns).alias("_record")).where("_key is not null")
+    repeated = keyed.groupBy("_key").count().where("count > 1").select("_key")
     return (
-        latest.withColumn("CNPJ", compose_cnpj("CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV"))
-        .where(F.col("CNPJ").isNotNull())
-        .groupBy("CNPJ")
-        .agg(F.count(F.lit(1)).alias("row_count"),
-             F.count_distinct(F.struct(*ESTABLISHMENT_COLUMNS)).alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
+        keyed.join(bounded_broadcast(repeated, MAX_BROADCAST_KEYS), "_key", "left_semi")
+        .groupBy(F.col("_key").alias(name))
+        .agg(F.count(F.lit(1)).alias("row_count"), F.count_distinct("_record").alias("distinct_rows"))
     )
 
 
+def duplicate_establishments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Establishment ids carried by more than one record of the latest snapshot."""
+    latest = cleaning.latest(read_table(spark, tables_dir, "estab_rows")).select(*ESTABLISHMENT_COLUMNS)
+    return repeated_records(latest, compose_cnpj("CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV"), "CNPJ")
+
+
 DUPLICATE_ESTABLISHMENTS_SQL = f"""
 SELECT {_CNPJ} AS CNPJ, count(*) AS row_count,
        count(DISTINCT ({", ".join(ESTABLISHMENT_COLUMNS)})) AS distinct_rows
@@ -172,15 +183,7 @@ GROUP BY 1 HAVING count(*) > 1
 
 def duplicate_companies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Company roots carried by more than one record of the latest snapshot."""
-    latest = latest_companies(spark, tables_dir)
-    return (
-        latest.withColumn("_root", zero_pad("CNPJ_BASICO", 8))
-        .where(F.col("_root").isNotNull())
-        .groupBy(F.col("_root").alias("CNPJ_BASICO"))
-        .agg(F.count(F.lit(1)).alias("row_count"),
-             F.count_distinct(F.struct(*COMPANY_COLUMNS)).alias("distinct_rows"))
-        .where(F.col("row_count") > 1)
-    )
+    return repeated_records(latest_companies(spark, tables_dir), zero_pad("CNPJ_BASICO", 8), "CNPJ_BASICO")
 
 
 DUPLICATE_COMPANIES_SQL = f"""

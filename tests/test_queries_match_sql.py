@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from registry_geo.plans import cleaning, geocoding, outputs, selection, snapshot_changes, snapshots
+from registry_geo.plans import cleaning, directory, geocoding, outputs, selection, snapshot_changes, snapshots
 
 JOBS = [
     (cleaning, "active_establishments"),
@@ -45,6 +45,8 @@ JOBS = [
     (snapshots, "ingest_companies"),
     (snapshot_changes, "status_transitions"),
     (snapshot_changes, "moved_establishments"),
+    (directory, "company_directory"),
+    (directory, "activity_by_municipality"),
 ]
 
 # Jobs over the requested municipalities: the odd tables list two requested
@@ -53,6 +55,7 @@ MUNICIPALITY_JOBS = [
     (selection, "municipality_lookup"),
     (selection, "select_by_municipality"),
     (outputs, "municipality_output"),
+    (outputs, "geocode_by_municipality_state_override"),
     (outputs, "coverage_by_municipality"),
     (outputs, "municipality_sink"),
     (outputs, "multi_output_run"),

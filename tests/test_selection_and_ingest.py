@@ -82,13 +82,12 @@ def _raw_rows(spark, archive_rows):
 def test_ingest_skips_committed_archives_and_audits_failures(spark, tmp_path):
     # Made-up archives: a.zip and b.zip convert, bad.zip fails on read.
     raw = _raw_rows(spark, [("a.zip", "02", "1"), ("a.zip", "08", "2"), ("a.zip", "02", "1"), ("b.zip", "02", "3")])
-    table = ingest.table_reader(raw, ingest.ESTABLISHMENTS, "2025-11")
 
     def reader(name):
         if name == "bad.zip":
             return raw.where(F.raise_error(F.lit("not a readable zip archive: bad.zip")).isNull()).select(
                 *ESTABLISHMENT_COLUMNS)
-        return table(name)
+        return raw.where(F.col("archive") == name).select(*ESTABLISHMENT_COLUMNS)
 
     staged, ledger = str(tmp_path / "staged"), str(tmp_path / "ledger")
     first = ingest.ingest_archives(spark, ingest.ESTABLISHMENTS, "2025-11", ["a.zip", "bad.zip"], reader,
@@ -106,6 +105,18 @@ def test_ingest_skips_committed_archives_and_audits_failures(spark, tmp_path):
                                str(tmp_path / "s2"), str(tmp_path / "l2"))
 
 
+def test_table_ingest_converts_pending_archives_together(spark, tmp_path):
+    raw = _raw_rows(spark, [("a.zip", "02", "1"), ("a.zip", "08", "2"), ("b.zip", "02", "3"), ("c.zip", "02", "4")])
+    run = lambda names: ingest.ingest_table(spark, ingest.ESTABLISHMENTS, "2025-11", names, raw,
+                                            str(tmp_path / "staged"), str(tmp_path / "ledger"))
+    assert [(r.archive, r.rows_read, r.rows_kept) for r in run(["a.zip", "empty.zip"]).results] == [
+        ("a.zip", 2, 1), ("empty.zip", 0, 0)]
+    again = run(["a.zip", "b.zip", "empty.zip"])
+    assert again.skipped == ["a.zip", "empty.zip"] and again.converted == ["b.zip"]
+    out = ingest.read_staged(spark, str(tmp_path / "staged"), ingest.ESTABLISHMENTS)
+    assert sorted((r.archive, r.CNPJ_BASICO) for r in out.collect()) == [("a.zip", "1"), ("b.zip", "3")]
+
+
 def test_run_options_are_checked_before_work():
     with pytest.raises(OutputError, match="needs IBGE"):
         RunOptions(outputs=("municipio",)).validate()
