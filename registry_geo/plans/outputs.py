@@ -18,6 +18,7 @@ import logging
 import warnings
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -244,16 +245,13 @@ def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunO
         out = run_company_output(spark, companies, options.keys, f"{work_dir}/{month}/outputs/cnpj_empresa")
         summaries.append((CNPJ_EMPRESA, out))
 
-    parts = []
-    for name, out in summaries:
-        matched = (F.count_if(F.col("LATITUDE").isNotNull()) if "LATITUDE" in out.columns
-                   else F.lit(None).cast("long"))
-        parts.append(out.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"),
-                             matched.alias("matched")))
-    result = parts[0]
-    for p in parts[1:]:
-        result = result.unionByName(p)
-    return result
+    return reduce(DataFrame.unionByName, [output_summary(name, out) for name, out in summaries])
+
+
+def output_summary(name: str, out: DataFrame) -> DataFrame:
+    """One row: the output's name, its rows, and those with coordinates (null for companies)."""
+    matched = F.count_if(F.col("LATITUDE").isNotNull()) if "LATITUDE" in out.columns else F.lit(None).cast("long")
+    return out.agg(F.lit(name).alias("output"), F.count(F.lit(1)).alias("row_count"), matched.alias("matched"))
 
 
 # --- Jobs over a folder of registry tables -------------------------------------------------
@@ -340,6 +338,34 @@ def multi_output_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_outputs(spark, tables, options, fresh_work_dir(spark, "run"))
 
 
+def monthly_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the three outputs of every month into one base folder and count their rows.
+
+    Each month has a folder of its own there. The oldest month is run once more at
+    the end, which replaces its outputs and leaves the other months' alone.
+    """
+    estab, companies, crosswalk, points, replies = (read_table(spark, tables_dir, name) for name in (
+        "estab_rows", "company_rows", "municipality_map", "address_points", "geocoder_replies"))
+    codes, keys = requested_codes(crosswalk), _keys(spark, tables_dir)
+    base = fresh_work_dir(spark, "months")
+    months = sorted(r.snapshot for r in estab.select("snapshot").distinct().collect())
+    written = {}
+    for month in [*months, *months[:1]]:
+        of_month = F.col("snapshot") == month
+        active_rows = cleaning.kept_columns(cleaning.active(estab.where(of_month)))
+        out_dir = f"{base}/{month}/outputs"
+        written[month] = {
+            MUNICIPIO: run_municipality_output(
+                spark, active_rows, crosswalk, points, codes, f"{out_dir}/{MUNICIPIO}", replies),
+            CNPJ_ESTAB: run_establishment_output(
+                spark, active_rows, keys, crosswalk, points, f"{out_dir}/{CNPJ_ESTAB}", replies),
+            CNPJ_EMPRESA: run_company_output(spark, companies.where(of_month), keys, f"{out_dir}/{CNPJ_EMPRESA}"),
+        }
+    return reduce(DataFrame.unionByName, [
+        output_summary(name, out).select(F.lit(month).alias("month"), "*")
+        for month, outs in written.items() for name, out in outs.items()])
+
+
 # --- DuckDB reference queries --------------------------------------------------------------
 
 

@@ -67,3 +67,12 @@ def test_a_second_month_equals_a_fresh_run(spark, small_dir, tmp_path):
 def test_an_empty_code_list_is_an_error():
     with pytest.raises(outputs.OutputError):
         outputs.RunOptions(("municipio",), ibge_codes=[]).validate()
+
+
+def test_every_month_keeps_its_own_outputs(spark, small_dir):
+    got = {(r.month, r.output): (r.row_count, r.matched) for r in outputs.monthly_outputs(spark, small_dir).collect()}
+    months = {r.snapshot for r in read_table(spark, small_dir, "estab_rows").select("snapshot").distinct().collect()}
+    assert set(got) == {(month, output) for month in months for output in outputs.OUTPUTS}
+    count = lambda df: tuple(df.agg(F.count("*"), F.count("LATITUDE")).first())
+    assert got[max(months), outputs.MUNICIPIO] == count(outputs.geocoded_municipalities(spark, small_dir))
+    assert got[max(months), outputs.CNPJ_ESTAB] == count(outputs.geocoded_key_list(spark, small_dir))

@@ -45,6 +45,7 @@ JOBS = [
     (snapshots, "ingest_companies"),
     (snapshot_changes, "status_transitions"),
     (snapshot_changes, "moved_establishments"),
+    (snapshot_changes, "stage_changes_between_snapshots"),
     (directory, "company_directory"),
     (directory, "activity_by_municipality"),
 ]
