@@ -11,9 +11,12 @@ import os
 import re
 from functools import lru_cache
 
+import numpy as np
+
 #: Unicode white space, as the split pattern of byte-level tokenizers reads it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+SPACES = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
 MAX_CACHED = 300_000
 ID_BYTES = 4
 
@@ -33,24 +36,40 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # such a string in a text is ordinary text
         self._known: dict[str, bytes] = {}
+        # A byte-level token has one character for each byte that it stands for.
+        vocabulary = self._tokenizer.get_vocab()
+        self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        for token, number in vocabulary.items():
+            self._sizes[number] = len(token)
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null counts as empty."""
         chunks = CHUNKS.findall(text or "")
         known = self._known
-        try:
-            return b"".join([known[c] for c in chunks])
-        except KeyError:
-            self._learn([c for c in set(chunks) if c not in known])
-            if len(known) <= MAX_CACHED:
-                return b"".join([known[c] for c in chunks])
+        new = set(chunks).difference(known)
+        if new:
+            self._learn(new)
         ids = b"".join([known[c] for c in chunks])
-        known.clear()
+        if len(known) > MAX_CACHED:
+            known.clear()
         return ids
 
-    def _learn(self, chunks: list[str]) -> None:
-        for chunk, found in zip(chunks, self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)):
-            self._known[chunk] = b"".join([i.to_bytes(ID_BYTES, "little") for i in found.ids])
+    def _learn(self, chunks: set[str]) -> None:
+        """Encode new chunks, all that are white space and a word as one text, cut again by the tokens' lengths."""
+        joined = [c for c in chunks if c[0] in SPACES and c[-1] not in SPACES]
+        alone = [c for c in chunks if c[0] not in SPACES or c[-1] in SPACES]
+        ids = np.array(self._encode(["".join(joined)])[0].ids, dtype="<u4")
+        sizes = np.fromiter((len(c.encode()) for c in joined), np.int64, len(joined))
+        ends = (np.searchsorted(self._sizes[ids].cumsum(), sizes.cumsum()) + 1) * ID_BYTES
+        packed, start = ids.tobytes(), 0
+        for chunk, end in zip(joined, ends.tolist()):
+            self._known[chunk] = packed[start:end]
+            start = end
+        for chunk, found in zip(alone, self._encode(alone)):
+            self._known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _encode(self, texts: list[str]) -> list:
+        return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
 
 
 @lru_cache(maxsize=2)
