@@ -49,7 +49,7 @@ class MergeTransducer:
         self._forget()
 
     def _forget(self) -> None:
-        start = (b"", b"", (0,))
+        start = (b"", b"", (0,), (0,))
         self._states, self._numbers, self._moves = [start], {start: 0}, {}
 
     def _merge(self, word: bytes) -> list[bytes]:
@@ -74,33 +74,35 @@ class MergeTransducer:
 
     def _move(self, state: int, byte: int) -> tuple[int, bytes]:
         """The state after ``byte``, and the ids emitted on the way."""
-        # ends[i]: length of the last token of what was read up to i bytes after the last emitted token.
-        before, pending, ends = self._states[state]
+        # Of what was read up to i bytes after the last emitted token, ends[i] is the length
+        # of the last token and firsts[i] that of the first.
+        before, pending, ends, firsts = self._states[state]
         pending += bytes([byte])
         size = len(pending)
         for length in range(1, min(size, self._longest) + 1):
-            token, at = pending[-length:], size - length
-            if token in self.ranks and self._valid(pending[at - ends[at]:at] if at else before, token):
-                ends += (length,)
-                break
+            token = pending[-length:]
+            if token in self.ranks:
+                at = size - length
+                if self._valid(pending[at - ends[at]:at] if at else before, token):
+                    ends += (length,)
+                    firsts += (firsts[at] or length,)
+                    break
         else:
             raise ValueError("the vocabulary lacks a single byte")
         emitted = []
-        while pending:
-            firsts = set()
-            for at in range(size + 1):
-                if at == size or pending[at:] in self._starts:
-                    first = at
-                    while first and first != ends[first]:
-                        first -= ends[first]
-                    firsts.add(first)
-            if len(firsts) > 1 or 0 in firsts:
+        # The next token may start wherever the rest could still grow into a token.
+        while pending and pending not in self._starts:
+            cut = firsts[size]
+            if any(firsts[at] != cut and pending[at:] in self._starts for at in range(1, size)):
                 break
-            cut = firsts.pop()
             before, pending, ends = pending[:cut], pending[cut:], (0, *ends[cut + 1:])
             size -= cut
             emitted.append(self._id(before))
-        target = (before, pending, ends)
+            firsts = (0,)
+            for at in range(1, size + 1):
+                # A position whose tokens do not pass the cut can no longer be reached.
+                firsts += ((firsts[at - ends[at]] or ends[at]) if ends[at] <= at else -1,)
+        target = (before, pending, ends, firsts)
         number = self._numbers.setdefault(target, len(self._states))
         if number == len(self._states):
             self._states.append(target)
@@ -115,15 +117,16 @@ class MergeTransducer:
             return self._id(word)
         if len(self._moves) > MAX_KEPT:
             self._forget()
-        state, emitted = 0, []
+        state, emitted, moves = 0, [], self._moves
         for byte in word:
-            move = self._moves.get((state, byte))
+            key = state << 8 | byte
+            move = moves.get(key)
             if move is None:
-                move = self._moves[state, byte] = self._move(state, byte)
+                move = moves[key] = self._move(state, byte)
             state, ids = move
             if ids:
                 emitted.append(ids)
-        _, pending, ends = self._states[state]
+        _, pending, ends, _ = self._states[state]
         rest, at = [], len(pending)
         while at:
             rest.append(self._id(pending[at - ends[at]:at]))
