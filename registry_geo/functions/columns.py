@@ -20,6 +20,8 @@ DECIMAL_POINT_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 # An integer code: optional sign, any leading zeros, and at most 18 digits more, so it fits a long.
 INTEGER_PATTERN = r"^[+-]?0*[0-9]{1,18}$"
 
+LARGEST_LONG = 2**63 - 1
+
 # White space at either end, no-break space and control separators of Latin-1 text included.
 _EDGE_SPACE = r"^[\s\x1c-\x1f\x85\xa0]+|[\s\x1c-\x1f\x85\xa0]+$"
 
@@ -88,6 +90,12 @@ def parse_integer(c: str | Column) -> Column:
     return F.when(s.rlike(INTEGER_PATTERN), s.cast("long"))
 
 
+def house_number(c: str | Column) -> Column:
+    """House number of a text of digits; one beyond a long counts as the largest long, so it still matches."""
+    s = col_of(c)
+    return F.when(s.rlike("^[0-9]+$"), F.coalesce(s.try_cast("long"), F.lit(LARGEST_LONG)))
+
+
 def parse_decimal(c: str | Column) -> Column:
     """Text read as a decimal number with a point; anything unreadable is null."""
     s = col_of(c)

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from registry_geo.functions import parse_integer
+from registry_geo.functions import house_number
 
 # Width of a house-number bucket in the nearest match.
 BUCKET_WIDTH = 128
@@ -57,13 +57,13 @@ def match_addresses(addresses: DataFrame, points: DataFrame, scope: str,
     w = bucket_width
     addr = addresses.select(
         scope, "CEP", F.col("NUMERO").alias("TXT"),
-        parse_integer("NUMERO").alias("N"),
+        house_number("NUMERO").alias("N"),
         F.lit(1).alias("KIND"),
         F.lit(None).cast("double").alias("LAT"), F.lit(None).cast("double").alias("LON"),
     )
     pts = points.select(
         scope, "CEP", F.col("NUM_ENDERECO").alias("TXT"),
-        parse_integer("NUM_ENDERECO").alias("N"),
+        house_number("NUM_ENDERECO").alias("N"),
         F.lit(0).alias("KIND"),
         F.col("LATITUDE").alias("LAT"), F.col("LONGITUDE").alias("LON"),
     )

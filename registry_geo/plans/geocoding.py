@@ -62,10 +62,13 @@ def geocode_exact(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("EXACT_LONGITUDE").alias("LONGITUDE"))
 
 
+# --- DuckDB reference: a house number of digits, the largest BIGINT standing for any beyond it.
+NUMBER_SQL = "CASE WHEN {0} <> '' THEN coalesce(TRY_CAST({0} AS BIGINT), 9223372036854775807) END"
+
 # --- DuckDB reference: rows with an id, their state key and numeric number.
 _ROWS = f"""
 SELECT *, row_number() OVER () AS rid, upper(trim(UF)) AS k,
-       CASE WHEN regexp_full_match(NUMERO, '0*[0-9]{{1,18}}') THEN CAST(NUMERO AS BIGINT) END AS n
+       {NUMBER_SQL.format('NUMERO')} AS n
 FROM ({NORMALIZED_ROWS_SQL})
 """
 
@@ -87,7 +90,7 @@ SELECT rid, cn AS MATCHED_NUMBER, LATITUDE, LONGITUDE FROM (
          row_number() OVER (PARTITION BY r.rid
                             ORDER BY abs(c.cn - r.n), c.cn DESC, c.LATITUDE, c.LONGITUDE) AS o
   FROM ({rows}) r
-  JOIN (SELECT UF, CEP, CAST(NUM_ENDERECO AS BIGINT) AS cn, LATITUDE, LONGITUDE FROM ({coords})) c
+  JOIN (SELECT UF, CEP, {NUMBER_SQL.format('NUM_ENDERECO')} AS cn, LATITUDE, LONGITUDE FROM ({coords})) c
     ON c.UF = r.k AND c.CEP = r.CEP
   WHERE r.n IS NOT NULL AND r.k <> 'EX')
 WHERE o = 1

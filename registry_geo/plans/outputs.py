@@ -16,8 +16,8 @@ from __future__ import annotations
 
 import logging
 import warnings
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +38,9 @@ from registry_geo.plans.selection import requested_codes
 from registry_geo.schemas import COMPANY_COLUMNS, KEPT_ESTABLISHMENT_COLUMNS
 from registry_geo.session import fresh_work_dir, read_table
 from registry_geo.sinks import write_replacing
+from registry_geo.sources.coordinates import coordinate_states, scan_coordinates
+from registry_geo.sources.landing import landing_manifest
+from registry_geo.sources.workbooks import scan_workbook_keys
 
 log = logging.getLogger(__name__)
 
@@ -187,65 +190,83 @@ class RunOptions:
             raise OutputError("key-list outputs need a key list")
 
 
-def warn_failed_archives(run: ingest.IngestRun) -> None:
-    """Warn for archives whose rows the outputs will lack."""
-    for result in run.results:
-        if result.status == "failed":
-            message = f"archive {result.archive} of {run.month} was not converted: {result.error}"
-            log.warning(message)
-            warnings.warn(message, stacklevel=3)
-
-
 def run_outputs(spark: SparkSession, tables: dict[str, DataFrame], options: RunOptions,
                 work_dir: str) -> DataFrame:
-    """Ingest each needed table type once and write the requested outputs.
+    """Ingest each needed table type once from parsed records and write the requested outputs.
+
+    ``tables`` holds ``landing_files``, ``estab_rows``, ``company_rows`` and what
+    :func:`write_outputs` needs. Returns one row per output: its
+    row count and how many rows got coordinates (null for companies).
+    """
+    rows = {ingest.ESTABLISHMENTS: "estab_rows", ingest.COMPANIES: "company_rows"}
+
+    def convert(kind: str, staged_dir: str, ledger_dir: str) -> ingest.IngestRun:
+        month, names = ingest.archives_to_ingest(tables["landing_files"], kind, options.month)
+        return ingest.ingest_table(spark, kind, month, names, tables[rows[kind]], staged_dir, ledger_dir)
+
+    written = write_outputs(spark, convert, tables, options, work_dir)
+    return reduce(DataFrame.unionByName, [output_summary(name, out) for name, out in written.items()])
+
+
+def run_landed_outputs(spark: SparkSession, landing_dir: str, coords_dir: str, workbooks: list[str],
+                       tables: dict[str, DataFrame], options: RunOptions, work_dir: str) -> dict[str, DataFrame]:
+    """Write the requested outputs from landed files; returns each one read back.
+
+    ``landing_dir`` holds a folder of zip archives per month, ``coords_dir`` the
+    coordinate files by state, and ``workbooks`` are the key lists. ``tables`` holds
+    ``municipality_map`` and ``geocoder_replies``. A state without a coordinate
+    file is an error for ``municipio``; rows of ``cnpj_estab`` there stay without
+    coordinates.
+    """
+    if workbooks:
+        options = replace(options, keys=cleaning.clean_key_list(scan_workbook_keys(spark, workbooks)))
+    options.validate()
+    listing = landing_manifest(spark, landing_dir)
+
+    def convert(kind: str, staged_dir: str, ledger_dir: str) -> ingest.IngestRun:
+        return ingest.ingest_landed(spark, listing, kind, staged_dir, ledger_dir, options.month)
+
+    points = scan_coordinates(spark, coords_dir, coordinate_states(spark, coords_dir))
+    return write_outputs(spark, convert, {**tables, "address_points": points}, options, work_dir)
 
-    ``tables`` holds ``landing_files``, ``estab_rows``, ``company_rows``,
+
+def write_outputs(spark: SparkSession, convert: Callable[[str, str, str], ingest.IngestRun],
+                  tables: dict[str, DataFrame], options: RunOptions, work_dir: str) -> dict[str, DataFrame]:
+    """Write the requested outputs of one month and return each one read back.
+
+    ``convert(kind, staged_dir, ledger_dir)`` ingests one table type. ``tables`` holds
     ``municipality_map``, ``address_points`` and ``geocoder_replies``.
     Options are checked before any work. Each month has its own outputs, in
     ``{work_dir}/{month}/outputs``, and archives that failed to convert are
-    warned about, since their rows are missing there. Returns one row per output: its
-    row count and how many rows got coordinates (null for companies).
+    warned about, since their rows are missing there.
     """
     options.validate()
-    listing = tables["landing_files"]
-    need_estab = MUNICIPIO in options.outputs or CNPJ_ESTAB in options.outputs
-    need_company = CNPJ_EMPRESA in options.outputs
     replies = tables.get("geocoder_replies") if options.with_fallback else None
-    summaries = []
-
-    if need_estab:
-        month, names = ingest.archives_to_ingest(listing, ingest.ESTABLISHMENTS, options.month)
-        run = ingest.ingest_table(
-            spark, ingest.ESTABLISHMENTS, month, names, tables["estab_rows"],
-            f"{work_dir}/staged/establishments", f"{work_dir}/ledger/establishments")
-        warn_failed_archives(run)
-        outputs_dir = f"{work_dir}/{month}/outputs"
-        active_rows = ingest.read_staged(spark, run.staged_dir, ingest.ESTABLISHMENTS).where(
-            F.col("snapshot") == month).select(*KEPT_ESTABLISHMENT_COLUMNS)
+    written = {}
+
+    def staged(kind: str, name: str) -> tuple[DataFrame, str]:
+        run = convert(kind, f"{work_dir}/staged/{name}", f"{work_dir}/ledger/{name}")
+        ingest.warn_failed_archives(run)
+        rows = ingest.read_staged(spark, run.staged_dir, kind).where(F.col("snapshot") == run.month)
+        return rows, f"{work_dir}/{run.month}/outputs"
+
+    if MUNICIPIO in options.outputs or CNPJ_ESTAB in options.outputs:
+        rows, outputs_dir = staged(ingest.ESTABLISHMENTS, "establishments")
+        active_rows = rows.select(*KEPT_ESTABLISHMENT_COLUMNS)
         if MUNICIPIO in options.outputs:
-            out = run_municipality_output(
+            written[MUNICIPIO] = run_municipality_output(
                 spark, active_rows, tables["municipality_map"], tables["address_points"], options.ibge_codes,
                 f"{outputs_dir}/municipio", replies, options.state,
                 f"{outputs_dir}/municipio_raw" if options.write_raw else None)
-            summaries.append((MUNICIPIO, out))
         if CNPJ_ESTAB in options.outputs:
-            out = run_establishment_output(
+            written[CNPJ_ESTAB] = run_establishment_output(
                 spark, active_rows, options.keys, tables["municipality_map"], tables["address_points"],
                 f"{outputs_dir}/cnpj_estab", replies,
                 f"{outputs_dir}/cnpj_estab_raw" if options.write_raw else None)
-            summaries.append((CNPJ_ESTAB, out))
-    if need_company:
-        month, names = ingest.archives_to_ingest(listing, ingest.COMPANIES, options.month)
-        run = ingest.ingest_table(
-            spark, ingest.COMPANIES, month, names, tables["company_rows"],
-            f"{work_dir}/staged/companies", f"{work_dir}/ledger/companies")
-        warn_failed_archives(run)
-        companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES).where(F.col("snapshot") == month)
-        out = run_company_output(spark, companies, options.keys, f"{work_dir}/{month}/outputs/cnpj_empresa")
-        summaries.append((CNPJ_EMPRESA, out))
-
-    return reduce(DataFrame.unionByName, [output_summary(name, out) for name, out in summaries])
+    if CNPJ_EMPRESA in options.outputs:
+        companies, outputs_dir = staged(ingest.COMPANIES, "companies")
+        written[CNPJ_EMPRESA] = run_company_output(spark, companies, options.keys, f"{outputs_dir}/cnpj_empresa")
+    return written
 
 
 def output_summary(name: str, out: DataFrame) -> DataFrame:
@@ -309,7 +330,7 @@ def company_output(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = ingest.ingest_table(
         spark, ingest.COMPANIES, month, names, read_table(spark, tables_dir, "company_rows"),
         f"{work_dir}/staged", f"{work_dir}/ledger")
-    warn_failed_archives(run)
+    ingest.warn_failed_archives(run)
     companies = ingest.read_staged(spark, run.staged_dir, ingest.COMPANIES)
     return run_company_output(spark, companies, _keys(spark, tables_dir), f"{work_dir}/output")
 
@@ -378,7 +399,7 @@ FROM ({_LOOKUP})
 """
 _MUN_ROWS = f"""
 SELECT n.*, s.IBGE, s.LABEL, row_number() OVER () AS rid, CAST(s.IBGE AS VARCHAR) AS k,
-       CASE WHEN regexp_full_match(n.NUMERO, '0*[0-9]{{1,18}}') THEN CAST(n.NUMERO AS BIGINT) END AS n
+       {_g.NUMBER_SQL.format('n.NUMERO')} AS n
 FROM ({_NORM}) n JOIN ({_SEL}) s ON s.SIAFI = {_INT_MUN.replace('MUNICIPIO', 'n.MUNICIPIO')}
 """
 _MUN_POINTS = _VALID.replace(
@@ -416,7 +437,7 @@ SELECT LABEL, IBGE, count(*) AS row_count FROM ({MUNICIPALITY_OUTPUT_SQL}) GROUP
 _EST_NORM = f"SELECT * FROM ({_NORM}) WHERE CNPJ IN ({_KEYLIST})"
 _EST_ROWS = f"""
 SELECT *, row_number() OVER () AS rid, upper(trim(UF)) AS k,
-       CASE WHEN regexp_full_match(NUMERO, '0*[0-9]{{1,18}}') THEN CAST(NUMERO AS BIGINT) END AS n
+       {_g.NUMBER_SQL.format('NUMERO')} AS n
 FROM ({_EST_NORM})
 """
 ESTABLISHMENT_OUTPUT_SQL = f"""

@@ -7,8 +7,9 @@ present in the frame. An empty frame still writes a table with its schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class ReplaceRefusedError(RuntimeError):
@@ -29,13 +30,14 @@ def check_replaceable(spark: SparkSession, path: str) -> None:
     """Allow replacing ``path`` only when it is absent, empty or a finished table output.
 
     A finished output carries the success marker Spark writes when a job
-    commits. A folder with other files is refused, so a mistyped path never
+    commits or, where that marker is switched off, holds only Spark's Parquet
+    part files. A folder with other files is refused, so a mistyped path never
     wipes data the sink did not write.
     """
     if _exists(spark, f"{path.rstrip('/')}/_SUCCESS") or not _exists(spark, path):
         return
-    holds_files = spark.read.format("binaryFile").load(path).select("path").limit(1).count() > 0
-    if holds_files:
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path")
+    if not files.where(~F.col("path").rlike(r"/part-[^/]+\.parquet$")).isEmpty():
         raise ReplaceRefusedError(f"{path} holds files but no finished table output; not replacing it")
 
 

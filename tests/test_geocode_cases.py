@@ -44,6 +44,8 @@ CASCADE_CASES = [
     ("79002000", "14", (-20.0, -54.0), "nearest"),
     ("79002000", "15", (-21.0, -55.0), "nearest"),
     ("79002000", "30", (-21.0, -55.0), "nearest"),
+    ("79002000", "0" * 22 + "12", (-20.0, -54.0), "nearest"),
+    ("79002000", "9" * 25, (-21.0, -55.0), "nearest"),
     ("79002000", "10/12", (-21.0, -55.0), "nearest"),
     ("79002000", "S/N", (None, None), "none"),
     ("79002000", None, (None, None), "none"),

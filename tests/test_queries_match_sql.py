@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from registry_geo.plans import cleaning, directory, geocoding, outputs, selection, snapshot_changes, snapshots
+from registry_geo.plans import cleaning, directory, geocoding, history, outputs, selection, snapshot_changes, snapshots
 
 JOBS = [
     (cleaning, "active_establishments"),
@@ -43,6 +43,7 @@ JOBS = [
     (snapshots, "select_archives"),
     (snapshots, "ingest_establishments"),
     (snapshots, "ingest_companies"),
+    (history, "establishment_history"),
     (snapshot_changes, "status_transitions"),
     (snapshot_changes, "moved_establishments"),
     (snapshot_changes, "stage_changes_between_snapshots"),

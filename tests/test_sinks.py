@@ -28,3 +28,12 @@ def test_refuses_a_folder_holding_other_files(spark, tmp_path):
     with pytest.raises(ReplaceRefusedError):
         write_replacing(spark.range(3), str(folder))
     assert os.listdir(folder) == ["keep.txt"]
+
+
+def test_replaces_its_output_where_success_markers_are_off(spark, tmp_path):
+    target = str(tmp_path / "unmarked")
+    frame = spark.range(4).selectExpr("id", "id % 2 AS part")
+    write_replacing(frame, target, ["part"])
+    os.remove(f"{target}/_SUCCESS")
+    write_replacing(frame.where("id = 3"), target, ["part"])
+    assert [r.id for r in spark.read.parquet(target).collect()] == [3]
