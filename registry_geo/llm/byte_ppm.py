@@ -2,13 +2,13 @@
 
 The model is a trie of byte contexts with the counts of the byte that follows. A byte
 that a context has not seen is reached by escaping to the next shorter one, where
-the symbols already ruled out are left out of the count. Contexts reach back at most
-``ORDER`` bytes and not past the space before a word. A text's score is then the sum
-of its words' scores, so each word is scored once per batch.
+the symbols already ruled out are left out of the count. Contexts are the ``ORDER``
+bytes before a byte, but not past the space before its word.
 
-A context's entry is kept if at least one in ``KEPT_SHARE`` of all coded bytes goes
-through it. There are therefore at most ``KEPT_SHARE`` entries per order for a
-corpus of any size, which is what allows every task to hold the model.
+Every context that occurs is kept, so the model grows with the corpus and no task
+holds all of it. A context and its shorter ones end alike: contexts are dealt out by
+their last bytes, and each task scores the bytes after its own. Documents then look
+their bytes up: frequent ones in a bounded table that every task has, others by a join.
 """
 
 from __future__ import annotations
@@ -18,19 +18,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from registry_geo.session import fresh_work_dir, read_table
 
-ORDER = 6  # with the next byte an entry fits a long
-KEPT_SHARE = 1_000_000
+ORDER = 6  # with the next byte a context fits a long
+SHORT = 2  # every task has the contexts up to this size, at most 256 ** (SHORT + 1) entries
 COMMON_SHARE = 200_000  # a word is common if at least one token in so many is that word
+COMMON_GRAM_SHARE = 8_000_000  # the same for a byte with its context
 END = b"\n"  # stands for the end of a text; no word contains it
-FLUSH_WORDS = 200_000  # words a task counts or keeps scores of before it lets go of them
-FLUSH_CONTEXTS = 60_000  # words whose contexts are counted at once
-SCORED_AT_ONCE = 500  # documents
+FLUSH_WORDS = 200_000  # words a task counts before it lets go of them
+CODED_AT_ONCE = 4_000_000  # bytes of text
+MODELLED_AT_ONCE = 500_000  # bytes with their contexts
 FOLDS, HELD_OUT = 7, 2
 
 
@@ -57,69 +59,68 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def coded_bytes(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """The bytes to code for each word: (symbols, contexts, context sizes, first place of each word).
+def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows in portions of about ``CODED_AT_ONCE`` bytes of text; a longer text is one portion."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CODED_AT_ONCE)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
+            yield batch.slice(start, stop - start)
 
-    A context is the number made of the up to ``ORDER`` bytes before the symbol,
-    from the space before the word on. A word is followed by a space; the end is not.
+
+def byte_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+    """Each byte to code and the ``ORDER`` bytes before it as one number, and the first place of each text.
+
+    Words are followed by a space. What is before a text, or before the space before
+    a word, counts as ends.
     """
-    spelled = [b" " + w + (b"" if w == END else b" ") for w in words]
+    spelled = [b" ".join(words) for words in texts]
     sizes = np.array([len(s) for s in spelled], dtype=np.int64)
-    buffer = np.frombuffer(b"".join(spelled), dtype=np.uint8).astype(np.int64)
-    first = np.cumsum(sizes) - sizes
-    place = np.arange(len(buffer)) - np.repeat(first, sizes)
-    contexts = np.zeros(len(buffer), dtype=np.int64)
+    buffer = np.frombuffer(b"".join([END * ORDER + s for s in spelled]), dtype=np.uint8).astype(np.int64)
+    grams, inside = buffer.copy(), np.ones(len(buffer), dtype=bool)
     for back in range(1, ORDER + 1):
-        earlier = np.concatenate([np.zeros(back, dtype=np.int64), buffer[:-back]])[:len(buffer)]
-        contexts |= np.where(place >= back, earlier, 0) << 8 * (back - 1)
-    coded = place > 0
-    return buffer[coded], contexts[coded], np.minimum(place[coded], ORDER), first - np.arange(len(words))
+        earlier = np.where(inside[back:], buffer[:-back], END[0])
+        grams[back:] |= earlier << 8 * back
+        inside[back:] &= earlier != ord(" ")
+    first = np.cumsum(sizes) - sizes
+    coded = np.ones(len(buffer), dtype=bool)
+    coded[(first + ORDER * np.arange(len(texts)))[:, None] + np.arange(ORDER)] = False
+    return grams[coded], first
 
 
-def count_contexts(vocabulary: DataFrame) -> DataFrame:
-    """(size, edge, n): counts of every context of every size with its next byte (the edge's lowest eight bits)."""
+def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in ascending order with the sums of their counts."""
+    order = np.argsort(keys)
+    found, start = np.unique(keys[order], return_index=True)
+    return found, np.add.reduceat(counts[order], start) if len(start) else counts[:0]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words: list[bytes] = []
-        counts: list[int] = []
-
-        def summed() -> Iterator[pa.RecordBatch]:
-            symbols, contexts, sizes, first = coded_bytes(words)
-            weights = np.repeat(np.array(counts, dtype=np.int64), np.diff(np.append(first, len(symbols))))
-            edges = contexts << 8 | symbols
-            for size in range(ORDER, -1, -1):
-                edges &= (1 << 8 * (size + 1)) - 1
-                reach = sizes >= size
-                found, at = np.unique(edges[reach], return_inverse=True)
-                total = np.zeros(len(found), dtype=np.int64)
-                np.add.at(total, at, weights[reach])
-                yield pa.record_batch([pa.array(np.full(len(found), size)), pa.array(found), pa.array(total)],
-                                      ["size", "edge", "n"])
 
-        for batch in batches:
-            words += batch.column(0).to_pylist()
-            counts += batch.column(1).to_pylist()
-            if len(words) > FLUSH_CONTEXTS:
-                yield from summed()
-                words, counts = [], []
-        if words:
-            yield from summed()
+def count_grams(docs: DataFrame) -> DataFrame:
+    """(gram, n, trained): how often each byte follows its context in all of ``docs``, and in those not held out."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in portions(batches):
+            rows = list(zip(batch.column("text"), batch.column("held_out").to_pylist()))
+            for held_out in (False, True):
+                texts = [text_tokens(text.as_py()) for text, held in rows if held == held_out]
+                if texts:
+                    found, n = np.unique(byte_grams(texts)[0], return_counts=True)
+                    yield pa.record_batch([pa.array(found), pa.array(n), pa.array(n * (not held_out))], ["gram", "n", "trained"])
 
-    return vocabulary.select("word", "n").mapInArrow(run, "size long, edge long, n long").groupBy("size", "edge").agg(
-        F.sum("n").alias("n"))
+    return docs.select("text", "held_out").mapInArrow(run, "gram long, n long, trained long").groupBy("gram").agg(
+        F.sum("n").alias("n"), F.sum("trained").alias("trained"))
 
 
 class ContextTrie:
-    """The kept contexts with what each symbol and each escape costs."""
+    """Contexts of all sizes with what each symbol and each escape costs."""
 
-    def __init__(self, sizes: np.ndarray, edges: np.ndarray, counts: np.ndarray):
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+        """``levels`` has for each context size the edges (context, then next byte) in ascending order, and their counts."""
         self.edges, self.counts, self.nodes = [], [], []
         self.own, self.left = [], []  # by node: (log of the total, log of an escape), here and where it escapes to
         seen_before, total_before = np.zeros(1), np.zeros(1)
-        for size in range(ORDER + 1):
-            mine = sizes == size
-            order = np.argsort(edges[mine])
-            edge, count = edges[mine][order], counts[mine][order].astype(float)
+        for size, (edge, count) in enumerate(levels):
+            count = count.astype(float)
             nodes, start = np.unique(edge >> 8, return_index=True)
             total = np.add.reduceat(count, start) if len(start) else np.zeros(0)
             seen = np.diff(np.append(start, len(edge))).astype(float)
@@ -144,19 +145,17 @@ class ContextTrie:
         whole = np.maximum(total + seen, 1)
         return np.log10(whole), np.where(seen > 0, np.log10(np.maximum(seen, 1) / whole), 0.0)
 
-    def scores(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word."""
-        if not words:
-            return np.zeros(0)
-        symbols, contexts, sizes, first = coded_bytes(words)
-        score = np.zeros(len(symbols))
-        open_, above = np.arange(len(symbols)), np.full(len(symbols), -1)  # above: the longer context just escaped from
+    def scores(self, grams: np.ndarray) -> np.ndarray:
+        """log10 probability of each gram's last byte after the others."""
+        symbols, contexts = grams & 0xFF, grams >> 8
+        score = np.zeros(len(grams))
+        open_, above = np.arange(len(grams)), np.full(len(grams), -1)  # above: the longer context just escaped from
         for size in range(ORDER, -1, -1):
             if not len(self.nodes[size]):
                 continue
             context = contexts[open_] & (1 << 8 * size) - 1
             node = np.minimum(np.searchsorted(self.nodes[size], context), len(self.nodes[size]) - 1)
-            known = (self.nodes[size][node] == context) & (sizes[open_] >= size)
+            known = self.nodes[size][node] == context
             edge = context << 8 | symbols[open_]
             at = np.minimum(np.searchsorted(self.edges[size], edge), len(self.edges[size]) - 1)
             hit = known & (self.edges[size][at] == edge)
@@ -170,18 +169,46 @@ class ContextTrie:
             above[open_] = np.where(known, node, -1)
             open_ = open_[~hit]
         score[open_] -= self.left[0][0][0] if len(self.nodes[0]) else np.log10(256)
-        return np.add.reduceat(score, first)
+        return score
+
+
+def levels_below(grams: np.ndarray, counts: np.ndarray, sizes: range) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Edges and counts for each context size of ``sizes``, from those of a longer context."""
+    levels = []
+    for size in reversed(sizes):
+        grams, counts = summed(grams & (1 << 8 * (size + 1)) - 1, counts)
+        levels.append((grams, counts))
+    return levels[::-1]
+
 
+def score_grams(counts: DataFrame) -> DataFrame:
+    """(gram, n, score) for the result of ``count_grams``: what a model of the trained ones gives each gram."""
+    trained = counts.where("trained > 0").groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("edge"))
+    edges, n = trained.agg(F.sum("trained")).toArrow().columns
+    short = counts.sparkSession.sparkContext.broadcast(levels_below(edges.to_numpy(), n.to_numpy(), range(SHORT + 1)))
 
-def train(vocabulary: DataFrame) -> ContextTrie:
-    """The trie for word counts (word, n)."""
-    counts = count_contexts(vocabulary)
-    path = fresh_work_dir(vocabulary.sparkSession, "contexts")
-    counts.write.parquet(path)
-    counts = vocabulary.sparkSession.read.parquet(path)
-    coded = counts.where("size = 0").agg(F.sum("n")).first()[0] or 0
-    kept = counts.where(F.col("n") * KEPT_SHARE >= coded).toPandas()  # at most KEPT_SHARE rows per size
-    return ContextTrie(kept["size"].to_numpy(), kept["edge"].to_numpy(), kept["n"].to_numpy())
+    def scored(ending: np.ndarray, gram: np.ndarray, n: np.ndarray, trained: np.ndarray) -> pa.RecordBatch:
+        known = trained > 0
+        trie = ContextTrie(short.value + levels_below(gram[known], trained[known], range(SHORT + 1, ORDER + 1)))
+        return pa.record_batch([pa.array(gram), pa.array(n), pa.array(trie.scores(gram))], ["gram", "n", "score"])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting, size = [], 0
+        for batch in batches:
+            waiting.append([c.to_numpy() for c in batch.columns])
+            size += batch.num_rows
+            if size >= MODELLED_AT_ONCE:
+                columns = [np.concatenate(c) for c in zip(*waiting)]
+                whole = np.searchsorted(columns[0], columns[0][-1])  # more of the last ending may follow
+                if whole:
+                    yield scored(*[c[:whole] for c in columns])
+                waiting, size = [[c[whole:] for c in columns]], size - whole
+        if size:
+            yield scored(*[np.concatenate(c) for c in zip(*waiting)])
+
+    ending = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
+    dealt = counts.select(ending.alias("ending"), "gram", "n", "trained").repartition("ending").sortWithinPartitions("ending")
+    return dealt.mapInArrow(run, "gram long, n long, score double")
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -200,40 +227,54 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = F.col("n") * COMMON_SHARE >= total
     often = {bytes(r.word): r.n for r in vocabulary.where(common).collect()}  # at most COMMON_SHARE words
-    shared = spark.sparkContext.broadcast((often, train(vocabulary)))
+    count_grams(docs).write.parquet(f"{path}/counts")
+    score_grams(spark.read.parquet(f"{path}/counts")).write.parquet(f"{path}/grams")
+    grams = spark.read.parquet(f"{path}/grams")
+    coded = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    common_gram = F.col("n") * COMMON_GRAM_SHARE >= coded
+    table = grams.where(common_gram).select("gram", "score").toArrow().sort_by("gram")  # at most COMMON_GRAM_SHARE rows
+    shared = spark.sparkContext.broadcast((often, *[c.to_numpy() for c in table.columns]))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        (often, trie), known = shared.value, {}
+        often, known, known_scores = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in (b.slice(at, SCORED_AT_ONCE) for b in batches for at in range(0, b.num_rows, SCORED_AT_ONCE)):
-            texts = [text_tokens(t.as_py()) for t in batch.column(1)]
-            if len(known) > FLUSH_WORDS:
-                known = {}
-            new = list({w for words in texts for w in words if w not in known})
-            known.update(zip(new, trie.scores(new).tolist()))
-            scores = [sum([known[w] for w in words]) for words in texts]
+        for batch in portions(batches):
+            texts = [text_tokens(t.as_py()) for t in batch.column("text")]
+            coded, first = byte_grams(texts)
+            found, which = np.unique(coded, return_inverse=True)
+            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+            hit = known[at] == found
+            scores = np.add.reduceat(np.where(hit, known_scores[at], 0.0)[which], first)
+            missed = ~hit[which]
+            ends = np.cumsum(np.add.reduceat(missed.astype(np.int32), first), dtype=np.int32)
+            rare_grams = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(coded[missed]))
             counts = [[often[w] for w in words if w in often] for words in texts]
             base = [float(np.log10(np.array(c, dtype=float) + 1).sum()) for c in counts]
             rare = [[w for w in words if w not in often] for words in texts]
             yield pa.record_batch(
-                [pa.array(np.arange(row, row + len(texts))), batch.column(0), batch.column(2),
+                [pa.array(np.arange(row, row + len(texts))), batch.column("doc_id"), batch.column("held_out"),
                  pa.array([len(w) for w in texts], pa.int64()), pa.array([len(c) for c in counts], pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(scores, pa.float64()), pa.array(rare, pa.list_(pa.binary()))],
-                ["row", "doc_id", "held_out", "n_tokens", "n_common", "common_score", "score", "rare"])
+                 pa.array(base, pa.float64()), pa.array(scores), pa.array(rare, pa.list_(pa.binary())), rare_grams],
+                ["row", "doc_id", "held_out", "n_tokens", "n_common", "common_score", "gram_score", "rare", "rare_grams"])
             row += len(texts)
 
-    docs.select("doc_id", "text", "held_out").mapInArrow(
+    docs.mapInArrow(
         run, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, "
-             "score double, rare array<binary>").write.parquet(f"{path}/scored")
+             "gram_score double, rare array<binary>, rare_grams array<long>").write.parquet(f"{path}/scored")
     scored = spark.read.parquet(f"{path}/scored")
-    # No word left here is common, so no key of this join is hot.
-    rare = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.where(~common), "word")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(F.col("n") + 1)).alias("rare_score"))
+    # No word or gram left here is common, so no key of these joins is hot.
+    words = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.where(~common), "word").select(
+        "row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("score"))
+    others = scored.select("row", F.explode("rare_grams").alias("gram")).join(grams.where(~common_gram), "gram").select(
+        "row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score")
+    rare = words.unionAll(others).groupBy("row").agg(
+        F.sum("known").alias("n_rare"), F.sum("base").alias("rare_score"), F.sum("score").alias("rare_gram_score"))
     n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
     base = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("rare").join(rare, "row", "left").select(
+    return scored.drop("rare", "rare_grams").join(rare, "row", "left").select(
         "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (base - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
+        (base - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
+        (F.col("gram_score") + F.coalesce("rare_gram_score", F.lit(0.0))).alias("score"))
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -94,14 +94,28 @@ def test_transducer_agrees_with_the_reference_encoder(spark):
     assert byte_bpe.round_trip(empty(spark), path).count() == 0
 
 
-def test_next_bytes_of_any_context_add_up_to_one(spark, monkeypatch):
-    words = [(b"the", 50), (b"then", 7), (b"cat", 3), (b"\n", 4)]
-    trie = byte_ppm.train(spark.createDataFrame(words, "word binary, n long"))
-    for context in (b" ", b" t", b" th", b" the", b" ca", b" zz", b"other"):
-        one = lambda n: np.full(256, n)
-        monkeypatch.setattr(byte_ppm, "coded_bytes", lambda _: (
-            np.arange(256), one(int.from_bytes(context, "big")), one(len(context)), np.arange(256)))
-        assert (10 ** trie.scores([b"any"])).sum() == pytest.approx(1)
+def test_next_bytes_of_any_context_add_up_to_one(spark):
+    texts = [[b"the", b"\n"]] * 50 + [[b"the", b"then", b"cat", b"\n"]] * 3 + [[b"\n"]]
+    seen = Counter(byte_ppm.byte_grams(texts)[0].tolist())
+    contexts = (b"\n" * 6, b"\n\n\nthe", b" the t", b"then c", b"zzz ca", b"zzzz t", b"others")
+    grams = [int.from_bytes(c, "big") << 8 | s for c in contexts for s in range(256)]
+    rows = [(g, 1, seen[g]) for g in {*grams, *seen}]
+    scores = dict(byte_ppm.score_grams(spark.createDataFrame(rows, "gram long, n long, trained long")).select("gram", "score").collect())
+    for i in range(len(contexts)):
+        assert sum(10 ** scores[g] for g in grams[256 * i:256 * (i + 1)]) == pytest.approx(1)
+
+
+def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    texts = ["plain words " * 200] * 20 + ["zyx qvw", "zyx qvw", "zxy qwv"]
+    score = lambda: {r.doc_id: r.score for r in byte_ppm.score_documents(documents(spark, texts), F.col("doc_id") > 20).collect()}
+    whole = score()
+    assert whole[21] > whole[22] + 1
+    # The same where only a few contexts are common enough for every task to hold.
+    monkeypatch.setattr(byte_ppm, "COMMON_GRAM_SHARE", 20)
+    monkeypatch.setattr(byte_ppm, "MODELLED_AT_ONCE", 5)
+    assert score() == pytest.approx(whole)
 
 
 def test_scores_of_odd_rows_and_of_unseen_words(spark):
