@@ -3,7 +3,7 @@
 The model is a trie of byte contexts with the counts of the byte that follows. A byte
 that a context has not seen is reached by escaping to the next shorter one, where
 the symbols already ruled out are left out of the count. Contexts are the ``ORDER``
-bytes before a byte, but not past the space before its word.
+bytes before a byte, whatever words they belong to, so the order of words counts.
 
 Every context that occurs is kept, so the model grows with the corpus and no task
 holds all of it. A context and its shorter ones end alike: contexts are dealt out by
@@ -31,7 +31,7 @@ COMMON_SHARE = 200_000  # a word is common if at least one token in so many is t
 COMMON_GRAM_SHARE = 8_000_000  # the same for a byte with its context
 END = b"\n"  # stands for the end of a text; no word contains it
 FLUSH_WORDS = 200_000  # words a task counts before it lets go of them
-CODED_AT_ONCE = 4_000_000  # bytes of text
+COUNTED_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 500_000  # bytes of text
 MODELLED_AT_ONCE = 500_000  # bytes with their contexts
 FOLDS, HELD_OUT = 7, 2
 
@@ -59,11 +59,11 @@ def count_words(docs: DataFrame) -> DataFrame:
     return docs.select("text").mapInArrow(run, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows in portions of about ``CODED_AT_ONCE`` bytes of text; a longer text is one portion."""
+def portions(batches: Iterator[pa.RecordBatch], most: int) -> Iterator[pa.RecordBatch]:
+    """The rows in portions of about ``most`` bytes of text; a longer text is one portion."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // CODED_AT_ONCE)) + 1
+        cuts = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // most)) + 1
         for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), batch.num_rows]):
             yield batch.slice(start, stop - start)
 
@@ -71,17 +71,14 @@ def portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def byte_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
     """Each byte to code and the ``ORDER`` bytes before it as one number, and the first place of each text.
 
-    Words are followed by a space. What is before a text, or before the space before
-    a word, counts as ends.
+    Words are followed by a space. What is before a text counts as ends.
     """
     spelled = [b" ".join(words) for words in texts]
     sizes = np.array([len(s) for s in spelled], dtype=np.int64)
     buffer = np.frombuffer(b"".join([END * ORDER + s for s in spelled]), dtype=np.uint8).astype(np.int64)
-    grams, inside = buffer.copy(), np.ones(len(buffer), dtype=bool)
+    grams = buffer.copy()
     for back in range(1, ORDER + 1):
-        earlier = np.where(inside[back:], buffer[:-back], END[0])
-        grams[back:] |= earlier << 8 * back
-        inside[back:] &= earlier != ord(" ")
+        grams[back:] |= buffer[:-back] << 8 * back
     first = np.cumsum(sizes) - sizes
     coded = np.ones(len(buffer), dtype=bool)
     coded[(first + ORDER * np.arange(len(texts)))[:, None] + np.arange(ORDER)] = False
@@ -99,7 +96,7 @@ def count_grams(docs: DataFrame) -> DataFrame:
     """(gram, n, trained): how often each byte follows its context in all of ``docs``, and in those not held out."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portions(batches):
+        for batch in portions(batches, COUNTED_AT_ONCE):
             rows = list(zip(batch.column("text"), batch.column("held_out").to_pylist()))
             for held_out in (False, True):
                 texts = [text_tokens(text.as_py()) for text, held in rows if held == held_out]
@@ -238,7 +235,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, known, known_scores = shared.value
         row = TaskContext.get().partitionId() << 40
-        for batch in portions(batches):
+        for batch in portions(batches, SCORED_AT_ONCE):
             texts = [text_tokens(t.as_py()) for t in batch.column("text")]
             coded, first = byte_grams(texts)
             found, which = np.unique(coded, return_inverse=True)

@@ -105,6 +105,14 @@ def test_next_bytes_of_any_context_add_up_to_one(spark):
         assert sum(10 ** scores[g] for g in grams[256 * i:256 * (i + 1)]) == pytest.approx(1)
 
 
+def test_scores_depend_on_the_order_of_words(spark):
+    from pyspark.sql import functions as F
+
+    texts = ["the old cat sat on the mat"] * 20 + ["the old cat sat on the mat", "mat the on sat cat the old"]
+    rows = {r.doc_id: r.score for r in byte_ppm.score_documents(documents(spark, texts), F.col("doc_id") >= 20).collect()}
+    assert rows[20] > rows[21] + 1
+
+
 def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
     from pyspark.sql import functions as F
 
