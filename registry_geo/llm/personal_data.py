@@ -168,13 +168,13 @@ def find_spans(docs: DataFrame, classifier: str, *keep: str) -> DataFrame:
 
 
 def redact(text: Column, found: Column) -> Column:
-    """``text`` with each span replaced by its kind in angle brackets; of overlapping spans the first counts."""
+    """``text`` with each span replaced by its kind in angle brackets; overlapping spans are one, of the first's kind."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
     state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
 
     def step(done: Column, s: Column) -> Column:
         between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] < done["at"], done).otherwise(
+        return F.when(s["start"] < done["at"], state(F.greatest(done["at"], s["end"]), done["out"])).otherwise(
             state(s["end"], F.concat(done["out"], between, F.lit("<"), s["kind"], F.lit(">"))))
 
     finish = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))

@@ -87,6 +87,13 @@ def test_personal_data_is_found_and_redacted(spark):
     assert personal_data.learn(empty(spark)) == "0" * 2 ** personal_data.FEATURES
 
 
+def test_overlapping_personal_data_is_redacted_to_the_largest_end(spark):
+    # Made up for the test: a test card number after a private address.
+    docs = documents(spark, ["from 192.168.1.91 4111 1111 1111 1111 paid"])
+    found = personal_data.find_spans(docs, "0" * 2 ** personal_data.FEATURES, "text")
+    assert found.select(personal_data.redact(F.col("text"), F.concat("email", "ip", "card", "phone"))).first()[0] == "from <ip> paid"
+
+
 def test_labelers_that_agree_are_trusted():
     real = personal_data.labeler_reliability({0b000: 900, 0b111: 80, 0b110: 15, 0b001: 40})
     assert real[0b111] > 0.95 and real[0b110] > 0.5 > real[0b001] > real[0b000]
