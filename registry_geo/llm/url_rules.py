@@ -31,6 +31,22 @@ PATTERN_RULES = [
     (["doubleclick", "net"], r"^([^/]*\.)?doubleclick\.net/", "block"),
 ]
 
+#: Words that block a URL when they are a whole piece of its host. In a path they may be what a page is about.
+HOST_WORDS = {
+    "gambling": "bet bets betting bingo blackjack bookmaker bookmakers casino casinos gamble gambling jackpot jackpots lotto "
+                "poker roulette slots sportsbook sportsbetting free-spins",
+    "pharmacy": "pills viagra cialis levitra kamagra sildenafil tadalafil tramadol xanax valium ambien oxycodone hydrocodone "
+                "phentermine cheap-meds cheap-drugs online-pharmacy canadian-pharmacy no-prescription weight-loss",
+    "spam": "spam spammer link-farm linkfarm backlinks payday-loan payday-loans quick-loans free-money easy-money get-rich "
+            "free-iphone free-gift free-gifts replica-watches fake-watches essay-writing buy-followers warez keygen",
+    "adult": "porn porno pornos xxx hentai milf nsfw nudes escort escorts camgirl camgirls sexcam sexcams livesex sexchat "
+             "sexshop erotic erotica hookup hookups adult-dating",
+    "tracking": "adclick adclicks adnxs adserver adservice adsystem adtrack adtracker clickbank clicktrack clicktracker popads "
+                "popunder popunders criteo taboola outbrain googlesyndication googleadservices googletagmanager "
+                "google-analytics scorecardresearch tracking-pixel trackingpixel",
+}
+PATTERN_RULES += [(word.split("-"), rf"^([^/]*[.-])?{word}([./:-]|$)", "block") for words in HOST_WORDS.values() for word in words.split()]
+
 MAX_BROADCAST_RULES = 100_000
 RULE_SCHEMA = "rule string, tokens array<string>, pattern string, verdict string, rank int"
 

@@ -71,6 +71,14 @@ def test_url_rules(spark):
     assert {r.url: (r.rule, r.verdict) for r in judged.collect()} == urls
 
 
+def test_hosts_of_every_junk_category_are_blocked(spark):
+    hosts = ["free-bets.example.org", "spam-farm.example", "www.cheap-pills.example", "hot.escorts.example", "x.adnxs.com", "my.casino:80"]
+    fine = ["alphabets.example", "antispam.example", "example.org"]
+    pages = spark.createDataFrame([(h, "/a") for h in hosts + fine] + [("example.org", "/wiki/spam-and-pills")], "host string, path string")
+    judged = url_rules.judge_urls(pages, url_rules.rule_table(spark)).collect()
+    assert {(r.host, r.verdict) for r in judged} == {(h, "block") for h in hosts}
+
+
 def test_personal_data_is_found_and_redacted(spark):
     # Made up for the test: none of these belongs to anyone.
     texts = {
