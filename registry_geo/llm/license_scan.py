@@ -1,7 +1,7 @@
 """Licence detection by canonical digests.
 
 A notice is brought to one canonical form (lower case, no punctuation, no
-copyright lines, one spelling for equivalent words) and looked up whole, by
+copyright lines or title, one spelling for equivalent words) and looked up whole, by
 digest, in a table of known licence texts. A document's full text and each of its
 lines count as texts of their own, so both licence files and the one-line notices
 below an article are found.
@@ -9,6 +9,9 @@ below an article are found.
 
 from __future__ import annotations
 
+import re
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,6 +35,8 @@ SPELLINGS = [
     (r"^(licensed )?under (the terms of )?(the |a )?", "licensed under "),
     (r"\b(international|unported)\b", ""),
     (r"\b([0-9]+)\.0\b", "$1"),
+    (r"\bneither the name of .{1,100}? nor the names of (its|the|any) contributors\b", "neither the name nor contributors"),
+    (r"\bcopyright (owner|owners|holders) or contributors\b", "copyright holder or contributors"),
 ]
 
 #: Names that one-line notices give licences, after "licensed under".
@@ -53,8 +58,28 @@ NOTICES = {
     "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0", "Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License"],
 }
 
-#: Whole licence texts.
+BSD_START = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
+the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following
+disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+BSD_NAMES = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+products derived from this software without specific prior written permission.
+"""
+BSD_END = """THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES,
+INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL,
+SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES;
+LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN
+CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN ANY WAY OUT OF THE USE OF THIS
+SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE."""
+
+#: Whole licence texts. The long ones are files of the folder ``licenses``.
 TEXTS = {
+    "BSD-2-Clause": BSD_START + BSD_END,
+    "BSD-3-Clause": BSD_START + BSD_NAMES + BSD_END,
     "MIT": """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and
 associated documentation files (the "Software"), to deal in the Software without restriction, including without
 limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software,
@@ -75,6 +100,8 @@ THIS SOFTWARE.""",
 }
 
 COPYRIGHT_LINE = r"(?m)^(?:[^\w\n(©]|\((?!c\)))*+(?:copyright\W*+(?:c\b|©|[0-9]{4}|by\b)|\(c\)|©)[^\n]*+$"
+#: A first line that ends with the word licence, such as "The MIT License (MIT)", if more follows and it is no notice.
+TITLE_LINE = r"\A\s*+(?![^\n]*\bunder\b)[^\n]{0,60}?\blicen[sc]e\b[^\w\n(]*+(?:\([^\n()]*+\)[^\w\n]*+)?\n(?=\s*+\S)"
 #: The version dot, between digits, is the only punctuation with a meaning.
 PUNCTUATION = r"(?:[^\p{L}\p{N}.]++|(?<![0-9])\.|\.(?![0-9]))++"
 #: Where any of the spellings occurs. Most lines have none, and one search costs less than every replacement.
@@ -92,6 +119,7 @@ def respelled(text: Column) -> Column:
 def canonical(text: Column) -> Column:
     """One spelling for texts that say the same; empty for a null or a bare copyright line."""
     text = F.regexp_replace(F.lower(F.coalesce(text, F.lit(""))), COPYRIGHT_LINE, "")
+    text = F.regexp_replace(text, TITLE_LINE, "")
     return bind(F.trim(F.regexp_replace(text, PUNCTUATION, " ")),
                 lambda t: F.when(t.rlike(SPELLED), respelled(t)).otherwise(t))
 
@@ -101,10 +129,20 @@ def digest(text: Column) -> Column:
     return bind(canonical(text), lambda t: F.when(t != "", F.sha2(t, 256)))
 
 
+def forms(text: str) -> set[str]:
+    """A licence text with and without what follows its terms, numbers of its clauses, and line breaks in paragraphs."""
+    terms, end, _ = text.partition("END OF TERMS AND CONDITIONS")
+    texts = {text, terms, terms + end}
+    texts |= {re.sub(r"(?m)^ *[0-9]\. ", "", t) for t in texts}
+    return texts | {re.sub(r"(?<=\S)\n *(?=\S)", " ", t) for t in texts}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
     """The built-in licence texts and notices as (license, text)."""
     rows = [(name, f"Licensed under the {said}.") for name, all_said in NOTICES.items() for said in all_said]
-    return spark.createDataFrame(rows + list(TEXTS.items()), "license string, text string")
+    long = {f.name.removesuffix(".txt"): f.read_text("utf-8") for f in files("registry_geo.llm").joinpath("licenses").iterdir()}
+    rows += [(name, form) for name, text in (TEXTS | long).items() for form in sorted(forms(text))]
+    return spark.createDataFrame(rows, "license string, text string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame) -> DataFrame:

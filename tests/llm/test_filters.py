@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 from odd_texts import TEXTS, documents, empty
@@ -57,6 +58,18 @@ def test_whole_license_text_with_other_wrapping_and_owner(spark):
     assert {r.doc_id: r.whole_text for r in rows} == {0: "MIT", 1: None, 2: None}
 
 
+def test_full_texts_below_a_title_and_an_owner(spark):
+    folder = Path(license_scan.__file__).with_name("licenses")
+    texts = license_scan.TEXTS | {f.stem: f.read_text() for f in folder.iterdir()}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-3.0", "MPL-2.0"} <= set(texts)
+    titled = [f"{title}\n\nCopyright (c) 2001 Somebody\n\n{license_scan.TEXTS[name]}" for title, name in (
+        ("MIT License", "MIT"), ("The MIT License (MIT)", "MIT"), ("BSD 3-Clause License", "BSD-3-Clause"))]
+    owned = texts["BSD-3-Clause"].replace("the copyright holder nor", "Some Company, Inc. nor").replace("3. ", "* ").replace("2. ", "* ").replace("1. ", "* ")
+    docs = documents(spark, [*texts.values(), *titled, owned, "Licensed under the MIT License\n"])
+    rows = license_scan.scan_licenses(docs, license_scan.known_licenses(spark)).orderBy("doc_id").collect()
+    assert [r.whole_text for r in rows] == [*texts, "MIT", "MIT", "BSD-3-Clause", "BSD-3-Clause", "MIT"]
+
+
 def test_url_rules(spark):
     urls = {
         "http://a.example.net/en/1": ("example.net/en/", "allow"), "http://EXAMPLE.net/fr": ("net/", "block"),
