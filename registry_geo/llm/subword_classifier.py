@@ -113,12 +113,12 @@ def train(samples: list[tuple[np.ndarray, np.ndarray, int]], seed: int = 1) -> n
     return vectors @ (weights[1] - weights[0])
 
 
-def fit(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
-    """Train on ``text`` and ``label`` (0 or 1) of at most ``max_docs`` rows, picked by a hash of the text.
+def fit(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
+    """Train on the texts of ``docs`` that belong to ``max_docs`` of the ``labels`` (doc_id, label 0 or 1).
 
-    Rows without a label are left out. Rows are taken until ``MAX_TRAINING_FEATURES`` is
-    reached, so very long texts can't exhaust the memory either. Without any
-    row every document scores one half.
+    The labels are picked by a hash of the id, so only the texts in use are read into
+    features. Documents are taken until ``MAX_TRAINING_FEATURES`` is reached, so very long
+    texts can't exhaust the memory either. Without any every document scores one half.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,10 +128,11 @@ def fit(labelled: DataFrame, max_docs: int = MAX_TRAINING_DOCS) -> np.ndarray:
                                    pa.array([shares.tobytes() for _, shares in found], pa.binary()), batch.column(1)],
                                   ["used", "shares", "label"])
 
-    picked = labelled.where("label in (0, 1)").orderBy(F.xxhash64("text"), "text").limit(max_docs)
+    picked = labels.where("doc_id is not null and label in (0, 1)").select(
+        F.col("doc_id").alias("_id"), F.col("label").cast("int")).orderBy(F.xxhash64("_id"), "_id", "label").limit(max_docs)
+    texts = docs.join(F.broadcast(picked), F.col("doc_id") == F.col("_id")).select("text", "label")
     samples, size = [], 0
-    for row in picked.select("text", F.col("label").cast("int")).mapInArrow(
-            run, "used binary, shares binary, label int").toLocalIterator():
+    for row in texts.mapInArrow(run, "used binary, shares binary, label int").repartition(16, "used").toLocalIterator():
         used = np.frombuffer(row.used, "<u4")
         size += len(used)
         if size > MAX_TRAINING_FEATURES:
@@ -194,9 +195,8 @@ def classify(docs: DataFrame, labels: DataFrame, max_docs: int = MAX_TRAINING_DO
     and is scored by its end alone. Rows that repeat an id come out each time. An empty
     table gives an empty result.
     """
-    known = labels.select(F.col("doc_id").alias("_id"), F.col("quality").alias("label"))
-    training = docs.select("doc_id", "text").where(~held_out(F.col("doc_id"))).join(known, F.col("doc_id") == F.col("_id"))
-    shared = docs.sparkSession.sparkContext.broadcast(fit(training.select("text", "label"), max_docs))
+    training = labels.where(~held_out(F.col("doc_id"))).select("doc_id", F.col("quality").alias("label"))
+    shared = docs.sparkSession.sparkContext.broadcast(fit(docs.select("doc_id", "text"), training, max_docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
