@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from registry_geo.plans import cleaning, directory, geocoding, history, outputs, selection, snapshot_changes, snapshots
+from registry_geo.plans import cleaning, directory, geocoding, history, outputs, places, selection, snapshot_changes, snapshots
 
 JOBS = [
     (cleaning, "active_establishments"),
@@ -49,6 +49,8 @@ JOBS = [
     (snapshot_changes, "stage_changes_between_snapshots"),
     (directory, "company_directory"),
     (directory, "activity_by_municipality"),
+    (places, "nearest_competitors"),
+    (places, "misplaced_coordinates"),
 ]
 
 # Jobs over the requested municipalities: the odd tables list two requested
