@@ -36,13 +36,10 @@ class CrosswalkError(ValueError):
 
 
 def strict_long(c: str) -> F.Column:
-    """Strict integer parse: null stays null, any other non-integer fails the job."""
+    """Strict integer parse: anything else, also nothing, fails the job."""
     s = strip(c)
-    return (
-        F.when(F.col(c).isNull(), F.lit(None).cast("long"))
-        .when(s.rlike(INTEGER_PATTERN), s.cast("long"))
-        .otherwise(F.raise_error(F.concat(F.lit(f"crosswalk {c} is not an integer: "), F.col(c))).cast("long"))
-    )
+    problem = F.concat(F.lit(f"crosswalk {c} is not an integer: "), F.coalesce(c, F.lit("empty")))
+    return F.when(s.rlike(INTEGER_PATTERN), s.cast("long")).otherwise(F.raise_error(problem).cast("long"))
 
 
 def scan_crosswalk(spark: SparkSession, path: str, encoding: str = LATIN_1) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -79,30 +81,39 @@ def _raw_rows(spark, archive_rows):
     return spark.createDataFrame(data, schema)
 
 
-def test_ingest_skips_committed_archives_and_audits_failures(spark, tmp_path):
-    # Made-up archives: a.zip and b.zip convert, bad.zip fails on read.
-    raw = _raw_rows(spark, [("a.zip", "02", "1"), ("a.zip", "08", "2"), ("a.zip", "02", "1"), ("b.zip", "02", "3")])
+def _zip(path, *members):
+    """An archive of made-up establishment records: (root, status) by member."""
+    with zipfile.ZipFile(path, "w", zipfile.ZIP_DEFLATED) as archive:
+        for i, records in enumerate(members):
+            lines = [";".join([root, "1", "0", "1", "", status]) for root, status in records]
+            archive.writestr(f"part{i}.csv", "\n".join(lines))
+    return str(path)
+
 
-    def reader(name):
-        if name == "bad.zip":
-            return raw.where(F.raise_error(F.lit("not a readable zip archive: bad.zip")).isNull()).select(
-                *ESTABLISHMENT_COLUMNS)
-        return raw.where(F.col("archive") == name).select(*ESTABLISHMENT_COLUMNS)
+def test_ingest_skips_committed_archives_and_audits_damaged_ones(spark, tmp_path):
+    many = [[(str(i), "02") for i in range(20_000)], [("7", "08")]]
+    good = {"a.zip": _zip(tmp_path / "a.zip", [("1", "02"), ("2", "08")], [("1", "02")]), "b.zip": _zip(tmp_path / "b.zip", [("3", "02")])}
+    (tmp_path / "bad.zip").write_bytes(b"not a zip at all")
+    # Its list of members is whole and the records begin well, but later bytes were overwritten.
+    data = bytearray(open(_zip(tmp_path / "cut.zip", *many), "rb").read())
+    data[len(data) // 2:len(data) // 2 + 400] = b"\0" * 400
+    (tmp_path / "cut.zip").write_bytes(data)
+    damaged = {name: str(tmp_path / name) for name in ("bad.zip", "cut.zip")}
 
     staged, ledger = str(tmp_path / "staged"), str(tmp_path / "ledger")
-    first = ingest.ingest_archives(spark, ingest.ESTABLISHMENTS, "2025-11", ["a.zip", "bad.zip"], reader,
-                                   staged, ledger)
+    run = lambda hrefs: ingest.ingest_zips(spark, ingest.ESTABLISHMENTS, "2025-11", hrefs, staged, ledger)
+    with pytest.raises(ingest.IngestError, match="bad.zip"):
+        run(damaged)
+    first = run({"a.zip": good["a.zip"], **damaged})
     audit = {r.archive: r for r in first.audit(spark).collect()}
     assert (audit["a.zip"].status, audit["a.zip"].rows_read, audit["a.zip"].rows_kept) == ("converted", 3, 2)
-    assert audit["bad.zip"].status == "failed" and "bad.zip" in audit["bad.zip"].error
-    second = ingest.ingest_archives(spark, ingest.ESTABLISHMENTS, "2025-11", ["a.zip", "b.zip", "bad.zip"],
-                                    reader, staged, ledger)
-    assert second.skipped == ["a.zip"] and second.converted == ["b.zip"] and second.failed == ["bad.zip"]
+    assert all(audit[name].status == "failed" and name in audit[name].error for name in damaged)
+    _zip(tmp_path / "cut.zip", *many)
+    second = run({**good, **damaged})
+    assert second.skipped == ["a.zip"] and second.converted == ["b.zip", "cut.zip"] and second.failed == ["bad.zip"]
     out = ingest.read_staged(spark, staged, ingest.ESTABLISHMENTS)
-    assert sorted((r.archive, r.CNPJ_BASICO) for r in out.collect()) == [("a.zip", "1"), ("a.zip", "1"), ("b.zip", "3")]
-    with pytest.raises(ingest.IngestError):
-        ingest.ingest_archives(spark, ingest.ESTABLISHMENTS, "2025-11", ["bad.zip"], reader,
-                               str(tmp_path / "s2"), str(tmp_path / "l2"))
+    assert {r.archive: r["count"] for r in out.groupBy("archive").count().collect()} == {"a.zip": 2, "b.zip": 1, "cut.zip": 20_000}
+    assert run({"a.zip": good["a.zip"]}).skipped == ["a.zip"]
 
 
 def test_table_ingest_converts_pending_archives_together(spark, tmp_path):

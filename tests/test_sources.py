@@ -50,6 +50,14 @@ def test_zip_scan_reads_every_member(spark, tmp_path):
     assert [tuple(r) for r in tagged.collect()] == [("2025-11", "Estabelecimentos7.zip")]
 
 
+def test_every_member_is_a_task(spark, tmp_path):
+    with zipfile.ZipFile(tmp_path / "ten.zip", "w") as archive:
+        for i in range(10):
+            archive.writestr(f"{i}.csv", f"{i};x\n")
+    rows = scan_zip_archives(spark, [str(tmp_path / "ten.zip")], ["A", "B"])
+    assert len({r.task for r in rows.select(F.spark_partition_id().alias("task")).collect()}) == 10
+
+
 def test_zip_scan_names_a_corrupt_archive(spark, tmp_path):
     bad = tmp_path / "Estabelecimentos5.zip"
     bad.write_bytes(b"not a zip at all")
@@ -62,10 +70,11 @@ def test_crosswalk_scan_is_strict(spark, tmp_path):
     good.write_bytes("Código SIAFI;Código IBGE;Nome;UF\n643;5000643;SÃO JOSÉ D'OESTE/X;MS\n".encode("latin-1"))
     assert [tuple(r) for r in scan_crosswalk(spark, str(good)).collect()] == [
         (643, 5000643, "SÃO JOSÉ D'OESTE/X", "MS")]
-    bad = tmp_path / "bad.csv"
-    bad.write_bytes("a;b;c;d\n64x;5000643;X;MS\n".encode("latin-1"))
-    with pytest.raises(Exception, match="not an integer"):
-        scan_crosswalk(spark, str(bad)).collect()
+    for line in ("64x;5000643;X;MS", ";5000643;X;MS", "643;;X;MS", '643;"";X;MS'):
+        bad = tmp_path / "bad.csv"
+        bad.write_bytes(f"a;b;c;d\n{line}\n".encode("latin-1"))
+        with pytest.raises(Exception, match="not an integer"):
+            scan_crosswalk(spark, str(bad)).collect()
 
 
 def test_coordinate_scan_types_and_guards(spark, tmp_path):
