@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from registry_geo.functions import compose_cnpj, digits_only, normalize_cep
 from registry_geo.plans.cleaning import _pad
 from registry_geo.session import fresh_work_dir, read_table
-from registry_geo.sinks import write_replacing
+from registry_geo.sinks import read_output, write_replacing
 
 VALUES = ["SITUACAO_CADASTRAL", "TIPO_LOGRADOURO", "LOGRADOURO", "NUMERO", "BAIRRO", "CEP", "UF", "MUNICIPIO"]
 
@@ -39,7 +39,7 @@ def load_month(spark: SparkSession, rows: DataFrame, month: str, previous: str |
     if previous is None:
         write_replacing(state.select("CNPJ", F.lit(month).alias("valid_from"), "state"), f"{folder}/open/{month}")
         return
-    before = spark.read.parquet(f"{folder}/open/{previous}")
+    before = read_output(spark, f"{folder}/open/{previous}")
     old, new = before.alias("old"), state.alias("new")
     unchanged = (F.col("old.CNPJ") == F.col("new.CNPJ")) & F.col("old.state").eqNullSafe(F.col("new.state"))
     ended = old.join(new, unchanged, "left_anti").withColumn("valid_to", F.lit(previous))
@@ -51,8 +51,8 @@ def load_month(spark: SparkSession, rows: DataFrame, month: str, previous: str |
 
 def read_history(spark: SparkSession, months: list[str], folder: str) -> DataFrame:
     """The history of the loaded ``months``, given in ascending order."""
-    current = spark.read.parquet(f"{folder}/open/{months[-1]}").withColumn("valid_to", F.lit(months[-1]))
-    ended = [spark.read.parquet(f"{folder}/ended/{month}") for month in months[1:]]
+    current = read_output(spark, f"{folder}/open/{months[-1]}").withColumn("valid_to", F.lit(months[-1]))
+    ended = [read_output(spark, f"{folder}/ended/{month}") for month in months[1:]]
     return reduce(DataFrame.unionByName, ended, current).select(
         "CNPJ", "valid_from", "valid_to", (F.col("valid_to") == months[-1]).alias("is_current"), "state.*")
 

@@ -37,7 +37,7 @@ from registry_geo.plans.geocoding import stage_counts
 from registry_geo.plans.selection import requested_codes
 from registry_geo.schemas import COMPANY_COLUMNS, KEPT_ESTABLISHMENT_COLUMNS
 from registry_geo.session import fresh_work_dir, read_table
-from registry_geo.sinks import write_replacing
+from registry_geo.sinks import new_version, publish, write_table
 from registry_geo.sources.coordinates import coordinate_states, scan_coordinates
 from registry_geo.sources.landing import landing_manifest
 from registry_geo.sources.workbooks import scan_workbook_keys
@@ -119,15 +119,12 @@ def run_municipality_output(spark: SparkSession, active_rows: DataFrame, crosswa
                             address_points: DataFrame, codes: DataFrame | Iterable[int], out_dir: str,
                             replies: DataFrame | None = None, state: str | None = None,
                             raw_dir: str | None = None) -> DataFrame:
-    """Write the ``municipio`` output, one partition per LABEL, replacing earlier output.
-
-    Returns the written table read back.
-    """
+    """Write the ``municipio`` output to a new folder, one partition per LABEL; returns it read back."""
     chosen = resolve_selection(crosswalk, codes, state)
     if raw_dir is not None:
-        write_replacing(labelled_selection(active_rows, chosen), raw_dir, ["LABEL"])
+        write_table(labelled_selection(active_rows, chosen), raw_dir, ["LABEL"])
     out = geocoded_selection(active_rows, chosen, address_points, replies)
-    write_replacing(out, out_dir, ["LABEL"])
+    write_table(out, out_dir, ["LABEL"])
     written = spark.read.schema(out.schema).parquet(out_dir).select(*out.columns)
     warn_empty_municipalities(written, chosen)
     return written
@@ -145,11 +142,11 @@ def establishment_output_rows(active_rows: DataFrame, keys: DataFrame, crosswalk
 def run_establishment_output(spark: SparkSession, active_rows: DataFrame, keys: DataFrame,
                              crosswalk: DataFrame, address_points: DataFrame, out_dir: str,
                              replies: DataFrame | None = None, raw_dir: str | None = None) -> DataFrame:
-    """Write the ``cnpj_estab`` output, replacing earlier output; returns it read back."""
+    """Write the ``cnpj_estab`` output to a new folder; returns it read back."""
     if raw_dir is not None:
-        write_replacing(selection.select_by_cnpj(active_rows, keys), raw_dir)
+        write_table(selection.select_by_cnpj(active_rows, keys), raw_dir)
     out = establishment_output_rows(active_rows, keys, crosswalk, address_points, replies)
-    write_replacing(out, out_dir)
+    write_table(out, out_dir)
     return spark.read.schema(out.schema).parquet(out_dir)
 
 
@@ -159,9 +156,9 @@ def company_output_rows(companies: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def run_company_output(spark: SparkSession, companies: DataFrame, keys: DataFrame, out_dir: str) -> DataFrame:
-    """Write the ``cnpj_empresa`` output, replacing earlier output; returns it read back."""
+    """Write the ``cnpj_empresa`` output to a new folder; returns it read back."""
     out = company_output_rows(companies, keys)
-    write_replacing(out, out_dir)
+    write_table(out, out_dir)
     return spark.read.schema(out.schema).parquet(out_dir)
 
 
@@ -236,36 +233,42 @@ def write_outputs(spark: SparkSession, convert: Callable[[str, str, str], ingest
 
     ``convert(kind, staged_dir, ledger_dir)`` ingests one table type. ``tables`` holds
     ``municipality_map``, ``address_points`` and ``geocoder_replies``.
-    Options are checked before any work. Each month has its own outputs, in
-    ``{work_dir}/{month}/outputs``, and archives that failed to convert are
-    warned about, since their rows are missing there.
+    Options are checked before any work. Archives that failed to convert are warned about,
+    since their rows are missing.
+
+    Each month has its own outputs, which ``read_output(spark, "{work_dir}/{month}/outputs", name)``
+    finds. They are replaced together when all are complete, so a run that stops leaves the
+    earlier ones.
     """
     options.validate()
     replies = tables.get("geocoder_replies") if options.with_fallback else None
-    written = {}
 
-    def staged(kind: str, name: str) -> tuple[DataFrame, str]:
+    def staged(kind: str, name: str) -> tuple[str, DataFrame]:
         run = convert(kind, f"{work_dir}/staged/{name}", f"{work_dir}/ledger/{name}")
         ingest.warn_failed_archives(run)
-        rows = ingest.read_staged(spark, run.staged_dir, kind).where(F.col("snapshot") == run.month)
-        return rows, f"{work_dir}/{run.month}/outputs"
+        return run.month, ingest.read_staged(spark, run.staged_dir, kind).where(F.col("snapshot") == run.month)
 
     if MUNICIPIO in options.outputs or CNPJ_ESTAB in options.outputs:
-        rows, outputs_dir = staged(ingest.ESTABLISHMENTS, "establishments")
+        month, rows = staged(ingest.ESTABLISHMENTS, "establishments")
         active_rows = rows.select(*KEPT_ESTABLISHMENT_COLUMNS)
-        if MUNICIPIO in options.outputs:
-            written[MUNICIPIO] = run_municipality_output(
-                spark, active_rows, tables["municipality_map"], tables["address_points"], options.ibge_codes,
-                f"{outputs_dir}/municipio", replies, options.state,
-                f"{outputs_dir}/municipio_raw" if options.write_raw else None)
-        if CNPJ_ESTAB in options.outputs:
-            written[CNPJ_ESTAB] = run_establishment_output(
-                spark, active_rows, options.keys, tables["municipality_map"], tables["address_points"],
-                f"{outputs_dir}/cnpj_estab", replies,
-                f"{outputs_dir}/cnpj_estab_raw" if options.write_raw else None)
     if CNPJ_EMPRESA in options.outputs:
-        companies, outputs_dir = staged(ingest.COMPANIES, "companies")
-        written[CNPJ_EMPRESA] = run_company_output(spark, companies, options.keys, f"{outputs_dir}/cnpj_empresa")
+        month, companies = staged(ingest.COMPANIES, "companies")
+
+    folder = f"{work_dir}/{month}/outputs"
+    version = new_version(folder)
+    raw_dir = {name: f"{version}/{name}_raw" for name in (MUNICIPIO, CNPJ_ESTAB) if options.write_raw and name in options.outputs}
+    written = {}
+    if MUNICIPIO in options.outputs:
+        written[MUNICIPIO] = run_municipality_output(
+            spark, active_rows, tables["municipality_map"], tables["address_points"], options.ibge_codes,
+            f"{version}/{MUNICIPIO}", replies, options.state, raw_dir.get(MUNICIPIO))
+    if CNPJ_ESTAB in options.outputs:
+        written[CNPJ_ESTAB] = run_establishment_output(
+            spark, active_rows, options.keys, tables["municipality_map"], tables["address_points"],
+            f"{version}/{CNPJ_ESTAB}", replies, raw_dir.get(CNPJ_ESTAB))
+    if CNPJ_EMPRESA in options.outputs:
+        written[CNPJ_EMPRESA] = run_company_output(spark, companies, options.keys, f"{version}/{CNPJ_EMPRESA}")
+    publish(spark, folder, version, [*written, *(f"{name}_raw" for name in raw_dir)])
     return written
 
 
@@ -374,7 +377,8 @@ def monthly_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
     for month in [*months, *months[:1]]:
         of_month = F.col("snapshot") == month
         active_rows = cleaning.kept_columns(cleaning.active(estab.where(of_month)))
-        out_dir = f"{base}/{month}/outputs"
+        folder = f"{base}/{month}/outputs"
+        out_dir = new_version(folder)
         written[month] = {
             MUNICIPIO: run_municipality_output(
                 spark, active_rows, crosswalk, points, codes, f"{out_dir}/{MUNICIPIO}", replies),
@@ -382,6 +386,7 @@ def monthly_outputs(spark: SparkSession, tables_dir: str) -> DataFrame:
                 spark, active_rows, keys, crosswalk, points, f"{out_dir}/{CNPJ_ESTAB}", replies),
             CNPJ_EMPRESA: run_company_output(spark, companies.where(of_month), keys, f"{out_dir}/{CNPJ_EMPRESA}"),
         }
+        publish(spark, folder, out_dir, list(OUTPUTS))
     return reduce(DataFrame.unionByName, [
         output_summary(name, out).select(F.lit(month).alias("month"), "*")
         for month, outs in written.items() for name, out in outs.items()])

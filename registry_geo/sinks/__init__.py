@@ -1,5 +1,5 @@
 """Parquet sinks that replace earlier output."""
 
-from registry_geo.sinks.parquet import write_partitions, write_replacing
+from registry_geo.sinks.parquet import new_version, publish, read_output, write_partitions, write_replacing, write_table
 
-__all__ = ["write_partitions", "write_replacing"]
+__all__ = ["new_version", "publish", "read_output", "write_partitions", "write_replacing", "write_table"]

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import zipfile
 
 import pytest
@@ -12,7 +11,7 @@ from registry_geo.functions import first_hit, parse_integer, strip
 from registry_geo.operators.selection import SelectionError, municipality_lookup
 from registry_geo.plans import outputs
 from registry_geo.session import read_table
-from registry_geo.sinks import write_replacing
+from registry_geo.sinks import read_output, write_replacing
 from registry_geo.sources.zip_archives import scan_zip_archives
 
 
@@ -48,9 +47,9 @@ def test_an_empty_partitioned_output_keeps_its_schema(spark, tmp_path):
     path = str(tmp_path / "out")
     df = spark.createDataFrame([(1, "a")], "n long, label string")
     write_replacing(df.where("false"), path, ["label"])
-    assert sorted(spark.read.parquet(path).columns) == ["label", "n"]
+    assert sorted(read_output(spark, path).columns) == ["label", "n"]
     write_replacing(df, path, ["label"])
-    assert spark.read.parquet(path).count() == 1
+    assert read_output(spark, path).count() == 1
 
 
 def test_a_second_month_equals_a_fresh_run(spark, small_dir, tmp_path):
@@ -61,7 +60,7 @@ def test_a_second_month_equals_a_fresh_run(spark, small_dir, tmp_path):
         spark, tables, outputs.RunOptions(("cnpj_empresa",), keys=keys, month=month), str(tmp_path / to)).first().row_count
     first = run("2025-10", "both")
     assert run("2025-11", "both") == run("2025-11", "fresh") and first == run("2025-10", "other")
-    assert os.path.isdir(tmp_path / "both/2025-10/outputs/cnpj_empresa")
+    assert read_output(spark, str(tmp_path / "both/2025-10/outputs"), "cnpj_empresa").count() == first
 
 
 def test_an_empty_code_list_is_an_error():
