@@ -8,6 +8,7 @@ from registry_geo.functions.columns import (
     digits_only,
     first_hit,
     geocodable_state,
+    has_check_digits,
     house_number,
     integer_text_of,
     is_active,
@@ -24,7 +25,7 @@ from registry_geo.functions.columns import (
 
 __all__ = [
     "address_text", "cnpj_root", "compose_cnpj", "decimal_of", "digits_only",
-    "first_hit", "geocodable_state", "house_number", "integer_text_of", "is_active", "non_blank",
+    "first_hit", "geocodable_state", "has_check_digits", "house_number", "integer_text_of", "is_active", "non_blank",
     "normalize_cep", "output_label", "parse_decimal", "parse_integer",
     "southern_western", "state_key", "strip", "zero_pad",
 ]

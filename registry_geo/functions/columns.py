@@ -6,6 +6,8 @@ it runs inside whole-stage code generation and never calls back into Python.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
@@ -54,6 +56,19 @@ def compose_cnpj(basico: str | Column, ordem: str | Column, dv: str | Column) ->
     return F.concat(zero_pad(basico, 8), zero_pad(ordem, 4), zero_pad(dv, 2))
 
 
+def has_check_digits(cnpj: str | Column) -> Column:
+    """Whether digits 13 and 14 of a 14-digit identifier follow from the digits before them (modulo 11)."""
+    digit = lambda place: F.substring(col_of(cnpj), place, 1).cast("int")
+
+    def check(before: int) -> Column:
+        # Weights run from 2 at the last digit up to 9, then from 2 again.
+        weighted = [digit(place) * ((before - place) % 8 + 2) for place in range(1, before + 1)]
+        rest = reduce(Column.__add__, weighted) % 11
+        return F.when(rest < 2, 0).otherwise(11 - rest)
+
+    return (digit(13) == check(12)) & (digit(14) == check(13))
+
+
 def cnpj_root(key: str | Column) -> Column:
     """Company root of a 14-digit key: its first 8 digits."""
     return zero_pad(F.substring(col_of(key), 1, 8), 8)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_geo.functions import compose_cnpj, is_active, parse_integer, state_key, zero_pad
+from registry_geo.functions import compose_cnpj, digits_only, has_check_digits, is_active, parse_integer, state_key, zero_pad
 from registry_geo.operators import cleaning, selection
 from registry_geo.plans.cleaning import CLEAN_KEY_LIST_SQL, _pad, latest_active_rows
 from registry_geo.schemas import COMPANY_COLUMNS, ESTABLISHMENT_COLUMNS, KEPT_ESTABLISHMENT_COLUMNS
@@ -126,20 +126,21 @@ FROM municipality_map GROUP BY SIAFI HAVING count(*) > 1
 """
 
 
-def keys_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Listed keys that select no active establishment, and why."""
-    keys = cleaning.clean_key_list(cleaning.active_sheet_first_column(read_table(spark, tables_dir, "key_cells")))
-    latest = cleaning.latest(read_table(spark, tables_dir, "estab_rows"))
-    carried = latest.select(
+def registry_status(spark: SparkSession, tables_dir: str, keys: DataFrame) -> DataFrame:
+    """Each ``CNPJ`` of ``keys`` with its ``status`` in the latest month: active, inactive or absent."""
+    carried = cleaning.latest(read_table(spark, tables_dir, "estab_rows")).select(
         compose_cnpj("CNPJ_BASICO", "CNPJ_ORDEM", "CNPJ_DV").alias("CNPJ"),
         F.coalesce(is_active("SITUACAO_CADASTRAL"), F.lit(False)).alias("_active"),
     ).join(keys, "CNPJ", "left_semi").groupBy("CNPJ").agg(F.max("_active").alias("_any_active"))
-    return (
-        keys.join(carried, "CNPJ", "left")
-        .where(~F.coalesce(F.col("_any_active"), F.lit(False)))
-        .select("CNPJ", F.when(F.col("_any_active").isNull(), F.lit("absent"))
-                .otherwise(F.lit("inactive")).alias("reason"))
-    )
+    active = F.col("_any_active")
+    return keys.join(carried, "CNPJ", "left").select(
+        "CNPJ", F.when(active, "active").when(active.isNull(), "absent").otherwise("inactive").alias("status"))
+
+
+def keys_not_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed keys that select no active establishment, and why."""
+    keys = cleaning.clean_key_list(cleaning.active_sheet_first_column(read_table(spark, tables_dir, "key_cells")))
+    return registry_status(spark, tables_dir, keys).where("status <> 'active'").withColumnRenamed("status", "reason")
 
 
 KEYS_NOT_FOUND_SQL = f"""
@@ -152,6 +153,40 @@ WHERE NOT coalesce(c.any_active, false)
 """
 
 
+def key_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells rejected as keys, with the identifier they would be if a spreadsheet had dropped their leading zeros.
+
+    A proposal needs the right check digits. ``status`` says whether the latest month knows it.
+    """
+    cells = cleaning.active_sheet_first_column(read_table(spark, tables_dir, "key_cells"))
+    digits = digits_only("value")
+    padded = F.lpad(digits, 14, "0")
+    lost_zeros = F.length(digits).between(1, 13) & digits.rlike("[1-9]") & has_check_digits(padded)
+    rejected = cells.where(cleaning.key_of().isNull()).select(
+        "workbook", "sheet", "row_no", "value", F.when(lost_zeros, padded).alias("CNPJ"))
+    known = registry_status(spark, tables_dir, rejected.select("CNPJ").where("CNPJ is not null").distinct())
+    return rejected.join(known, "CNPJ", "left").select("workbook", "sheet", "row_no", "value", "CNPJ", "status")
+
+
+_DIGIT = "CAST(substr(p, {}, 1) AS INTEGER)"
+_CHECK = "(CASE WHEN ({0}) % 11 < 2 THEN 0 ELSE 11 - ({0}) % 11 END)"
+_SUM = lambda weights: " + ".join(f"{w} * {_DIGIT.format(i)}" for i, w in enumerate(weights, 1))
+KEY_REPAIRS_SQL = f"""
+WITH r AS (
+  SELECT workbook, sheet, row_no, value, regexp_replace(value, '[^0-9]', '', 'g') AS d, lpad(d, 14, '0') AS p
+  FROM key_cells WHERE active AND col_no = 1 AND value IS NOT NULL AND length(d) <> 14),
+k AS (
+  SELECT *, CASE WHEN length(d) BETWEEN 1 AND 13 AND ltrim(d, '0') <> ''
+                  AND {_DIGIT.format(13)} = {_CHECK.format(_SUM([5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]))}
+                  AND {_DIGIT.format(14)} = {_CHECK.format(_SUM([6, 5, 4, 3, 2, 9, 8, 7, 6, 5, 4, 3, 2]))} THEN p END AS CNPJ FROM r),
+c AS (SELECT {_CNPJ} AS CNPJ, bool_or(SITUACAO_CADASTRAL IS NOT DISTINCT FROM '02') AS any_active
+      FROM estab_rows WHERE snapshot = (SELECT max(snapshot) FROM estab_rows) GROUP BY 1)
+SELECT workbook, sheet, row_no, value, k.CNPJ,
+       CASE WHEN k.CNPJ IS NULL THEN NULL WHEN any_active THEN 'active' WHEN c.CNPJ IS NULL THEN 'absent' ELSE 'inactive' END AS status
+FROM k LEFT JOIN c ON c.CNPJ = k.CNPJ
+"""
+
+
 def repeated_records(rows: DataFrame, key: Column, name: str) -> DataFrame:
     """Values of ``key`` that several rows carry: how many rows, and how many differ.
 

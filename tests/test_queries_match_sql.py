@@ -20,6 +20,7 @@ JOBS = [
     (selection, "select_companies_by_root"),
     (selection, "crosswalk_check"),
     (selection, "keys_not_found"),
+    (selection, "key_repairs"),
     (selection, "duplicate_establishments"),
     (selection, "duplicate_companies"),
     (selection, "distinct_states"),
