@@ -2,9 +2,12 @@
 
 A row says in which unbroken run of months an establishment had the same values. When
 a month arrives, only the rows that held until the month before can change, so these
-are kept apart as ``{folder}/open/{month}``; rows that ended are written once, to
-``{folder}/ended/{month}``, and never read again by later months. Both depend only on
-the month and the open rows before it, so loading a month again changes nothing.
+are kept apart as the month's ``open`` table; rows that ended are written once, to its
+``ended`` table, and not read again by later months.
+
+Months may arrive in any order. An open table holds all values of its month, so a late
+month is put in its place by working out the tables after it again from these, never from
+the registry. All tables change together, so readers never see a month half placed.
 """
 
 from __future__ import annotations
@@ -17,7 +20,7 @@ from pyspark.sql import functions as F
 from registry_geo.functions import compose_cnpj, digits_only, normalize_cep
 from registry_geo.plans.cleaning import _pad
 from registry_geo.session import fresh_work_dir, read_table
-from registry_geo.sinks import read_output, write_replacing
+from registry_geo.sinks.parquet import new_version, publish, published_outputs, read_output, write_table
 
 VALUES = ["SITUACAO_CADASTRAL", "TIPO_LOGRADOURO", "LOGRADOURO", "NUMERO", "BAIRRO", "CEP", "UF", "MUNICIPIO"]
 
@@ -33,28 +36,48 @@ def month_state(rows: DataFrame) -> DataFrame:
     )
 
 
-def load_month(spark: SparkSession, rows: DataFrame, month: str, previous: str | None, folder: str) -> None:
-    """Add the records of ``month`` to the history in ``folder``; ``previous`` is the month loaded before it."""
-    state = month_state(rows)
-    if previous is None:
-        write_replacing(state.select("CNPJ", F.lit(month).alias("valid_from"), "state"), f"{folder}/open/{month}")
-        return
-    before = read_output(spark, f"{folder}/open/{previous}")
+def loaded_months(spark: SparkSession, folder: str) -> list[str]:
+    """The months in the history, in order."""
+    return [name.removeprefix("open-") for name in published_outputs(spark, folder) if name.startswith("open-")]
+
+
+def follow(before: DataFrame, previous: str, state: DataFrame, month: str) -> tuple[DataFrame, DataFrame]:
+    """The runs of ``previous`` that ended there, and those that hold in ``month``."""
     old, new = before.alias("old"), state.alias("new")
     unchanged = (F.col("old.CNPJ") == F.col("new.CNPJ")) & F.col("old.state").eqNullSafe(F.col("new.state"))
     ended = old.join(new, unchanged, "left_anti").withColumn("valid_to", F.lit(previous))
-    write_replacing(ended, f"{folder}/ended/{month}")
     still = new.join(old, unchanged, "left").select(
         "new.CNPJ", F.coalesce("old.valid_from", F.lit(month)).alias("valid_from"), "new.state")
-    write_replacing(still, f"{folder}/open/{month}")
-
-
-def read_history(spark: SparkSession, months: list[str], folder: str) -> DataFrame:
-    """The history of the loaded ``months``, given in ascending order."""
-    current = read_output(spark, f"{folder}/open/{months[-1]}").withColumn("valid_to", F.lit(months[-1]))
-    ended = [read_output(spark, f"{folder}/ended/{month}") for month in months[1:]]
+    return ended, still
+
+
+def load_month(spark: SparkSession, rows: DataFrame, month: str, folder: str) -> None:
+    """Put the records of ``month`` into the history in ``folder``, in place of earlier ones of that month."""
+    loaded = loaded_months(spark, folder)
+    version, written = new_version(folder), []
+    previous = max((m for m in loaded if m < month), default=None)
+    before = read_output(spark, folder, f"open-{previous}") if previous else None
+    later = [(m, read_output(spark, folder, f"open-{m}").select("CNPJ", "state")) for m in loaded if m > month]
+    for at, state in [(month, month_state(rows)), *later]:
+        if before is None:
+            tables = {f"open-{at}": state.select("CNPJ", F.lit(at).alias("valid_from"), "state")}
+        else:
+            ended, still = follow(before, previous, state, at)
+            tables = {f"ended-{at}": ended, f"open-{at}": still}
+        for name, table in tables.items():
+            write_table(table, f"{version}/{name}")
+        written += tables
+        previous, before = at, spark.read.parquet(f"{version}/open-{at}")
+    publish(spark, folder, version, written)
+
+
+def read_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history over all loaded months."""
+    last = loaded_months(spark, folder)[-1]
+    current = read_output(spark, folder, f"open-{last}").withColumn("valid_to", F.lit(last))
+    ended = [read_output(spark, folder, name) for name in published_outputs(spark, folder) if name.startswith("ended-")]
     return reduce(DataFrame.unionByName, ended, current).select(
-        "CNPJ", "valid_from", "valid_to", (F.col("valid_to") == months[-1]).alias("is_current"), "state.*")
+        "CNPJ", "valid_from", "valid_to", (F.col("valid_to") == last).alias("is_current"), "state.*")
 
 
 def establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,9 +88,9 @@ def establishment_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         return month_state(rows).select("CNPJ", F.lit("").alias("valid_from"), F.lit("").alias("valid_to"),
                                         F.lit(False).alias("is_current"), "state.*")
     folder = fresh_work_dir(spark, "history")
-    for previous, month in zip([None, *months], months):
-        load_month(spark, rows.where(F.col("snapshot") == month), month, previous, folder)
-    return read_history(spark, months, folder)
+    for month in months:
+        load_month(spark, rows.where(F.col("snapshot") == month), month, folder)
+    return read_history(spark, folder)
 
 
 _VALUES_SQL = ", ".join(VALUES)

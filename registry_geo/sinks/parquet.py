@@ -92,6 +92,11 @@ def _current(spark: SparkSession, folder: str) -> DataFrame:
     return _log(spark, folder).groupBy("output").agg(last.alias("version"))
 
 
+def published_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's complete outputs."""
+    return sorted(r.output for r in _log(spark, folder).select("output").distinct().collect())
+
+
 def read_output(spark: SparkSession, folder: str, output: str = ONLY, schema: StructType | None = None) -> DataFrame:
     """The last complete ``output`` of a folder; ``schema`` keeps partition columns from being guessed."""
     found = _current(spark, folder).where(F.col("output") == output).first()

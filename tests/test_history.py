@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pytest
+
 from registry_geo.plans import history
 
 SCHEMA = "CNPJ_BASICO string, CNPJ_ORDEM string, CNPJ_DV string, " + ", ".join(f"{c} string" for c in history.VALUES)
@@ -14,7 +16,8 @@ def month(spark, *records):
         for root, status, cep in records], SCHEMA)
 
 
-def test_runs_end_on_a_change_or_an_absence_and_reloading_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1), (1, 2, 0)])
+def test_runs_end_on_a_change_or_an_absence_in_any_order_of_loading(spark, tmp_path, order):
     folder, names = str(tmp_path / "history"), ["2025-01", "2025-02", "2025-03"]
     months = [
         month(spark, ("1", "02", "79002-000"), ("2", "02", None), ("3", "02", None), (None, "02", None)),
@@ -23,13 +26,13 @@ def test_runs_end_on_a_change_or_an_absence_and_reloading_changes_nothing(spark,
     ]
 
     def load(at):
-        history.load_month(spark, months[at], names[at], names[at - 1] if at else None, folder)
+        history.load_month(spark, months[at], names[at], folder)
 
     def runs():
-        found = history.read_history(spark, names, folder).collect()
+        found = history.read_history(spark, folder).collect()
         return sorted((int(r.CNPJ[:8]), r.valid_from, r.valid_to, r.is_current, r.SITUACAO_CADASTRAL) for r in found)
 
-    for at in range(3):
+    for at in order:
         load(at)
     expected = [
         (1, "2025-01", "2025-03", True, "02"),
