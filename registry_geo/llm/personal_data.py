@@ -20,7 +20,7 @@ from math import log, prod
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_geo.llm.text import bind
+from registry_geo.llm.text import bind, running
 from registry_geo.session import read_table
 
 # A match always starts where a run of its first characters starts, or where the last match ended.
@@ -44,6 +44,7 @@ CANDIDATES = {
     "name": rf"(?:(?<=(?<!\p{{L}}){TITLES})\p{{Lu}}\p{{Ll}}++|(?<!\p{{L}})(?:{FIRST_NAMES}))(?: \p{{Lu}}\p{{Ll}}++)++",
 }
 FEATURES = 7
+PIECE = 1024  # code points of a text cut out together
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
 
@@ -51,17 +52,10 @@ def matches(text: Column, pattern: str) -> Column:
     """All matches as structs of ``start``, ``end`` (code points, end exclusive), ``found`` and ``before``, the text before it."""
 
     def place(found: Column, gaps: Column) -> Column:
-        sizes = F.transform(found, lambda m, i: F.struct(
-            F.char_length(F.get(gaps, i)).alias("gap"), F.char_length(m).alias("size"), m.alias("found"),
-            F.right(F.get(gaps, i), F.lit(24)).alias("before")))
-        empty = F.array().cast("array<struct<start:int,end:int,found:string,before:string>>")
-
-        def append(done: Column, m: Column) -> Column:
-            start = F.coalesce(F.get(done, F.size(done) - 1)["end"], F.lit(0)) + m["gap"]
-            return F.concat(done, F.array(F.struct(
-                start.alias("start"), (start + m["size"]).alias("end"), m["found"].alias("found"), m["before"].alias("before"))))
-
-        return F.aggregate(sizes, empty, append)
+        sizes = F.transform(found, lambda m, i: F.char_length(F.get(gaps, i)) + F.char_length(m))
+        return bind(running(sizes, lambda total, n: total + n), lambda ends: F.transform(found, lambda m, i: F.struct(
+            (F.get(ends, i) - F.char_length(m)).alias("start"), F.get(ends, i).alias("end"), m.alias("found"),
+            F.right(F.get(gaps, i), F.lit(24)).alias("before"))))
 
     return bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
                 lambda found: F.when(F.size(found) > 0, bind(F.split(text, pattern, -1), lambda gaps: place(found, gaps))))
@@ -167,18 +161,28 @@ def find_spans(docs: DataFrame, classifier: str, *keep: str) -> DataFrame:
     return docs.select("doc_id", *keep, *[c.alias(kind) for kind, c in fixed_kinds(text).items()], learnt.alias("learnt"))
 
 
+def cut(pieces: Column, start: Column, end: Column) -> Column:
+    """Code points ``start`` to ``end`` of a text given in pieces of ``PIECE``, without reading the text before them."""
+    first, last = F.floor(start / PIECE).cast("int"), F.floor(end / PIECE).cast("int")
+    inside = lambda piece, a, size: F.coalesce(F.substring(F.get(pieces, piece), (a % PIECE + 1).cast("int"), size), F.lit(""))
+    return F.when(first == last, inside(first, start, end - start)).otherwise(F.concat(
+        inside(first, start, F.lit(PIECE)), F.array_join(F.slice(pieces, first + 2, last - first - 1), ""),
+        inside(last, F.lit(0), end % PIECE)))
+
+
 def redact(text: Column, found: Column) -> Column:
     """``text`` with each span replaced by its kind in angle brackets; overlapping spans are one, of the first's kind."""
     ordered = F.array_sort(F.transform(found, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    state = lambda at, out: F.struct(at.alias("at"), out.alias("out"))
 
-    def step(done: Column, s: Column) -> Column:
-        between = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        return F.when(s["start"] < done["at"], state(F.greatest(done["at"], s["end"]), done["out"])).otherwise(
-            state(s["end"], F.concat(done["out"], between, F.lit("<"), s["kind"], F.lit(">"))))
+    def replaced(pieces: Column, spans: Column, ends: Column) -> Column:
+        covered = lambda i: F.coalesce(F.get(ends, i - 1), F.lit(0))  # by the spans before this one
+        parts = F.transform(spans, lambda s, i: F.when(s["start"] < covered(i), "").otherwise(
+            F.concat(cut(pieces, covered(i), s["start"]), F.lit("<"), s["kind"], F.lit(">"))))
+        return F.concat(F.array_join(parts, ""), cut(pieces, covered(F.size(spans)), F.char_length(text)))
 
-    finish = lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(found) == 0, text).otherwise(F.aggregate(ordered, state(F.lit(0), F.lit("")), step, finish))
+    return F.when(F.size(found) == 0, text).otherwise(
+        bind(F.regexp_extract_all(text, F.lit(rf"(?s).{{1,{PIECE}}}"), F.lit(0)), lambda pieces: bind(ordered, lambda spans: bind(
+            running(F.transform(spans, lambda s: s["end"]), F.greatest), lambda ends: replaced(pieces, spans, ends)))))
 
 
 def listed(found: Column) -> Column:

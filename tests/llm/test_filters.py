@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter
 from pathlib import Path
@@ -118,3 +119,36 @@ def test_overlapping_personal_data_is_redacted_to_the_largest_end(spark):
 def test_labelers_that_agree_are_trusted():
     real = personal_data.labeler_reliability({0b000: 900, 0b111: 80, 0b110: 15, 0b001: 40})
     assert real[0b111] > 0.95 and real[0b110] > 0.5 > real[0b001] > real[0b000]
+
+
+def test_very_many_matches_in_one_text(spark):
+    # Addresses made up for the test. Work that grew with the square of their number would take hours.
+    rng = random.Random(6)
+    parts = [rng.choice(["é🙂 ", "x" * 40 + " ", ", "]) + f"10.{i % 256}.{i // 256 % 256}.7" for i in range(60_000)]
+    text, places, at = "".join(parts) + " end", [], 0
+    for part in parts:
+        start = at + len(part) - len(part.split(" ")[-1])
+        at += len(part)
+        places.append((start, at))
+    df = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    found = personal_data.find_spans(df, "0" * (1 << personal_data.FEATURES), "text").select(
+        "ip", personal_data.redact(F.col("text"), F.col("ip")).alias("redacted")).first()
+    assert [(s.start, s.end) for s in found.ip] == places
+    assert found.redacted == "".join(p[:p.index("10.")] + "<ip>" for p in parts) + " end"
+
+
+def test_redaction_merges_overlapping_spans(spark):
+    rng = random.Random(7)
+    text = "".join(rng.choice("ab é🙂") for _ in range(5_000))
+    for count in (0, 1, 70, 300):
+        spans = []
+        for _ in range(count):
+            start = rng.randrange(len(text))
+            spans.append(("k", start, min(len(text), start + rng.choice([1, 5, 40, 1_500 if count == 1 else 9]))))
+        expected, reach = "", 0
+        for kind, start, end in sorted(spans, key=lambda s: s[1:]):
+            if start >= reach:
+                expected += text[reach:start] + f"<{kind}>"
+            reach = max(reach, end)
+        df = spark.createDataFrame([(text, spans)], f"text string, spans {personal_data.SPAN}")
+        assert df.select(personal_data.redact(F.col("text"), F.col("spans"))).first()[0] == expected + text[reach:]
