@@ -12,15 +12,17 @@ Spark has no operator for it, so it is composed from windows:
    partitions, the bucket being ``number div bucket_width``. A window pass
    ascending and one descending find, for each address, the closest point at
    or below and at or above its number inside the bucket.
-2. A second, much smaller window runs over one summary row per bucket (its
-   lowest and highest point), ordered by bucket, to bring each bucket
-   holding addresses the closest point of the farther buckets; addresses
-   that found nothing on one side inside their bucket take it from there.
-
-Bucketing keeps a postal code that holds a large share of all addresses from
-becoming one window partition: its addresses spread over many buckets, and
-the per-bucket summaries stay tiny. Both windows of a pass share their
-partitioning, so each pass costs one shuffle.
+2. Much smaller windows run over one summary row per bucket (its lowest and
+   highest point), ordered by bucket, to bring each bucket the closest point
+   of the farther buckets; addresses that found nothing on one side inside
+   their bucket take it from there. Summaries are grouped in turn, at most
+   ``FAN_OUT`` to a group, and what a group lacks comes from the groups'
+   own summaries.
+
+So no window partition grows with a postal code, even one that holds a large
+share of all addresses with numbers far apart: every partition spans a fixed
+range of numbers. Both windows of a pass share their partitioning, so each
+pass costs one shuffle.
 """
 
 from __future__ import annotations
@@ -32,6 +34,9 @@ from registry_geo.functions import house_number
 
 # Width of a house-number bucket in the nearest match.
 BUCKET_WIDTH = 128
+# Summaries in one window partition at most; three levels then cover all 64-bit numbers.
+FAN_OUT = 1 << 19
+LARGEST_NUMBER = (1 << 63) - 1
 
 
 def _bucket(width: int) -> Column:
@@ -42,8 +47,34 @@ def _point_struct(n: str, lat: str, lon: str) -> Column:
     return F.struct(F.col(n).alias("N"), F.col(lat).alias("LAT"), F.col(lon).alias("LON"))
 
 
+def farther_points(buckets: DataFrame, scope: str, largest: int, fan_out: int) -> DataFrame:
+    """The closest points outside each bucket: FAR_BELOW and FAR_ABOVE by (scope, CEP, B).
+
+    ``buckets`` has one row per (scope, CEP, B) with its lowest point LO and its
+    highest point HI, null where it holds none. No B exceeds ``largest``.
+    """
+    grouped = buckets.withColumn("P", F.expr(f"B div {int(fan_out)}"))
+    # One row per bucket, so the preceding rows are exactly the strictly
+    # lower (or, descending, higher) buckets of the group.
+    up = (Window.partitionBy(scope, "CEP", "P").orderBy(F.col("B").asc())
+          .rowsBetween(Window.unboundedPreceding, -1))
+    down = (Window.partitionBy(scope, "CEP", "P").orderBy(F.col("B").desc())
+            .rowsBetween(Window.unboundedPreceding, -1))
+    below, above = F.last("HI", ignorenulls=True).over(up), F.last("LO", ignorenulls=True).over(down)
+    if largest < fan_out:
+        return grouped.select(scope, "CEP", "B", below.alias("FAR_BELOW"), above.alias("FAR_ABOVE"))
+    inside = grouped.select(scope, "CEP", "B", "P", below.alias("_BELOW"), above.alias("_ABOVE"))
+    groups = grouped.groupBy(scope, "CEP", F.col("P").alias("B")).agg(
+        F.min_by("LO", F.when(F.col("LO").isNotNull(), F.col("B"))).alias("LO"),
+        F.max_by("HI", F.when(F.col("HI").isNotNull(), F.col("B"))).alias("HI"))
+    outside = farther_points(groups, scope, largest // fan_out, fan_out).withColumnRenamed("B", "P")
+    return inside.join(outside, [scope, "CEP", "P"]).select(
+        scope, "CEP", "B", F.coalesce("_BELOW", "FAR_BELOW").alias("FAR_BELOW"),
+        F.coalesce("_ABOVE", "FAR_ABOVE").alias("FAR_ABOVE"))
+
+
 def match_addresses(addresses: DataFrame, points: DataFrame, scope: str,
-                    bucket_width: int = BUCKET_WIDTH) -> DataFrame:
+                    bucket_width: int = BUCKET_WIDTH, fan_out: int = FAN_OUT) -> DataFrame:
     """Exact and nearest point of each address.
 
     ``addresses``: distinct (scope, CEP, NUMERO) with CEP and a non-empty
@@ -92,9 +123,9 @@ def match_addresses(addresses: DataFrame, points: DataFrame, scope: str,
     )
 
     # Closest points of farther buckets, for addresses missing a side: one
-    # summary row per bucket (its lowest and highest point, and whether it
-    # holds an address), built from the same deduplicated inputs as the
-    # in-bucket pass so neither table is read or deduplicated again.
+    # summary row per bucket (its lowest and highest point), built from the
+    # same deduplicated inputs as the in-bucket pass so neither table is read
+    # or deduplicated again.
     buckets = (
         both.where(F.col("N").isNotNull())
         .groupBy(scope, "CEP", "B")
@@ -102,25 +133,11 @@ def match_addresses(addresses: DataFrame, points: DataFrame, scope: str,
             F.min(point).alias("LO"),
             F.max(F.when(is_point, F.struct(F.col("N").alias("N"), (-F.col("LAT")).alias("LAT"),
                                             (-F.col("LON")).alias("LON")))).alias("_hi"),
-            F.max("KIND").alias("_ADDR"),
         )
         .withColumn("HI", F.when(F.col("_hi").isNotNull(), F.struct(
             F.col("_hi.N").alias("N"), (-F.col("_hi.LAT")).alias("LAT"), (-F.col("_hi.LON")).alias("LON"))))
     )
-    # One row per bucket, so the preceding rows are exactly the strictly
-    # lower (or, descending, higher) buckets.
-    b_up = (Window.partitionBy(scope, "CEP").orderBy(F.col("B").asc())
-            .rowsBetween(Window.unboundedPreceding, -1))
-    b_down = (Window.partitionBy(scope, "CEP").orderBy(F.col("B").desc())
-              .rowsBetween(Window.unboundedPreceding, -1))
-    farther = (
-        buckets.withColumns({
-            "FAR_BELOW": F.last("HI", ignorenulls=True).over(b_up),
-            "FAR_ABOVE": F.last("LO", ignorenulls=True).over(b_down),
-        })
-        .where(F.col("_ADDR") == 1)
-        .select(scope, "CEP", "B", "FAR_BELOW", "FAR_ABOVE")
-    )
+    farther = farther_points(buckets, scope, LARGEST_NUMBER // w, fan_out)
 
     joined = in_bucket.join(farther, [scope, "CEP", "B"], "left")
     below = F.coalesce(F.col("BELOW"), F.col("FAR_BELOW"))
