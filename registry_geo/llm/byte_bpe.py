@@ -1,16 +1,19 @@
 """Byte-level BPE as a finite-state transducer.
 
-How a word's tokens end depends only on the last tokens before it: two neighbours
-are valid when encoding both together gives them back. So a word can be read byte by
-byte. A state is what has been read since the last emitted token, and that token. A
-token is emitted as soon as every continuation agrees on it, which takes a bounded
-number of bytes. States and transitions are made when first needed and kept.
+Which token may follow another depends on these two alone: both are valid neighbours
+when encoding their bytes together gives them back. So a nondeterministic transducer
+can read a word byte by byte; its states are the last whole token and the place in a
+trie of tokens that the bytes after it have reached. It is made deterministic as needed.
+A state is then the set of places that a word may be at, each with the tokens on its
+way there. Tokens on which all ways agree are emitted, which takes a bounded number of
+bytes. States and transitions are kept.
 """
 
 from __future__ import annotations
 
 import base64
 import codecs
+import gc
 import hashlib
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -26,7 +29,8 @@ from registry_geo.session import read_table
 
 #: How these vocabularies split a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_KEPT = 150_000  # transitions, word pieces and pairs each; beyond it they are made anew
+MAX_KEPT = 400_000  # transitions, word pieces and pairs each; beyond it they are made anew
+ROOT = 0  # of the trie
 
 
 def read_ranks(path: str) -> dict[bytes, int]:
@@ -41,83 +45,107 @@ class MergeTransducer:
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.tokens = {rank: token for token, rank in ranks.items()}
-        self._starts = {token[:n] for token in ranks for n in range(1, len(token))}
-        self._longest = max(map(len, ranks))
-        self._pairs: dict[tuple[bytes, bytes], bool] = {}
+        self._trie: dict[int, int] = {}  # node and byte to the next node
+        self._ends: dict[int, int] = {}  # node to the token that ends there
+        for token, rank in ranks.items():
+            node = ROOT
+            for byte in token:
+                node = self._trie.setdefault(node << 8 | byte, len(self._trie) + 1)
+            self._ends[node] = rank
+        self._inner = {key >> 8 for key in self._trie}  # nodes from which a longer token can be reached
+        self._edges: dict[int, tuple | None] = {}
+        self._pairs: dict[tuple[int, int], bool] = {}
         self._chunks: dict[str, bytes] = {}
         self._words = regex.compile(WORDS)
         self._forget()
 
     def _forget(self) -> None:
-        start = (b"", b"", (0,), (0,))
+        start = ((b"", -1, ROOT),)
         self._states, self._numbers, self._moves = [start], {start: 0}, {}
 
-    def _merge(self, word: bytes) -> list[bytes]:
-        """The defining procedure on a short string: merge the pair of lowest rank until none is left."""
-        parts = [word[i:i + 1] for i in range(len(word))]
+    def _pieces_at_edges(self, token: int) -> tuple | None:
+        """The pieces that start and that end a token while it is merged, each with the rank of the merge that takes it.
+
+        None if merging the token's bytes doesn't give the token.
+        """
+        if token in self._edges:
+            return self._edges[token]
+        word, never = self.tokens[token], len(self.ranks)
+        parts, first, last = [word[i:i + 1] for i in range(len(word))], [], []
         while len(parts) > 1:
-            rank, at = min((self.ranks.get(a + b, len(self.ranks)), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == len(self.ranks):
+            rank, at = min((self.ranks.get(a + b, never), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == never:
                 break
+            if at == 0:
+                first.append((parts[0], rank))
+            if at == len(parts) - 2:
+                last.append((parts[-1], rank))
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        found = ([*first, (word, never)], [*last, (word, never)]) if len(parts) == 1 else None
+        self._edges[token] = found
+        return found
 
-    def _valid(self, before: bytes, token: bytes) -> bool:
-        """Whether ``token`` may follow ``before``, or start a word where that is empty."""
+    def _valid(self, before: int, token: int) -> bool:
+        """Whether ``token`` may follow ``before``, or start a word where that is negative."""
         found = self._pairs.get((before, token))
         if found is None:
             if len(self._pairs) > MAX_KEPT:
                 self._pairs.clear()
-            found = self._merge(before + token) == ([before, token] if before else [token])
+            after = self._pieces_at_edges(token)
+            found = after is not None and (before < 0 or not self._merges_across(self._pieces_at_edges(before)[1], after[0]))
             self._pairs[before, token] = found
         return found
 
+    def _merges_across(self, lefts: list[tuple[bytes, int]], rights: list[tuple[bytes, int]]) -> bool:
+        """Whether two pieces on either side of a border are merged before other merges take them.
+
+        The lowest rank comes first, and of equal ranks the leftmost.
+        """
+        rank_of = self.ranks.get
+        for left, taken_left in lefts:
+            for right, taken_right in rights:
+                rank = rank_of(left + right)
+                if rank is not None and rank < taken_left and rank <= taken_right:
+                    return True
+        return False
+
     def _move(self, state: int, byte: int) -> tuple[int, bytes]:
         """The state after ``byte``, and the ids emitted on the way."""
-        # Of what was read up to i bytes after the last emitted token, ends[i] is the length
-        # of the last token and firsts[i] that of the first.
-        before, pending, ends, firsts = self._states[state]
-        pending += bytes([byte])
-        size = len(pending)
-        for length in range(1, min(size, self._longest) + 1):
-            token = pending[-length:]
-            if token in self.ranks:
-                at = size - length
-                if self._valid(pending[at - ends[at]:at] if at else before, token):
-                    ends += (length,)
-                    firsts += (firsts[at] or length,)
-                    break
-        else:
+        places, whole = [], None
+        for way, before, node in self._states[state]:
+            node = self._trie.get(node << 8 | byte)
+            if node is None:
+                continue
+            if whole is None:
+                token = self._ends.get(node)
+                if token is not None and self._valid(before, token):
+                    whole = way + token.to_bytes(ID_BYTES, "little"), token, ROOT
+            if node in self._inner:
+                places.append((way, before, node))
+        if whole is None:
             raise ValueError("the vocabulary lacks a single byte")
-        emitted = []
-        # The next token may start wherever the rest could still grow into a token.
-        while pending and pending not in self._starts:
-            cut = firsts[size]
-            if any(firsts[at] != cut and pending[at:] in self._starts for at in range(1, size)):
-                break
-            before, pending, ends = pending[:cut], pending[cut:], (0, *ends[cut + 1:])
-            size -= cut
-            emitted.append(self._id(before))
-            firsts = (0,)
-            for at in range(1, size + 1):
-                # A position whose tokens do not pass the cut can no longer be reached.
-                firsts += ((firsts[at - ends[at]] or ends[at]) if ends[at] <= at else -1,)
-        target = (before, pending, ends, firsts)
+        places.append(whole)
+        agreed = 0
+        if places[0][0]:
+            ways = [way for way, _, _ in places]
+            low, high = min(ways), max(ways)
+            while agreed < len(low) and low[agreed:agreed + ID_BYTES] == high[agreed:agreed + ID_BYTES]:
+                agreed += ID_BYTES
+            if agreed:
+                places = [(way[agreed:], before, node) for way, before, node in places]
+        target = tuple(places)
         number = self._numbers.setdefault(target, len(self._states))
         if number == len(self._states):
             self._states.append(target)
-        return number, b"".join(emitted)
-
-    def _id(self, token: bytes) -> bytes:
-        return self.ranks[token].to_bytes(ID_BYTES, "little")
+        return number, whole[0][:agreed]
 
     def encode_word(self, word: bytes) -> bytes:
         """Ids of one word; a word that is a token itself is that token."""
         if word in self.ranks:
-            return self._id(word)
+            return self.ranks[word].to_bytes(ID_BYTES, "little")
         if len(self._moves) > MAX_KEPT:
             self._forget()
-        state, emitted, moves = 0, [], self._moves
+        state, emitted, moves = 0, b"", self._moves
         for byte in word:
             key = state << 8 | byte
             move = moves.get(key)
@@ -125,13 +153,9 @@ class MergeTransducer:
                 move = moves[key] = self._move(state, byte)
             state, ids = move
             if ids:
-                emitted.append(ids)
-        _, pending, ends, _ = self._states[state]
-        rest, at = [], len(pending)
-        while at:
-            rest.append(self._id(pending[at - ends[at]:at]))
-            at -= ends[at]
-        return b"".join(emitted + rest[::-1])
+                emitted += ids
+        # The last place of a state is the end of a token; its way there is what remains.
+        return emitted + self._states[state][-1][0]
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null counts as empty."""
@@ -167,19 +191,27 @@ def round_trip(docs: DataFrame, ranks_path: str, block_ids: int = 65_536) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(ranks_path)
-        for batch in batches:
-            rows = []
-            for text in batch.column(1):
-                ids = machine.encode(text.as_py())
-                numbers = np.frombuffer(ids, "<u4")
-                decoded = hashlib.sha256()
-                for piece in machine.decode_stream(np.split(numbers, range(block_ids, len(numbers), block_ids))):
-                    decoded.update(piece.encode())
-                rows.append((len(numbers), hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
-            columns = list(zip(*rows)) or [[], [], []]
-            yield pa.record_batch(
-                [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string())))],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
+        # Nothing here refers to itself, and a search for such garbage would walk through all kept states.
+        gc.disable()
+        try:
+            for batch in batches:
+                yield described(machine, batch)
+        finally:
+            gc.enable()
+
+    def described(machine: MergeTransducer, batch: pa.RecordBatch) -> pa.RecordBatch:
+        rows = []
+        for text in batch.column(1):
+            ids = machine.encode(text.as_py())
+            numbers = np.frombuffer(ids, "<u4")
+            decoded = hashlib.sha256()
+            for piece in machine.decode_stream(np.split(numbers, range(block_ids, len(numbers), block_ids))):
+                decoded.update(piece.encode())
+            rows.append((len(numbers), hashlib.sha256(ids).hexdigest(), decoded.hexdigest()))
+        columns = list(zip(*rows)) or [[], [], []]
+        return pa.record_batch(
+            [batch.column(0), *(pa.array(c, k) for c, k in zip(columns, (pa.int64(), pa.string(), pa.string())))],
+            ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
         run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
