@@ -22,7 +22,8 @@ from registry_geo.session import bounded_broadcast, fresh_work_dir, read_table
 
 FIRST_BYTES = 32
 WIDER = 8  # each split takes so many times the bytes of the one before
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_BYTES = 64_000_000
+ROW_BYTES = 128  # of a group's row beside its digit
 
 
 def normalise(texts: pa.Array) -> pa.Array:
@@ -46,20 +47,32 @@ def describe(docs: DataFrame) -> DataFrame:
 
 
 def rest_of_texts(docs: DataFrame) -> DataFrame:
-    """The documents' normalised bytes after the first ones."""
+    """The documents' normalised bytes after the first ones.
+
+    An id may stand on several texts, and ``docs`` then has each with the groups of all; a row is
+    its text's own where ``text_sha256`` agrees.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rest = pa.array([t.as_py()[FIRST_BYTES:] for t in normalise(batch.column(2))], pa.binary())
-            yield pa.record_batch([batch.column(0), batch.column(1), rest], ["doc_id", "group", "rest"])
+            texts = normalise(batch.column(3)).to_pylist()
+            own = [hashlib.sha256(t).hexdigest() == name for t, name in zip(texts, batch.column(2).to_pylist())]
+            rest = pa.array([t[FIRST_BYTES:] for t in texts], pa.binary())
+            yield pa.record_batch([*batch.columns[:3], rest], ["doc_id", "group", "text_sha256", "rest"]).filter(pa.array(own, pa.bool_()))
+
+    return docs.select("doc_id", "group", "text_sha256", "text").mapInArrow(
+        run, "doc_id long, group long, text_sha256 string, rest binary")
+
 
-    return docs.mapInArrow(run, "doc_id long, group long, rest binary")
+def broadcast_rows(width: int) -> int:
+    """How many rows with a digit of ``width`` bytes may be sent to every task."""
+    return MAX_BROADCAST_BYTES // (width + ROW_BYTES)
 
 
-def split(rows: DataFrame, *key: str) -> DataFrame:
+def split(rows: DataFrame, width: int, *key: str) -> DataFrame:
     """The groups of two or more by ``key``: their size, and the largest id as the group's new name."""
     groups = rows.groupBy(*key).agg(F.count("*").alias("members"), F.max("doc_id").alias("last"))
-    return bounded_broadcast(groups.where("members > 1"), MAX_BROADCAST_ROWS)
+    return bounded_broadcast(groups.where("members > 1"), broadcast_rows(width))
 
 
 def copy_groups(docs: DataFrame) -> DataFrame:
@@ -67,39 +80,39 @@ def copy_groups(docs: DataFrame) -> DataFrame:
 
     Of equal texts (A to Z compared in lower case; null is empty) the row with the
     largest id stays. Rows that repeat an id and text are copies of each other and
-    come out as one. An empty table gives an empty result.
+    come out as one; an id with several texts has a row for each. An empty table
+    gives an empty result.
     """
     spark = docs.sparkSession
     path = fresh_work_dir(spark, "radix")
     describe(docs).write.parquet(f"{path}/first")
     first = spark.read.parquet(f"{path}/first")
 
-    shared = first.join(split(first, "size", "digit"), ["size", "digit"])
-    shared.select("doc_id", "size", "members", "last").write.parquet(f"{path}/shared")
+    shared = first.join(split(first, FIRST_BYTES, "size", "digit"), ["size", "digit"])
+    shared.select("doc_id", "text_sha256", "size", "members", "last").write.parquet(f"{path}/shared")
     shared = spark.read.parquet(f"{path}/shared")
     done = [shared.where(F.col("size") <= FIRST_BYTES)]
     open_ids = bounded_broadcast(
-        shared.where(F.col("size") > FIRST_BYTES).select("doc_id", F.col("last").alias("group")).distinct(),
-        MAX_BROADCAST_ROWS)
-    state = rest_of_texts(docs.select(F.col("doc_id").cast("long"), "text").join(open_ids, "doc_id")
-                          .select("doc_id", "group", "text"))
+        shared.where(F.col("size") > FIRST_BYTES).select("doc_id", "text_sha256", F.col("last").alias("group")).distinct(),
+        broadcast_rows(0))
+    state = rest_of_texts(docs.select(F.col("doc_id").cast("long"), "text").join(open_ids, "doc_id"))
     state.write.parquet(f"{path}/0")
     state, width, depth = spark.read.parquet(f"{path}/0"), FIRST_BYTES * WIDER, 0
     while not state.isEmpty():
         depth += 1
-        keyed = state.select("doc_id", "group", F.substring("rest", 1, width).alias("digit"),
+        keyed = state.select("doc_id", "text_sha256", "group", F.substring("rest", 1, width).alias("digit"),
                              F.substring("rest", width + 1, 2**31 - 1).alias("rest"))
-        keyed.join(split(keyed, "group", "digit"), ["group", "digit"]).select(
-            "doc_id", "members", "last", "rest").write.parquet(f"{path}/{depth}")
+        keyed.join(split(keyed, width, "group", "digit"), ["group", "digit"]).select(
+            "doc_id", "text_sha256", "members", "last", "rest").write.parquet(f"{path}/{depth}")
         found = spark.read.parquet(f"{path}/{depth}")
         done.append(found.where(F.octet_length("rest") == 0))
-        state = found.where(F.octet_length("rest") > 0).select("doc_id", F.col("last").alias("group"), "rest")
+        state = found.where(F.octet_length("rest") > 0).select("doc_id", "text_sha256", F.col("last").alias("group"), "rest")
         width *= WIDER
 
-    copies = reduce(DataFrame.unionByName, [d.select("doc_id", "members", "last") for d in done])
-    copies = copies.groupBy("doc_id").agg(F.max("last").alias("last"), F.max("members").alias("members"))
+    copies = reduce(DataFrame.unionByName, [d.select("doc_id", "text_sha256", "members", "last") for d in done])
+    copies = copies.groupBy("doc_id", "text_sha256").agg(F.max("last").alias("last"), F.max("members").alias("members"))
     keep_id = F.coalesce("last", "doc_id")
-    return first.select("doc_id", "text_sha256").distinct().join(copies, "doc_id", "left").select(
+    return first.select("doc_id", "text_sha256").distinct().join(copies, ["doc_id", "text_sha256"], "left").select(
         "doc_id", keep_id.alias("keep_id"), F.coalesce("members", F.lit(1)).alias("group_size"),
         F.col("doc_id").eqNullSafe(keep_id).alias("kept"), "text_sha256")
 

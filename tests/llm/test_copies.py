@@ -25,6 +25,19 @@ def test_copy_groups(spark):
     assert radix_dedup.copy_groups(empty(spark)).count() == 0
 
 
+def test_an_id_on_several_texts_keeps_them_apart(spark, monkeypatch):
+    start = "the same first words of every text here, "
+    rows = [(1, start + "then one end"), (1, start + "then two end"), (2, start + "then two end"), (3, "alone"), (3, start), (4, start)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    expected = {(1, "one", 1, 1), (1, "two", 2, 2), (2, "two", 2, 2), (3, "alone", 3, 1), (3, "start", 4, 2), (4, "start", 4, 2)}
+    texts = {"one": rows[0][1], "two": rows[1][1], "alone": "alone", "start": start}
+    names = {hashlib.sha256(t.encode()).hexdigest(): n for n, t in texts.items()}
+    found = lambda: {(r.doc_id, names[r.text_sha256], r.keep_id, r.group_size) for r in radix_dedup.copy_groups(docs).collect()}
+    assert found() == expected
+    monkeypatch.setattr(radix_dedup, "MAX_BROADCAST_BYTES", 100)  # too small for any row: all joins shuffle
+    assert found() == expected
+
+
 def plain_fingerprint(text):
     words = (text or "").encode().lower().split()
     hashes = [xxhash.xxh64_intdigest(b" ".join(words[i:i + 3]), 42) for i in range(max(1, len(words) - 2))] if words else []
