@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import zlib
 from collections import Counter
@@ -92,6 +93,10 @@ def test_transducer_agrees_with_the_reference_encoder(spark):
         assert ids.tolist() == plain.encode_ordinary(text or "")
         assert "".join(machine.decode_stream(np.split(ids, range(1, len(ids))))) == (text or "")
     assert byte_bpe.round_trip(empty(spark), path).count() == 0
+    sha = lambda data: hashlib.sha256(data).hexdigest()
+    rows = {tuple(r) for r in byte_bpe.round_trip(documents(spark), path, block_ids=3).collect()}
+    ids = [np.array(plain.encode_ordinary(t or ""), "<u4") for t in TEXTS]
+    assert rows == {(d, len(i), sha(i.tobytes()), sha((t or "").encode())) for d, (i, t) in enumerate(zip(ids, TEXTS))}
 
 
 def test_next_bytes_of_any_context_add_up_to_one(spark):
