@@ -6,15 +6,18 @@ the symbols already ruled out are left out of the count. Contexts are the ``ORDE
 bytes before a byte, whatever words they belong to, so the order of words counts.
 
 Every context that occurs is kept, so the model grows with the corpus and no task
-holds all of it. A context and its shorter ones end alike: contexts are dealt out by
-their last bytes, and each task scores the bytes after its own. Documents then look
-their bytes up: frequent ones in a bounded table that every task has, others by a join.
+holds all of it. A context and its shorter ones end alike: contexts are dealt to buckets
+by their last bytes, and each bucket scores the bytes after its own. Documents then look
+their bytes up: frequent ones in a bounded table that every task has, others by sending
+them to their buckets. Numbers travel between tasks as sorted, compressed arrays, which take
+a fraction of the space of rows.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -32,9 +35,58 @@ COMMON_GRAM_SHARE = 8_000_000  # the same for a byte with its context
 END = b"\n"  # stands for the end of a text; no word contains it
 FLUSH_WORDS = 200_000  # words a task counts before it lets go of them
 COUNTED_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 500_000  # bytes of text
-MODELLED_AT_ONCE = 500_000  # bytes with their contexts
+MERGED_AT_ONCE = 3_000_000  # distinct bytes with their contexts that a task sums up before it sends them
+LOOKED_UP_AT_ONCE = 1_500_000  # rare ones that a task gathers before it sends them
+BUCKET_BYTES, MAX_BUCKETS = 16_000_000, 4_096  # text for each bucket of contexts
 FOLDS, HELD_OUT = 7, 2
 
+COUNTS = "bucket int, grams binary, n binary, trained binary"
+MODEL = "bucket int, grams binary, n binary, scores binary, total long"
+#: What a bucket receives, in this order: its scores, its words' counts, then what documents ask for, and documents themselves.
+SCORES, WORDS, ASKED_GRAMS, ASKED_WORDS, DOCUMENTS = range(5)
+DOCUMENT = [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
+            ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())]
+DOCUMENT_SCHEMA = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
+MESSAGE = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("values", pa.binary()), *DOCUMENT])
+MESSAGE_SCHEMA = f"bucket int, kind int, keys binary, values binary, {DOCUMENT_SCHEMA}"
+
+
+def pack(numbers: np.ndarray) -> bytes:
+    """Compressed numbers; all first bytes, then all second bytes and so on, since the high ones are mostly alike."""
+    width = numbers.dtype.itemsize
+    planes = np.ascontiguousarray(numbers).view(np.uint8).reshape(len(numbers), width).T.tobytes()
+    return len(numbers).to_bytes(8, "little") + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, kind: str = "<i8") -> np.ndarray:
+    """The numbers of ``pack``."""
+    size, width = int.from_bytes(data[:8], "little"), np.dtype(kind).itemsize
+    planes = np.frombuffer(pa.decompress(data[8:], size * width, "zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(planes.reshape(width, size).T).view(kind).reshape(size)
+
+
+def pack_ascending(numbers: np.ndarray) -> bytes:
+    """``pack`` for ascending numbers, which keeps the gaps."""
+    return pack(np.diff(numbers, prepend=0))
+
+
+def unpack_ascending(data: bytes) -> np.ndarray:
+    """The numbers of ``pack_ascending``."""
+    return np.cumsum(unpack(data))
+
+
+def deal(bucket: np.ndarray) -> tuple[np.ndarray, list[tuple[int, int, int]]]:
+    """An order that puts buckets together and else changes nothing, and each bucket with its start and stop there."""
+    order = np.argsort(bucket.astype(np.uint16), kind="stable")
+    numbers, start = np.unique(bucket[order], return_index=True)
+    return order, list(zip(numbers.tolist(), start.tolist(), [*start[1:].tolist(), len(bucket)]))
+
+
+def gram_buckets(grams: np.ndarray, buckets: int) -> np.ndarray:
+    """The bucket of each gram, by the last bytes of its context."""
+    ending = grams >> 8 & (1 << 8 * (SHORT + 1)) - 1
+    return (ending * 0x9E3779B1 >> 20) % buckets
+
 
 def text_tokens(text: str | None) -> list[bytes]:
     """The words, with A to Z lower-cased, then the end."""
@@ -86,26 +138,78 @@ def byte_grams(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def summed(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct keys in ascending order with the sums of their counts."""
+    """Distinct keys in ascending order with the sums of their counts, of which there may be several columns."""
     order = np.argsort(keys)
-    found, start = np.unique(keys[order], return_index=True)
-    return found, np.add.reduceat(counts[order], start) if len(start) else counts[:0]
+    keys = keys[order]
+    start = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1))
+    return keys[start], np.add.reduceat(counts[order], start) if len(start) else counts[:0]
 
 
-def count_grams(docs: DataFrame) -> DataFrame:
-    """(gram, n, trained): how often each byte follows its context in all of ``docs``, and in those not held out."""
+class GramCounts:
+    """Sums counts of grams as they come; its size stays within about twice that of the distinct ones."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def __init__(self) -> None:
+        self.parts: list[tuple[np.ndarray, np.ndarray]] = []
+        self.waiting = self.distinct = 0
+
+    def add(self, grams: np.ndarray, counts: np.ndarray) -> None:
+        self.parts.append((grams, counts))
+        self.waiting += len(grams)
+        if self.waiting > max(MERGED_AT_ONCE, self.distinct):
+            self.merged()
+
+    def merged(self) -> tuple[np.ndarray, np.ndarray]:
+        if len(self.parts) > 1:
+            self.parts = [summed(*map(np.concatenate, zip(*self.parts)))]
+        self.waiting, self.distinct = 0, len(self.parts[0][0])
+        return self.parts[0]
+
+
+def packed_counts(bucket: int, grams: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+    """One row of ``COUNTS``; ``counts`` has a column for all documents and one for those trained on."""
+    row = [bucket, pack_ascending(grams), pack(counts[:, 0]), pack(counts[:, 1])]
+    kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    return pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds)], ["bucket", "grams", "n", "trained"])
+
+
+def count_grams(docs: DataFrame, buckets: int) -> DataFrame:
+    """How often each byte follows its context, in all of ``docs`` and in those not held out: one row for each bucket."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def sent(counts: GramCounts) -> Iterator[pa.RecordBatch]:
+            grams, n = counts.merged()
+            order, dealt = deal(gram_buckets(grams, buckets))
+            for bucket, start, stop in dealt:
+                yield packed_counts(bucket, grams[order[start:stop]], n[order[start:stop]])
+
+        counts = GramCounts()
         for batch in portions(batches, COUNTED_AT_ONCE):
             rows = list(zip(batch.column("text"), batch.column("held_out").to_pylist()))
             for held_out in (False, True):
                 texts = [text_tokens(text.as_py()) for text, held in rows if held == held_out]
                 if texts:
                     found, n = np.unique(byte_grams(texts)[0], return_counts=True)
-                    yield pa.record_batch([pa.array(found), pa.array(n), pa.array(n * (not held_out))], ["gram", "n", "trained"])
+                    counts.add(found, np.stack([n, n * (not held_out)], axis=1))
+            if counts.distinct > MERGED_AT_ONCE // 2:
+                yield from sent(counts)
+                counts = GramCounts()
+        if counts.parts:
+            yield from sent(counts)
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, counts = None, GramCounts()
+        for batch in batches:
+            for bucket, grams, n, trained in zip(*batch.columns):
+                if bucket.as_py() != current and counts.parts:
+                    yield packed_counts(current, *counts.merged())
+                    counts = GramCounts()
+                current = bucket.as_py()
+                counts.add(unpack_ascending(grams.as_py()), np.stack([unpack(n.as_py()), unpack(trained.as_py())], axis=1))
+        if counts.parts:
+            yield packed_counts(current, *counts.merged())
 
-    return docs.select("text", "held_out").mapInArrow(run, "gram long, n long, trained long").groupBy("gram").agg(
-        F.sum("n").alias("n"), F.sum("trained").alias("trained"))
+    counted = docs.select("text", "held_out").mapInArrow(count, COUNTS)
+    return counted.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(gather, COUNTS)
 
 
 class ContextTrie:
@@ -179,33 +283,143 @@ def levels_below(grams: np.ndarray, counts: np.ndarray, sizes: range) -> list[tu
 
 
 def score_grams(counts: DataFrame) -> DataFrame:
-    """(gram, n, score) for the result of ``count_grams``: what a model of the trained ones gives each gram."""
-    trained = counts.where("trained > 0").groupBy(F.col("gram").bitwiseAND((1 << 8 * (SHORT + 1)) - 1).alias("edge"))
-    edges, n = trained.agg(F.sum("trained")).toArrow().columns
+    """``bucket``, ``grams``, ``scores`` and ``total`` for the result of ``count_grams``.
+
+    A score is what a model of the trained grams gives the gram; ``total`` is how many grams a bucket stands for.
+    """
+
+    def short_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for grams, trained in zip(*batch.columns):
+                n = unpack(trained.as_py())
+                edges, n = summed(unpack_ascending(grams.as_py())[n > 0] & (1 << 8 * (SHORT + 1)) - 1, n[n > 0])
+                yield pa.record_batch([pa.array(edges), pa.array(n)], ["edge", "n"])
+
+    edges, n = counts.select("grams", "trained").mapInArrow(short_edges, "edge long, n long").groupBy("edge").agg(
+        F.sum("n")).toArrow().columns
     short = counts.sparkSession.sparkContext.broadcast(levels_below(edges.to_numpy(), n.to_numpy(), range(SHORT + 1)))
 
-    def scored(ending: np.ndarray, gram: np.ndarray, n: np.ndarray, trained: np.ndarray) -> pa.RecordBatch:
-        known = trained > 0
-        trie = ContextTrie(short.value + levels_below(gram[known], trained[known], range(SHORT + 1, ORDER + 1)))
-        return pa.record_batch([pa.array(gram), pa.array(n), pa.array(trie.scores(gram))], ["gram", "n", "score"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for bucket, grams, n, trained in zip(*batch.columns):
+                gram, count = unpack_ascending(grams.as_py()), unpack(trained.as_py())
+                known = count > 0
+                trie = ContextTrie(short.value + levels_below(gram[known], count[known], range(SHORT + 1, ORDER + 1)))
+                row = [bucket.as_py(), grams.as_py(), n.as_py(), pack(trie.scores(gram).astype("<f4")), int(unpack(n.as_py()).sum())]
+                kinds = [pa.int32(), pa.binary(), pa.binary(), pa.binary(), pa.int64()]
+                yield pa.record_batch([pa.array([v], k) for v, k in zip(row, kinds)], ["bucket", "grams", "n", "scores", "total"])
+
+    return counts.mapInArrow(run, MODEL)
+
+
+def common_grams(model: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent grams, ``COMMON_GRAM_SHARE`` at most, in ascending order, and their scores."""
+    coded = model.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        waiting, size = [], 0
         for batch in batches:
-            waiting.append([c.to_numpy() for c in batch.columns])
-            size += batch.num_rows
-            if size >= MODELLED_AT_ONCE:
-                columns = [np.concatenate(c) for c in zip(*waiting)]
-                whole = np.searchsorted(columns[0], columns[0][-1])  # more of the last ending may follow
-                if whole:
-                    yield scored(*[c[:whole] for c in columns])
-                waiting, size = [[c[whole:] for c in columns]], size - whole
-        if size:
-            yield scored(*[np.concatenate(c) for c in zip(*waiting)])
-
-    ending = F.shiftright("gram", 8).bitwiseAND((1 << 8 * (SHORT + 1)) - 1)
-    dealt = counts.select(ending.alias("ending"), "gram", "n", "trained").repartition("ending").sortWithinPartitions("ending")
-    return dealt.mapInArrow(run, "gram long, n long, score double")
+            for grams, n, scores in zip(*batch.columns):
+                often = unpack(n.as_py()) * COMMON_GRAM_SHARE >= coded
+                yield pa.record_batch([pa.array(unpack_ascending(grams.as_py())[often]), pa.array(unpack(scores.as_py(), "<f4")[often])],
+                                      ["gram", "score"])
+
+    found = model.select("grams", "n", "scores").mapInArrow(run, "gram long, score float").toArrow().sort_by("gram")
+    return found.column("gram").to_numpy(), found.column("score").to_numpy()
+
+
+def ask(docs: DataFrame, often: dict[bytes, int], common: tuple[np.ndarray, np.ndarray], buckets: int) -> DataFrame:
+    """Each document with what its common words and grams give, and messages that ask the buckets for the rare ones."""
+    shared = docs.sparkSession.sparkContext.broadcast((often, *common))
+
+    def messages(kind: int, dealt: Iterable[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"bucket": b, "kind": kind, "keys": k, "values": v} for b, k, v in dealt], MESSAGE)
+
+    def about_grams(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        grams, rows = map(np.concatenate, zip(*waiting))
+        by_gram = np.argsort(grams)
+        order, dealt = deal(gram_buckets(grams[by_gram], buckets))
+        order = by_gram[order]
+        return messages(ASKED_GRAMS, ((b, pack_ascending(grams[order[i:j]]), pack(rows[order[i:j]])) for b, i, j in dealt))
+
+    def about_words(words: list[bytes], rows: np.ndarray) -> pa.RecordBatch:
+        order, dealt = deal(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets)
+        words = [words[i] for i in order.tolist()]
+        return messages(ASKED_WORDS, ((b, pack(np.frombuffer(b" ".join(words[i:j]), np.uint8)), pack_ascending(rows[order[i:j]]))
+                                      for b, i, j in dealt))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        often, known, known_scores = shared.value
+        row = TaskContext.get().partitionId() << 40
+        grams, words, word_rows, waiting = [], [], [], 0
+        for batch in portions(batches, SCORED_AT_ONCE):
+            texts = [text_tokens(t.as_py()) for t in batch.column("text")]
+            rows = np.arange(row, row + len(texts))
+            row += len(texts)
+            coded, first = byte_grams(texts)
+            found, which = np.unique(coded, return_inverse=True)
+            hit, scores = np.zeros(len(found), dtype=bool), np.zeros(len(found))
+            if len(known):
+                at = np.minimum(np.searchsorted(known, found), len(known) - 1)
+                hit = known[at] == found
+                scores = np.where(hit, known_scores[at], 0.0)
+            missed = np.flatnonzero(~hit[which])
+            grams.append((coded[missed], rows[np.searchsorted(first, missed, side="right") - 1]))
+            counts = [[often[w] for w in text if w in often] for text in texts]
+            rare = [[w for w in text if w not in often] for text in texts]
+            for text in rare:
+                words.extend(text)
+            word_rows.append(np.repeat(rows, [len(text) for text in rare]))
+            columns = {
+                "bucket": rows % buckets, "kind": np.full(len(rows), DOCUMENTS), "keys": [None] * len(rows), "values": [None] * len(rows),
+                "row": rows, "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
+                "n_tokens": [len(text) for text in texts], "n_known": [len(c) for c in counts],
+                "base": [float(np.log10(np.array(c, dtype=float) + 1).sum()) for c in counts],
+                "score": np.add.reduceat(scores[which], first)}
+            yield pa.RecordBatch.from_pydict(columns, MESSAGE)
+            waiting += len(missed)
+            if waiting >= LOOKED_UP_AT_ONCE:
+                yield about_grams(grams)
+                yield about_words(words, np.concatenate(word_rows))
+                grams, words, word_rows, waiting = [], [], [], 0
+        if grams:
+            yield about_grams(grams)
+            yield about_words(words, np.concatenate(word_rows))
+
+    return docs.select("doc_id", "text", "held_out").mapInArrow(run, MESSAGE_SCHEMA)
+
+
+def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For the messages of each bucket, in the order of their kinds, what they add to each document."""
+
+    def sums(rows: np.ndarray, known: int, base: np.ndarray | float, score: np.ndarray | float) -> pa.RecordBatch:
+        found, which = np.unique(rows, return_inverse=True)
+        total = lambda each: np.bincount(which, np.broadcast_to(each, len(rows)), len(found))
+        columns = {"row": found, "doc_id": [None] * len(found), "held_out": [None] * len(found), "n_tokens": np.zeros(len(found), int),
+                   "n_known": total(known).astype(int), "base": total(base), "score": total(score)}
+        return pa.RecordBatch.from_pydict(columns, pa.schema(DOCUMENT))
+
+    current, counts, grams, scores = None, {}, None, None
+    for batch in batches:
+        bucket, kind = (batch.column(c).to_numpy() for c in ("bucket", "kind"))
+        cuts = np.flatnonzero(np.diff(bucket) | np.diff(kind)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(bucket)]):
+            part = batch.slice(start, stop - start)
+            if bucket[start] != current:
+                current, counts = bucket[start], {}
+            if kind[start] == DOCUMENTS:
+                yield part.select([name for name, _ in DOCUMENT])
+            elif kind[start] == WORDS:
+                counts.update(zip(part.column("keys").to_pylist(), part.column("n_known").to_pylist()))
+            else:
+                for keys, values in zip(part.column("keys").to_pylist(), part.column("values").to_pylist()):
+                    if kind[start] == SCORES:
+                        grams, scores = unpack_ascending(keys), unpack(values, "<f4").astype(float)
+                    elif kind[start] == ASKED_GRAMS:
+                        yield sums(unpack(values), 0, 0.0, scores[np.searchsorted(grams, unpack_ascending(keys))])
+                    else:
+                        words = unpack(keys, "u1").tobytes().split(b" ")
+                        n = np.fromiter((counts.get(w, 0) for w in words), float, len(words))
+                        yield sums(unpack_ascending(values)[n > 0], 1, np.log10(n[n > 0] + 1), 0.0)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -219,59 +433,26 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     path = fresh_work_dir(spark, "word-scores")
     docs = docs.select(F.col("doc_id").cast("long"), "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
+    size = docs.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
+    buckets = min(1 + size // BUCKET_BYTES, MAX_BUCKETS)
     count_words(docs.where("not held_out")).write.parquet(f"{path}/words")
     vocabulary = spark.read.parquet(f"{path}/words")
     total, distinct = vocabulary.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common = F.col("n") * COMMON_SHARE >= total
     often = {bytes(r.word): r.n for r in vocabulary.where(common).collect()}  # at most COMMON_SHARE words
-    count_grams(docs).write.parquet(f"{path}/counts")
-    score_grams(spark.read.parquet(f"{path}/counts")).write.parquet(f"{path}/grams")
-    grams = spark.read.parquet(f"{path}/grams")
-    coded = grams.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    common_gram = F.col("n") * COMMON_GRAM_SHARE >= coded
-    table = grams.where(common_gram).select("gram", "score").toArrow().sort_by("gram")  # at most COMMON_GRAM_SHARE rows
-    shared = spark.sparkContext.broadcast((often, *[c.to_numpy() for c in table.columns]))
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        often, known, known_scores = shared.value
-        row = TaskContext.get().partitionId() << 40
-        for batch in portions(batches, SCORED_AT_ONCE):
-            texts = [text_tokens(t.as_py()) for t in batch.column("text")]
-            coded, first = byte_grams(texts)
-            found, which = np.unique(coded, return_inverse=True)
-            at = np.minimum(np.searchsorted(known, found), len(known) - 1)
-            hit = known[at] == found
-            scores = np.add.reduceat(np.where(hit, known_scores[at], 0.0)[which], first)
-            missed = ~hit[which]
-            ends = np.cumsum(np.add.reduceat(missed.astype(np.int32), first), dtype=np.int32)
-            rare_grams = pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), pa.array(coded[missed]))
-            counts = [[often[w] for w in words if w in often] for words in texts]
-            base = [float(np.log10(np.array(c, dtype=float) + 1).sum()) for c in counts]
-            rare = [[w for w in words if w not in often] for words in texts]
-            yield pa.record_batch(
-                [pa.array(np.arange(row, row + len(texts))), batch.column("doc_id"), batch.column("held_out"),
-                 pa.array([len(w) for w in texts], pa.int64()), pa.array([len(c) for c in counts], pa.int64()),
-                 pa.array(base, pa.float64()), pa.array(scores), pa.array(rare, pa.list_(pa.binary())), rare_grams],
-                ["row", "doc_id", "held_out", "n_tokens", "n_common", "common_score", "gram_score", "rare", "rare_grams"])
-            row += len(texts)
-
-    docs.mapInArrow(
-        run, "row long, doc_id long, held_out boolean, n_tokens long, n_common long, common_score double, "
-             "gram_score double, rare array<binary>, rare_grams array<long>").write.parquet(f"{path}/scored")
-    scored = spark.read.parquet(f"{path}/scored")
-    # No word or gram left here is common, so no key of these joins is hot.
-    words = scored.select("row", F.explode("rare").alias("word")).join(vocabulary.where(~common), "word").select(
-        "row", F.lit(1).alias("known"), F.log10(F.col("n") + 1).alias("base"), F.lit(0.0).alias("score"))
-    others = scored.select("row", F.explode("rare_grams").alias("gram")).join(grams.where(~common_gram), "gram").select(
-        "row", F.lit(0).alias("known"), F.lit(0.0).alias("base"), "score")
-    rare = words.unionAll(others).groupBy("row").agg(
-        F.sum("known").alias("n_rare"), F.sum("base").alias("rare_score"), F.sum("score").alias("rare_gram_score"))
-    n_known = F.col("n_common") + F.coalesce("n_rare", F.lit(0))
-    base = F.col("common_score") + F.coalesce("rare_score", F.lit(0.0))
-    return scored.drop("rare", "rare_grams").join(rare, "row", "left").select(
-        "doc_id", "held_out", "n_tokens", n_known.alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
-        (base - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"),
-        (F.col("gram_score") + F.coalesce("rare_gram_score", F.lit(0.0))).alias("score"))
+    count_grams(docs, buckets).write.parquet(f"{path}/counts")
+    score_grams(spark.read.parquet(f"{path}/counts")).write.parquet(f"{path}/model")
+    model = spark.read.parquet(f"{path}/model")
+    known = model.select("bucket", F.lit(SCORES).alias("kind"), F.col("grams").alias("keys"), F.col("scores").alias("values"))
+    words = vocabulary.where(~common).select((F.crc32("word") % buckets).cast("int").alias("bucket"), F.lit(WORDS).alias("kind"),
+                                             F.col("word").alias("keys"), F.col("n").alias("n_known"))
+    messages = ask(docs, often, common_grams(model), buckets).unionByName(known, True).unionByName(words, True)
+    answers = messages.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(answer, DOCUMENT_SCHEMA)
+    return answers.groupBy("row").agg(
+        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
+        F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")).select(
+        "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
+        (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 
 
 def document_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,8 +104,11 @@ def test_next_bytes_of_any_context_add_up_to_one(spark):
     seen = Counter(byte_ppm.byte_grams(texts)[0].tolist())
     contexts = (b"\n" * 6, b"\n\n\nthe", b" the t", b"then c", b"zzz ca", b"zzzz t", b"others")
     grams = [int.from_bytes(c, "big") << 8 | s for c in contexts for s in range(256)]
-    rows = [(g, 1, seen[g]) for g in {*grams, *seen}]
-    scores = dict(byte_ppm.score_grams(spark.createDataFrame(rows, "gram long, n long, trained long")).select("gram", "score").collect())
+    asked = np.array(sorted({*grams, *seen}))
+    trained = np.array([seen[g] for g in asked.tolist()])
+    row = (0, byte_ppm.pack_ascending(asked), byte_ppm.pack(np.ones_like(asked)), byte_ppm.pack(trained))
+    model = byte_ppm.score_grams(spark.createDataFrame([row], byte_ppm.COUNTS)).first()
+    scores = dict(zip(asked.tolist(), byte_ppm.unpack(bytes(model.scores), "<f4").astype(float)))
     for i in range(len(contexts)):
         assert sum(10 ** scores[g] for g in grams[256 * i:256 * (i + 1)]) == pytest.approx(1)
 
@@ -127,7 +130,8 @@ def test_rare_contexts_count_however_large_the_corpus(spark, monkeypatch):
     assert whole[21] > whole[22] + 1
     # The same where only a few contexts are common enough for every task to hold.
     monkeypatch.setattr(byte_ppm, "COMMON_GRAM_SHARE", 20)
-    monkeypatch.setattr(byte_ppm, "MODELLED_AT_ONCE", 5)
+    for name, value in (("MERGED_AT_ONCE", 20), ("LOOKED_UP_AT_ONCE", 5), ("BUCKET_BYTES", 500), ("SCORED_AT_ONCE", 3_000)):
+        monkeypatch.setattr(byte_ppm, name, value)
     assert score() == pytest.approx(whole)
 
 
