@@ -36,8 +36,8 @@ END = b"\n"  # stands for the end of a text; no word contains it
 FLUSH_WORDS = 200_000  # words a task counts before it lets go of them
 COUNTED_AT_ONCE, SCORED_AT_ONCE = 2_000_000, 500_000  # bytes of text
 MERGED_AT_ONCE = 3_000_000  # distinct bytes with their contexts that a task sums up before it sends them
-LOOKED_UP_AT_ONCE = 1_500_000  # rare ones that a task gathers before it sends them
-BUCKET_BYTES, MAX_BUCKETS = 16_000_000, 4_096  # text for each bucket of contexts
+LOOKED_UP_AT_ONCE = 1_500_000  # rare ones, and documents, that a task gathers before it sends them
+BUCKET_BYTES, MAX_BUCKETS = 8_000_000, 4_096  # text for each bucket of contexts
 FOLDS, HELD_OUT = 7, 2
 
 COUNTS = "bucket int, grams binary, n binary, trained binary"
@@ -47,8 +47,9 @@ SCORES, WORDS, ASKED_GRAMS, ASKED_WORDS, DOCUMENTS = range(5)
 DOCUMENT = [("row", pa.int64()), ("doc_id", pa.int64()), ("held_out", pa.bool_()), ("n_tokens", pa.int64()),
             ("n_known", pa.int64()), ("base", pa.float64()), ("score", pa.float64())]
 DOCUMENT_SCHEMA = "row long, doc_id long, held_out boolean, n_tokens long, n_known long, base double, score double"
-MESSAGE = pa.schema([("bucket", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("values", pa.binary()), *DOCUMENT])
-MESSAGE_SCHEMA = f"bucket int, kind int, keys binary, values binary, {DOCUMENT_SCHEMA}"
+#: Documents whose questions travel together have the same asker, the ``row`` of the first of them.
+MESSAGE = pa.schema([("asker", pa.int64()), ("bucket", pa.int32()), ("kind", pa.int32()), ("keys", pa.binary()), ("values", pa.binary()), *DOCUMENT])
+MESSAGE_SCHEMA = f"asker long, bucket int, kind int, keys binary, values binary, {DOCUMENT_SCHEMA}"
 
 
 def pack(numbers: np.ndarray) -> bytes:
@@ -331,25 +332,26 @@ def ask(docs: DataFrame, often: dict[bytes, int], common: tuple[np.ndarray, np.n
     """Each document with what its common words and grams give, and messages that ask the buckets for the rare ones."""
     shared = docs.sparkSession.sparkContext.broadcast((often, *common))
 
-    def messages(kind: int, dealt: Iterable[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{"bucket": b, "kind": kind, "keys": k, "values": v} for b, k, v in dealt], MESSAGE)
+    def messages(asker: int, kind: int, dealt: Iterable[tuple[int, bytes, bytes]]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist(
+            [{"asker": asker, "bucket": b, "kind": kind, "keys": k, "values": v} for b, k, v in dealt], MESSAGE)
 
-    def about_grams(waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+    def about_grams(asker: int, waiting: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
         grams, rows = map(np.concatenate, zip(*waiting))
         by_gram = np.argsort(grams)
         order, dealt = deal(gram_buckets(grams[by_gram], buckets))
         order = by_gram[order]
-        return messages(ASKED_GRAMS, ((b, pack_ascending(grams[order[i:j]]), pack(rows[order[i:j]])) for b, i, j in dealt))
+        return messages(asker, ASKED_GRAMS, ((b, pack_ascending(grams[order[i:j]]), pack(rows[order[i:j]])) for b, i, j in dealt))
 
-    def about_words(words: list[bytes], rows: np.ndarray) -> pa.RecordBatch:
+    def about_words(asker: int, words: list[bytes], rows: np.ndarray) -> pa.RecordBatch:
         order, dealt = deal(np.fromiter(map(zlib.crc32, words), np.int64, len(words)) % buckets)
         words = [words[i] for i in order.tolist()]
-        return messages(ASKED_WORDS, ((b, pack(np.frombuffer(b" ".join(words[i:j]), np.uint8)), pack_ascending(rows[order[i:j]]))
-                                      for b, i, j in dealt))
+        return messages(asker, ASKED_WORDS, ((b, pack(np.frombuffer(b" ".join(words[i:j]), np.uint8)), pack_ascending(rows[order[i:j]]))
+                                             for b, i, j in dealt))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         often, known, known_scores = shared.value
-        row = TaskContext.get().partitionId() << 40
+        row = asker = TaskContext.get().partitionId() << 40
         grams, words, word_rows, waiting = [], [], [], 0
         for batch in portions(batches, SCORED_AT_ONCE):
             texts = [text_tokens(t.as_py()) for t in batch.column("text")]
@@ -363,41 +365,36 @@ def ask(docs: DataFrame, often: dict[bytes, int], common: tuple[np.ndarray, np.n
                 hit = known[at] == found
                 scores = np.where(hit, known_scores[at], 0.0)
             missed = np.flatnonzero(~hit[which])
-            grams.append((coded[missed], rows[np.searchsorted(first, missed, side="right") - 1]))
+            grams.append((coded[missed], (rows - asker)[np.searchsorted(first, missed, side="right") - 1]))
             counts = [[often[w] for w in text if w in often] for text in texts]
             rare = [[w for w in text if w not in often] for text in texts]
             for text in rare:
                 words.extend(text)
-            word_rows.append(np.repeat(rows, [len(text) for text in rare]))
+            word_rows.append(np.repeat(rows - asker, [len(text) for text in rare]))
             columns = {
-                "bucket": rows % buckets, "kind": np.full(len(rows), DOCUMENTS), "keys": [None] * len(rows), "values": [None] * len(rows),
+                "asker": np.full(len(rows), asker), "bucket": rows % buckets, "kind": np.full(len(rows), DOCUMENTS), "keys": [None] * len(rows), "values": [None] * len(rows),
                 "row": rows, "doc_id": batch.column("doc_id"), "held_out": batch.column("held_out"),
                 "n_tokens": [len(text) for text in texts], "n_known": [len(c) for c in counts],
                 "base": [float(np.log10(np.array(c, dtype=float) + 1).sum()) for c in counts],
                 "score": np.add.reduceat(scores[which], first)}
             yield pa.RecordBatch.from_pydict(columns, MESSAGE)
-            waiting += len(missed)
+            waiting += len(missed) + len(texts)
             if waiting >= LOOKED_UP_AT_ONCE:
-                yield about_grams(grams)
-                yield about_words(words, np.concatenate(word_rows))
-                grams, words, word_rows, waiting = [], [], [], 0
+                yield about_grams(asker, grams)
+                yield about_words(asker, words, np.concatenate(word_rows))
+                asker, grams, words, word_rows, waiting = row, [], [], [], 0
         if grams:
-            yield about_grams(grams)
-            yield about_words(words, np.concatenate(word_rows))
+            yield about_grams(asker, grams)
+            yield about_words(asker, words, np.concatenate(word_rows))
 
     return docs.select("doc_id", "text", "held_out").mapInArrow(run, MESSAGE_SCHEMA)
 
 
 def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the messages of each bucket, in the order of their kinds, what they add to each document."""
-
-    def sums(rows: np.ndarray, known: int, base: np.ndarray | float, score: np.ndarray | float) -> pa.RecordBatch:
-        found, which = np.unique(rows, return_inverse=True)
-        total = lambda each: np.bincount(which, np.broadcast_to(each, len(rows)), len(found))
-        columns = {"row": found, "doc_id": [None] * len(found), "held_out": [None] * len(found), "n_tokens": np.zeros(len(found), int),
-                   "n_known": total(known).astype(int), "base": total(base), "score": total(score)}
-        return pa.RecordBatch.from_pydict(columns, pa.schema(DOCUMENT))
+    """Answer the messages of each bucket, which come in the order of their kinds; documents pass through.
 
+    An answer has the documents' places after the asker, with a sum of scores for each, or each known word's count.
+    """
     current, counts, grams, scores = None, {}, None, None
     for batch in batches:
         bucket, kind = (batch.column(c).to_numpy() for c in ("bucket", "kind"))
@@ -407,19 +404,60 @@ def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if bucket[start] != current:
                 current, counts = bucket[start], {}
             if kind[start] == DOCUMENTS:
-                yield part.select([name for name, _ in DOCUMENT])
-            elif kind[start] == WORDS:
-                counts.update(zip(part.column("keys").to_pylist(), part.column("n_known").to_pylist()))
+                yield part
+                continue
+            keys, values = (part.column(c).to_pylist() for c in ("keys", "values"))
+            if kind[start] == WORDS:
+                counts.update(zip(keys, part.column("n_known").to_pylist()))
+            elif kind[start] == SCORES:
+                grams, scores = unpack_ascending(keys[0]), unpack(values[0], "<f4").astype(float)
             else:
-                for keys, values in zip(part.column("keys").to_pylist(), part.column("values").to_pylist()):
-                    if kind[start] == SCORES:
-                        grams, scores = unpack_ascending(keys), unpack(values, "<f4").astype(float)
-                    elif kind[start] == ASKED_GRAMS:
-                        yield sums(unpack(values), 0, 0.0, scores[np.searchsorted(grams, unpack_ascending(keys))])
+                answers = []
+                for asker, key, value in zip(part.column("asker").to_pylist(), keys, values):
+                    if kind[start] == ASKED_GRAMS:
+                        sums = np.bincount(unpack(value), scores[np.searchsorted(grams, unpack_ascending(key))])
+                        places = np.flatnonzero(sums)  # no score is zero unless it is certain
+                        found = sums[places].astype("<f4")
                     else:
-                        words = unpack(keys, "u1").tobytes().split(b" ")
-                        n = np.fromiter((counts.get(w, 0) for w in words), float, len(words))
-                        yield sums(unpack_ascending(values)[n > 0], 1, np.log10(n[n > 0] + 1), 0.0)
+                        words = unpack(key, "u1").tobytes().split(b" ")
+                        n = np.fromiter((counts.get(w, 0) for w in words), np.int64, len(words))
+                        places, found = unpack_ascending(value)[n > 0], n[n > 0]
+                    answers.append({"asker": asker, "kind": int(kind[start]), "keys": pack_ascending(places), "values": pack(found)})
+                yield pa.RecordBatch.from_pylist(answers, MESSAGE)
+
+
+def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each asker's documents with the answers added; an asker's messages follow each other."""
+
+    def whole(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts)
+        docs = table.filter(pc.equal(table["kind"], DOCUMENTS)).select(["asker", *[name for name, _ in DOCUMENT]])
+        place = docs["row"].to_numpy() - docs["asker"].to_numpy()
+        known, base, score = (docs[c].to_numpy().copy() for c in ("n_known", "base", "score"))
+        for kind, form in ((ASKED_GRAMS, "<f4"), (ASKED_WORDS, "<i8")):
+            answers = table.filter(pc.equal(table["kind"], kind))
+            for keys, values in zip(answers["keys"].to_pylist(), answers["values"].to_pylist()):
+                at, found = unpack_ascending(keys), unpack(values, form)
+                if kind == ASKED_GRAMS:
+                    score += np.bincount(at, found, len(place))[place]
+                else:
+                    known += np.bincount(at, minlength=len(place))[place]
+                    base += np.bincount(at, np.log10(found + 1.0), len(place))[place]
+        columns = [docs[c].combine_chunks() for c in ("row", "doc_id", "held_out", "n_tokens")]
+        return pa.record_batch([*columns, pa.array(known), pa.array(base), pa.array(score)], pa.schema(DOCUMENT))
+
+    current, parts = None, []
+    for batch in batches:
+        asker = batch.column("asker").to_numpy()
+        cuts = np.flatnonzero(np.diff(asker)) + 1
+        for start, stop in zip([0, *cuts.tolist()], [*cuts.tolist(), len(asker)]):
+            if asker[start] != current and parts:
+                yield whole(parts)
+                parts = []
+            current = asker[start]
+            parts.append(batch.slice(start, stop - start))
+    if parts:
+        yield whole(parts)
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -447,10 +485,9 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     words = vocabulary.where(~common).select((F.crc32("word") % buckets).cast("int").alias("bucket"), F.lit(WORDS).alias("kind"),
                                              F.col("word").alias("keys"), F.col("n").alias("n_known"))
     messages = ask(docs, often, common_grams(model), buckets).unionByName(known, True).unionByName(words, True)
-    answers = messages.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(answer, DOCUMENT_SCHEMA)
-    return answers.groupBy("row").agg(
-        F.max("doc_id").alias("doc_id"), F.max("held_out").alias("held_out"), F.sum("n_tokens").alias("n_tokens"),
-        F.sum("n_known").alias("n_known"), F.sum("base").alias("base"), F.sum("score").alias("score")).select(
+    answers = messages.repartition("bucket").sortWithinPartitions("bucket", "kind").mapInArrow(answer, MESSAGE_SCHEMA)
+    scored = answers.repartition("asker").sortWithinPartitions("asker").mapInArrow(add_up, DOCUMENT_SCHEMA)
+    return scored.select(
         "doc_id", "held_out", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"),
         (F.col("base") - F.col("n_tokens") * F.log10(F.lit(float(total + distinct + 1)))).alias("base_score"), "score")
 
