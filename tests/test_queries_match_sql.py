@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from oracle import assert_same
-from registry_geo.plans import cleaning, directory, geocoding, history, outputs, places, selection, snapshot_changes, snapshots
+from registry_geo.plans import cleaning, directory, geocoding, history, outputs, places, selection, snapshot_changes, snapshots, survival
 
 JOBS = [
     (cleaning, "active_establishments"),
@@ -52,6 +52,7 @@ JOBS = [
     (directory, "activity_by_municipality"),
     (places, "nearest_competitors"),
     (places, "misplaced_coordinates"),
+    (survival, "survival_by_activity"),
 ]
 
 # Jobs over the requested municipalities: the odd tables list two requested
