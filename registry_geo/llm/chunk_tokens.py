@@ -2,11 +2,13 @@
 
 Byte-level tokenizers never join text across the start of a run of white space,
 so a text may be encoded in chunks, each the white space before a word and the
-word. Most chunks recur, and a bounded cache keeps their ids.
+word. Most chunks recur, and a bounded cache keeps their ids. Of the new ones most
+are a plain word, whose pieces are known without the tokenizer's own splitter.
 """
 
 from __future__ import annotations
 
+import codecs
 import os
 import re
 from functools import lru_cache
@@ -17,6 +19,11 @@ import numpy as np
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACES = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
+#: A space, Latin letters and perhaps signs after them: one piece of letters and one of signs.
+LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
+SIGNS = r"!-&(-/:-@\[-`{-~"  # no apostrophe, which can belong to letters after it
+PLAIN = re.compile(f" [{LETTERS}]+[{SIGNS}]*")
+PIECES = re.compile(f" [{LETTERS}]+|[{SIGNS}]+")
 MAX_CACHED = 300_000
 ID_BYTES = 4
 
@@ -26,16 +33,31 @@ def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def byte_characters() -> str:
+    """The character that stands for each byte in byte-level tokens; a line feed stays, to part pieces."""
+    shown = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = iter(range(0x100, 0x200))
+    return "".join(chr(b if b in shown else next(others)) for b in range(0x100)).replace("\u010a", "\n")
+
+
 class ChunkEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs one task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # such a string in a text is ordinary text
         self._known: dict[str, bytes] = {}
+        # The same model without the splitter, for pieces that come parted by line feeds.
+        self._pieces = None
+        splitter = self._tokenizer.pre_tokenizer
+        if isinstance(splitter, ByteLevel) and splitter.use_regex and self._tokenizer.normalizer is None:
+            self._pieces = Tokenizer(self._tokenizer.model)
+            self._pieces.pre_tokenizer = CharDelimiterSplit("\n")
+        self._characters = byte_characters()
         # A byte-level token has one character for each byte that it stands for.
         vocabulary = self._tokenizer.get_vocab()
         self._sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
@@ -46,27 +68,38 @@ class ChunkEncoder:
         """The ids of one text; null counts as empty."""
         chunks = CHUNKS.findall(text or "")
         known = self._known
-        new = set(chunks).difference(known)
+        new = [c for c in chunks if c not in known]
         if new:
-            self._learn(new)
-        ids = b"".join([known[c] for c in chunks])
+            self._learn(set(new))
+        ids = b"".join(map(known.__getitem__, chunks))
         if len(known) > MAX_CACHED:
             known.clear()
         return ids
 
     def _learn(self, chunks: set[str]) -> None:
-        """Encode new chunks, all that are white space and a word as one text, cut again by the tokens' lengths."""
+        """Encode new chunks: plain words together, others that are white space and a word too, the rest one by one."""
+        plain = [c for c in chunks if PLAIN.fullmatch(c)] if self._pieces else []
+        if plain:
+            parted = "\n".join(PIECES.findall("".join(plain))).encode()
+            text = codecs.charmap_decode(parted, "strict", self._characters)[0]
+            self._keep(plain, self._pieces.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+            chunks = chunks.difference(plain)
         joined = [c for c in chunks if c[0] in SPACES and c[-1] not in SPACES]
+        if joined:
+            self._keep(joined, self._encode(["".join(joined)])[0].ids)
         alone = [c for c in chunks if c[0] not in SPACES or c[-1] in SPACES]
-        ids = np.array(self._encode(["".join(joined)])[0].ids, dtype="<u4")
-        sizes = np.fromiter((len(c.encode()) for c in joined), np.int64, len(joined))
+        for chunk, found in zip(alone, self._encode(alone)):
+            self._known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
+
+    def _keep(self, chunks: list[str], found: list[int]) -> None:
+        """Cut the ids of joined chunks by the tokens' lengths."""
+        ids = np.array(found, dtype="<u4")
+        sizes = np.fromiter(map(len, map(str.encode, chunks)), np.int64, len(chunks))
         ends = (np.searchsorted(self._sizes[ids].cumsum(), sizes.cumsum()) + 1) * ID_BYTES
         packed, start = ids.tobytes(), 0
-        for chunk, end in zip(joined, ends.tolist()):
+        for chunk, end in zip(chunks, ends.tolist()):
             self._known[chunk] = packed[start:end]
             start = end
-        for chunk, found in zip(alone, self._encode(alone)):
-            self._known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
 
     def _encode(self, texts: list[str]) -> list:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

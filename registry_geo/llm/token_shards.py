@@ -33,55 +33,55 @@ BLOCK_SCHEMA = ("shard int, block int, n_ids long, doc_ids binary, doc_ends bina
                 "symbols binary")
 
 
-def frequent_pairs(symbols: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """Up to ``most`` frequent neighbouring pairs, and for each position the pair's number or -1.
+def frequent_pairs(symbols: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to ``most`` frequent neighbouring pairs, the places where they stand, and the pair's number at each place.
 
     Pairs are counted in hashed bins, and a bin stands for the first pair found in
     it. A pair that shares its bin waits for a later pass; no id is ever lost.
     """
-    left, right = symbols[:-1].astype(np.int64), symbols[1:].astype(np.int64)
-    bins = (left * 1_000_003 + right * 8_191) & 0xFFFFF
+    left, right = symbols[:-1], symbols[1:]
+    bins = (left * np.uint32(1_000_003) + right * np.uint32(8_191) & np.uint32(0xFFFFF)).astype(np.int64)
     counts = np.bincount(bins, minlength=0x100000)
-    top = np.argpartition(counts, -most)[-most:]
-    top = top[counts[top] >= 8]
-    number = np.full(0x100000, -1, dtype=np.int64)
+    top = np.flatnonzero(counts >= 8)
+    if len(top) > most:
+        top = top[np.argpartition(counts[top], -most)[-most:]]
+    # The narrowest type keeps this table in the processor's cache.
+    number = np.full(0x100000, -1, dtype=np.int16)
     number[top] = np.arange(len(top))
     at = number[bins]
     places = np.flatnonzero(at >= 0)
+    at = at[places]
     first = np.zeros(len(top), dtype=np.int64)
-    first[at[places][::-1]] = places[::-1]
-    pairs = np.stack([left[first], right[first]], axis=1) if len(top) else np.empty((0, 2), dtype=np.int64)
-    other = (left[places] != pairs[at[places], 0]) | (right[places] != pairs[at[places], 1])
-    at[places[other]] = -1
-    return pairs, at
+    first[at[::-1]] = places[::-1]
+    pairs = np.stack([left[first], right[first]], axis=1)
+    same = (left[places] == pairs[at, 0]) & (right[places] == pairs[at, 1])
+    return pairs, places[same], at[same]
 
 
 def compress(ids: np.ndarray, first_rule: int = FIRST_RULE) -> tuple[np.ndarray, np.ndarray]:
     """(rules, symbols): rule ``i`` stands for symbol ``first_rule + i`` and holds two earlier symbols."""
-    symbols, rules = ids.astype(np.uint32), []
+    symbols, rules = ids.astype(np.uint32), np.empty((0, 2), dtype=np.uint32)
     room = max(0, 0x10000 - first_rule) or RULES_PER_PASS * MAX_PASSES  # symbols then fit 16 bits
     for _ in range(MAX_PASSES):
         most = min(RULES_PER_PASS, room - len(rules))
         if len(symbols) < 2 or most <= 0:
             break
-        pairs, at = frequent_pairs(symbols, most)
-        hit = at >= 0
-        # Of overlapping pairs every second one is replaced, counted from the start of their run.
-        place = np.arange(len(hit))
-        run_start = np.maximum.accumulate(np.where(hit, 0, place + 1))
-        hit &= (place - run_start) % 2 == 0
-        chosen = np.flatnonzero(hit)
-        if not len(chosen):
+        pairs, places, numbers = frequent_pairs(symbols, most)
+        if not len(places):
             break
+        # Of overlapping pairs every second one is replaced, counted from the start of their run.
+        run_start = np.maximum.accumulate(np.where(np.diff(places, prepend=-2) > 1, places, 0))
+        every_second = (places - run_start) % 2 == 0
+        chosen = places[every_second]
         before = len(symbols)
-        symbols[chosen] = first_rule + len(rules) + at[chosen]
+        symbols[chosen] = first_rule + len(rules) + numbers[every_second].astype(np.uint32)
         keep = np.ones(before, dtype=bool)
         keep[chosen + 1] = False
         symbols = symbols[keep]
-        rules.extend(map(tuple, pairs))
+        rules = np.concatenate([rules, pairs])
         if len(chosen) < MIN_GAIN * before:
             break
-    return np.array(rules, dtype=np.uint32).reshape(-1, 2), symbols
+    return rules, symbols
 
 
 def expansion_lengths(rules: np.ndarray, first_rule: int = FIRST_RULE) -> np.ndarray:
@@ -92,19 +92,8 @@ def expansion_lengths(rules: np.ndarray, first_rule: int = FIRST_RULE) -> np.nda
     return np.array(lengths, dtype=np.uint32)
 
 
-def decode(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int = 0, stop: int | None = None,
-           first_rule: int = FIRST_RULE) -> np.ndarray:
-    """Ids ``start`` to ``stop`` of a block; only the symbols that cover them are expanded."""
-    sizes = np.ones(len(symbols), dtype=np.int64)
-    ruled = symbols >= first_rule
-    sizes[ruled] = lengths[symbols[ruled] - first_rule]
-    ends = np.cumsum(sizes)
-    stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
-    if stop <= start:
-        return np.empty(0, dtype=np.uint32)
-    a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
-    skipped = int(ends[a] - sizes[a])
-    symbols = symbols[a:b].astype(np.uint32)
+def expand(rules: np.ndarray, symbols: np.ndarray, first_rule: int = FIRST_RULE) -> np.ndarray:
+    """The ids that ``symbols`` stand for."""
     while (ruled := symbols >= first_rule).any():
         places = np.cumsum(np.where(ruled, 2, 1)) - 1
         wider = np.empty(places[-1] + 1, dtype=np.uint32)
@@ -112,7 +101,30 @@ def decode(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: i
         wider[places[~ruled]] = symbols[~ruled]
         wider[places[ruled] - 1], wider[places[ruled]] = pairs[:, 0], pairs[:, 1]
         symbols = wider
-    return symbols[start - skipped:stop - skipped]
+    return symbols
+
+
+def decode(rules: np.ndarray, lengths: np.ndarray, symbols: np.ndarray, start: int = 0, stop: int | None = None,
+           first_rule: int = FIRST_RULE) -> np.ndarray:
+    """Ids ``start`` to ``stop`` of a block; only the symbols that cover them are expanded, each rule once."""
+    sizes = np.concatenate([np.ones(first_rule, dtype=np.int64), lengths])[symbols]
+    ends = np.cumsum(sizes)
+    stop = int(ends[-1]) if stop is None and len(ends) else stop or 0
+    if stop <= start:
+        return np.empty(0, dtype=np.uint32)
+    a, b = np.searchsorted(ends, start, side="right"), np.searchsorted(ends, stop, side="left") + 1
+    symbols, sizes, begins = symbols[a:b], sizes[a:b], (ends - sizes)[a:b]
+
+    # A table of all tokens and then of the ids of each rule in use; ``at`` is where a symbol's ids begin there.
+    used = np.zeros(first_rule + len(rules), dtype=bool)
+    used[symbols] = True
+    used = np.flatnonzero(used[first_rule:])
+    table = np.concatenate([np.arange(first_rule, dtype=np.uint32), expand(rules, (used + first_rule).astype(np.uint32), first_rule)])
+    at = np.arange(first_rule + len(rules))
+    at[first_rule + used] = first_rule + np.cumsum(lengths[used], dtype=np.int64) - lengths[used]
+    skipped = int(begins[0])
+    ids = table[np.repeat(at[symbols] - begins, sizes) + np.arange(skipped, skipped + int(sizes.sum()))]
+    return ids[start - skipped:stop - skipped]
 
 
 def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_ID) -> None:

@@ -15,7 +15,7 @@ from odd_texts import TEXTS, documents, empty
 from tokenizers import Tokenizer
 
 from registry_geo.llm import byte_bpe, byte_ppm, packing, token_shards
-from registry_geo.llm.chunk_tokens import tokenizer_path
+from registry_geo.llm.chunk_tokens import ChunkEncoder, tokenizer_path
 
 
 @pytest.fixture(scope="module")
@@ -49,6 +49,19 @@ def test_any_range_of_a_compressed_block_decodes():
         assert len(ids) < 5_000 or len(symbols) < 0.8 * len(ids)
 
 
+def test_plain_words_skip_the_splitter_and_keep_their_ids(monkeypatch):
+    tokenizer, encoder, rng = Tokenizer.from_file(tokenizer_path()), ChunkEncoder(tokenizer_path()), random.Random(5)
+    tokenizer.encode_special_tokens = True
+    split, encode = [], encoder._encode
+    monkeypatch.setattr(encoder, "_encode", lambda texts: split.extend(texts) or encode(texts))
+    plain = " then, the íslàndš... (no) ÀÉ!? cat"
+    # Made up for the test: random characters on both sides of every border between pieces.
+    for text in [plain, *("".join(rng.choices("aest thrÉíà\xad×ßʰ你01.,'’_<|>\n\t\x1c 🙂", k=rng.randint(0, 40))) for _ in range(5_000))]:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        if text == plain:
+            assert "".join(split) == " (no)"
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark, plain_ids):
     rows = packing.pack(documents(spark), tokenizer_path()).collect()
     ids = [[*i, packing.END_ID] for i in plain_ids]
