@@ -1,9 +1,10 @@
 """Token ids of whole texts from a ``tokenizers`` file.
 
-Byte-level tokenizers never join text across the start of a run of white space,
-so a text may be encoded in chunks, each the white space before a word and the
-word. Most chunks recur, and a bounded cache keeps their ids. Of the new ones most
-are a plain word, whose pieces are known without the tokenizer's own splitter.
+Byte-level tokenizers never join text across the start of a run of white space, nor
+letters with a sign after them, so texts may be encoded in chunks that are cut there.
+Many texts are cut at once, as a column, and each distinct chunk is looked up once. A
+bounded cache keeps the ids of chunks. Of the new ones most are a plain word, whose
+pieces are known without the tokenizer's own splitter.
 """
 
 from __future__ import annotations
@@ -11,22 +12,71 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
 
 #: Unicode white space, as the split pattern of byte-level tokenizers reads it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACES = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
-#: A space, Latin letters and perhaps signs after them: one piece of letters and one of signs.
+#: Latin letters, perhaps after a space, and signs: each run of letters and each run of signs is one piece.
 LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 SIGNS = r"!-&(-/:-@\[-`{-~"  # no apostrophe, which can belong to letters after it
-PLAIN = re.compile(f" [{LETTERS}]+[{SIGNS}]*")
-PIECES = re.compile(f" [{LETTERS}]+|[{SIGNS}]+")
-MAX_CACHED = 300_000
+PLAIN = re.compile(f"(?: ?[{LETTERS}]|[{SIGNS}])[{LETTERS}{SIGNS}]*")
+PIECES = re.compile(f" ?[{LETTERS}]+|[{SIGNS}]+")
+MAX_CACHED = 5_000_000  # characters of chunks
+COLUMN_BYTES = 8_000_000  # of text that is cut at once; a longer text is cut alone
 ID_BYTES = 4
 
+# A text is cut between two characters if ``AFTER`` the first and ``BEFORE`` the second share a bit.
+AT_SPACE, AT_SIGN = 1, 2
+UNSURE = 4  # the first character is not ASCII: ``AFTER_PAIR`` of its last two bytes replaces ``AFTER``
+
+
+def cut_tables() -> tuple[bytes, bytes, np.ndarray]:
+    """``AFTER`` and ``BEFORE`` by byte, ``AFTER_PAIR`` by two bytes."""
+    letter, sign = re.compile(f"[{LETTERS}]"), re.compile(f"(?![()])[{SIGNS}]")  # words in brackets stay whole
+    after, before = bytearray([UNSURE] * 0x100), bytearray(0x100)
+    for code, c in enumerate(map(chr, range(0x80))):
+        after[code] = 0 if c in SPACES else AT_SPACE | AT_SIGN if letter.match(c) else AT_SPACE
+        before[code] = AT_SPACE | UNSURE if c in SPACES else AT_SIGN | UNSURE if sign.match(c) else 0
+    after_pair = np.full(0x10000, AT_SPACE, np.uint8)
+    after_pair[[int.from_bytes(c.encode()) for c in map(chr, range(0x80, 0x250)) if letter.match(c)]] |= AT_SIGN
+    # Some other characters end in the same bytes as white space. Not cutting after them is right too.
+    after_pair[[int.from_bytes(c.encode()[-2:]) for c in SPACES if not c.isascii()]] = 0
+    return bytes(after), bytes(before), after_pair
+
+
+AFTER, BEFORE, AFTER_PAIR = cut_tables()
+
+
+def text_offsets(texts: pa.Array) -> np.ndarray:
+    """Where each of the large strings ``texts`` begins in their data, and where the last one ends."""
+    return np.frombuffer(texts.buffers()[1], np.int64)[texts.offset:texts.offset + len(texts) + 1]
+
+
+def cut_chunks(texts: pa.Array, at_signs: bool = True) -> tuple[pa.Array, np.ndarray]:
+    """The chunks of all ``texts`` (large strings, no nulls) as one column, and for each text the number of chunks up to its end.
+
+    Without ``at_signs`` they are cut only where white space starts.
+    """
+    offsets = text_offsets(texts)
+    data = (texts.buffers()[2] or pa.py_buffer(b""))[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    raw, codes = data.to_pybytes(), np.frombuffer(data, np.uint8)
+    before = np.frombuffer(raw.translate(BEFORE), np.uint8)
+    cuts = np.zeros(len(raw) + 1, np.uint8)
+    cuts[1:-1] = np.frombuffer(raw.translate(AFTER), np.uint8)[:-1] & before[1:]
+    unsure = np.flatnonzero(cuts == UNSURE)
+    cuts[unsure] = AFTER_PAIR[codes[unsure - 2].astype(np.int64) << 8 | codes[unsure - 1]] & before[unsure]
+    cuts[offsets] = AT_SPACE
+    places = np.flatnonzero(cuts != 0 if at_signs else cuts == AT_SPACE)
+    chunks = pa.Array.from_buffers(pa.large_string(), len(places) - 1, [None, pa.py_buffer(places), data])
+    return chunks, np.searchsorted(places, offsets[1:])
+
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """A file of the folder that TOKENIZER_DIR names."""
@@ -51,10 +101,11 @@ class ChunkEncoder:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # such a string in a text is ordinary text
         self._known: dict[str, bytes] = {}
+        self._held = 0  # characters of the chunks in it
         # The same model without the splitter, for pieces that come parted by line feeds.
         self._pieces = None
         splitter = self._tokenizer.pre_tokenizer
-        if isinstance(splitter, ByteLevel) and splitter.use_regex and self._tokenizer.normalizer is None:
+        if isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space and self._tokenizer.normalizer is None:
             self._pieces = Tokenizer(self._tokenizer.model)
             self._pieces.pre_tokenizer = CharDelimiterSplit("\n")
         self._characters = byte_characters()
@@ -66,21 +117,38 @@ class ChunkEncoder:
 
     def encode(self, text: str | None) -> bytes:
         """The ids of one text; null counts as empty."""
-        chunks = CHUNKS.findall(text or "")
-        known = self._known
-        new = [c for c in chunks if c not in known]
+        return next(self.encode_column(pa.array([text], pa.large_string())))
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in turn; null counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        offsets, start = text_offsets(texts), 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + COLUMN_BYTES, side="right")) - 1)
+            yield from self._encode_at_once(texts.slice(start, stop - start))
+            start = stop
+
+    def _encode_at_once(self, texts: pa.Array) -> Iterator[bytes]:
+        chunks, ends = cut_chunks(texts, at_signs=self._pieces is not None)
+        chunks, known = chunks.dictionary_encode(), self._known
+        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = {c for c in distinct if c not in known}
         if new:
-            self._learn(set(new))
-        ids = b"".join(map(known.__getitem__, chunks))
-        if len(known) > MAX_CACHED:
-            known.clear()
-        return ids
+            self._learn(new)
+            self._held += sum(map(len, new))
+        ids = pa.array(map(known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(chunks.indices)
+        if self._held > MAX_CACHED:
+            self._known, self._held = {c: known[c] for c in distinct}, sum(map(len, distinct))
+        places, packed, start = np.frombuffer(ids.buffers()[1], np.int64), ids.buffers()[2], 0
+        for end in places[ends].tolist():
+            yield packed[start:end].to_pybytes() if end > start else b""
+            start = end
 
     def _learn(self, chunks: set[str]) -> None:
         """Encode new chunks: plain words together, others that are white space and a word too, the rest one by one."""
         plain = [c for c in chunks if PLAIN.fullmatch(c)] if self._pieces else []
         if plain:
-            parted = "\n".join(PIECES.findall("".join(plain))).encode()
+            parted = "\n".join(PIECES.findall("\n".join(plain))).encode()
             text = codecs.charmap_decode(parted, "strict", self._characters)[0]
             self._keep(plain, self._pieces.encode_batch_fast([text], add_special_tokens=False)[0].ids)
             chunks = chunks.difference(plain)

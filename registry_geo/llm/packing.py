@@ -45,8 +45,8 @@ def encode_pieces(docs: DataFrame, tokenizer: str, limit: int = SEQUENCE_TOKENS,
         end = end_id.to_bytes(ID_BYTES, "little")
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids += end
                 for piece, (a, b) in enumerate(cut(len(ids) // ID_BYTES, limit)):
                     rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[a * ID_BYTES:b * ID_BYTES]), part, seen[b - a]))
                     seen[b - a] += 1

@@ -149,8 +149,8 @@ def write_shards(docs: DataFrame, path: str, tokenizer: str, end_id: int = END_I
             return pa.record_batch([pa.array([v], k) for v, k in zip(row, BLOCK_KINDS)], BLOCK_COLUMNS)
 
         for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                ids = encoder.encode(text.as_py()) + end
+            for doc_id, ids in zip(batch.column(0).to_pylist(), encoder.encode_column(batch.column(1))):
+                ids += end
                 parts.append(ids)
                 size += len(ids) // ID_BYTES
                 doc_ids.append(doc_id)

@@ -9,12 +9,14 @@ from collections import Counter
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from odd_texts import TEXTS, documents, empty
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from registry_geo.llm import byte_bpe, byte_ppm, packing, token_shards
+from registry_geo.llm import byte_bpe, byte_ppm, chunk_tokens, packing, token_shards
 from registry_geo.llm.chunk_tokens import ChunkEncoder, tokenizer_path
 
 
@@ -62,6 +64,34 @@ def test_plain_words_skip_the_splitter_and_keep_their_ids(monkeypatch):
             assert "".join(split) == " (no)"
 
 
+def test_a_column_keeps_every_id_and_encodes_a_word_once(monkeypatch):
+    tokenizer, encoder, rng = Tokenizer.from_file(tokenizer_path()), ChunkEncoder(tokenizer_path()), random.Random(6)
+    tokenizer.encode_special_tokens = True
+    learnt, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda chunks: learnt.extend(chunks) or learn(chunks))
+    list(encoder.encode_column(pa.array([" then, été then.", None, " then!? été%%% then"])))
+    assert sorted(learnt) == sorted([" then", " été", ",", ".", "!?", "%%%"])
+    # Made up for the test: random characters, among them every kind of white space and others that end in the same bytes.
+    signs = "".join(chunk_tokens.SPACES) + "   aetéšɏ×ʰ、你’'.,%()1\x1c\u0301🙂"
+    texts = ["".join(rng.choices(signs, k=rng.randint(0, 30))) for _ in range(20_000)] + [None, ""]
+    ids = [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    for size, cached in ((8_000_000, 500_000), (1_000, 100)):
+        monkeypatch.setattr(chunk_tokens, "COLUMN_BYTES", size)
+        monkeypatch.setattr(chunk_tokens, "MAX_CACHED", cached)
+        assert list(encoder.encode_column(pa.array(texts))) == ids
+        assert list(encoder.encode_column(pa.array(texts)[7:99])) == ids[7:99]
+    assert not list(encoder.encode_column(pa.array([], pa.string())))
+
+
+def test_a_tokenizer_that_puts_a_space_before_texts_keeps_its_ids(tmp_path):
+    tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "spaced.json")
+    tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
+    tokenizer.save(path)
+    texts = ["then, (été). cat's", ", then", " then", "", "...\n\nthen!"]
+    ids = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert list(ChunkEncoder(path).encode_column(pa.array(texts))) == ids
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark, plain_ids):
     rows = packing.pack(documents(spark), tokenizer_path()).collect()
     ids = [[*i, packing.END_ID] for i in plain_ids]
