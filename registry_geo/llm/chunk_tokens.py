@@ -12,11 +12,12 @@ from __future__ import annotations
 import codecs
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Unicode white space, as the split pattern of byte-level tokenizers reads it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -27,8 +28,9 @@ LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"
 SIGNS = r"!-&(-/:-@\[-`{-~"  # no apostrophe, which can belong to letters after it
 PLAIN = re.compile(f"(?: ?[{LETTERS}]|[{SIGNS}])[{LETTERS}{SIGNS}]*")
 PIECES = re.compile(f" ?[{LETTERS}]+|[{SIGNS}]+")
-MAX_CACHED = 5_000_000  # characters of chunks
-COLUMN_BYTES = 8_000_000  # of text that is cut at once; a longer text is cut alone
+MAX_CACHED = 5_000_000  # bytes of chunks
+LEARNT_AT_ONCE = 20_000  # chunks; while it encodes, a tokenizer holds some hundred bytes for each token
+COLUMN_BYTES = 4_000_000  # of text that is cut at once; a longer text is cut alone
 ID_BYTES = 4
 
 # A text is cut between two characters if ``AFTER`` the first and ``BEFORE`` the second share a bit.
@@ -78,6 +80,53 @@ def cut_chunks(texts: pa.Array, at_signs: bool = True) -> tuple[pa.Array, np.nda
     return chunks, np.searchsorted(places, offsets[1:])
 
 
+def column_of(packed: bytes, ends: np.ndarray) -> pa.Array:
+    """The parts of ``packed`` up to each of ``ends``, as a column."""
+    offsets = np.concatenate([[0], ends]).astype(np.int64)
+    return pa.Array.from_buffers(pa.large_binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(packed)])
+
+
+class ChunkIds:
+    """The ids of chunks, of which ``learn`` encodes the new ones.
+
+    Chunks seen before are kept as two columns: as Python objects they would take several times the memory.
+    """
+
+    def __init__(self, learn: Callable[[list[str]], pa.Array]):
+        self._learn = learn
+        self._chunks, self._ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def of_texts(self, texts: pa.Array, at_signs: bool = True) -> Iterator[bytes]:
+        """The ids of each text in turn; null counts as empty."""
+        texts = texts.cast(pa.large_string()).fill_null("")
+        offsets, start = text_offsets(texts), 0
+        while start < len(texts):
+            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + COLUMN_BYTES, side="right")) - 1)
+            chunks, ends = cut_chunks(texts.slice(start, stop - start), at_signs)
+            ids, start = self._look_up(chunks), stop
+            places, packed, begin = np.frombuffer(ids.buffers()[1], np.int64)[ends].tolist(), ids.buffers()[2], 0
+            del chunks, ids
+            for end in places:
+                yield packed[begin:end].to_pybytes() if end > begin else b""
+                begin = end
+
+    def _look_up(self, chunks: pa.Array) -> pa.Array:
+        chunks = chunks.dictionary_encode()
+        distinct, indices = chunks.dictionary, chunks.indices.to_numpy()
+        found = pc.index_in(distinct, self._chunks)
+        at = found.fill_null(-1).to_numpy().copy()
+        if found.null_count:
+            new = distinct.filter(found.is_null())
+            at[at < 0] = np.arange(len(self._chunks), len(self._chunks) + len(new))
+            parts = range(0, len(new), LEARNT_AT_ONCE)
+            self._ids = pa.concat_arrays([self._ids, *(self._learn(new[i:i + LEARNT_AT_ONCE].to_pylist()) for i in parts)])
+            self._chunks = pa.concat_arrays([self._chunks, new])
+        ids = self._ids.take(pa.array(at[indices]))
+        if text_offsets(self._chunks)[-1] > MAX_CACHED:
+            self._chunks, self._ids = distinct, self._ids.take(pa.array(at))
+        return ids
+
+
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
     """A file of the folder that TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -100,8 +149,7 @@ class ChunkEncoder:
 
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True  # such a string in a text is ordinary text
-        self._known: dict[str, bytes] = {}
-        self._held = 0  # characters of the chunks in it
+        self._known = ChunkIds(lambda chunks: self._learn(chunks))
         # The same model without the splitter, for pieces that come parted by line feeds.
         self._pieces = None
         splitter = self._tokenizer.pre_tokenizer
@@ -121,53 +169,34 @@ class ChunkEncoder:
 
     def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
         """The ids of each text in turn; null counts as empty."""
-        texts = texts.cast(pa.large_string()).fill_null("")
-        offsets, start = text_offsets(texts), 0
-        while start < len(texts):
-            stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + COLUMN_BYTES, side="right")) - 1)
-            yield from self._encode_at_once(texts.slice(start, stop - start))
-            start = stop
-
-    def _encode_at_once(self, texts: pa.Array) -> Iterator[bytes]:
-        chunks, ends = cut_chunks(texts, at_signs=self._pieces is not None)
-        chunks, known = chunks.dictionary_encode(), self._known
-        distinct = chunks.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = {c for c in distinct if c not in known}
-        if new:
-            self._learn(new)
-            self._held += sum(map(len, new))
-        ids = pa.array(map(known.__getitem__, distinct), pa.large_binary(), size=len(distinct)).take(chunks.indices)
-        if self._held > MAX_CACHED:
-            self._known, self._held = {c: known[c] for c in distinct}, sum(map(len, distinct))
-        places, packed, start = np.frombuffer(ids.buffers()[1], np.int64), ids.buffers()[2], 0
-        for end in places[ends].tolist():
-            yield packed[start:end].to_pybytes() if end > start else b""
-            start = end
-
-    def _learn(self, chunks: set[str]) -> None:
+        return self._known.of_texts(texts, at_signs=self._pieces is not None)
+
+    def _learn(self, chunks: list[str]) -> pa.Array:
         """Encode new chunks: plain words together, others that are white space and a word too, the rest one by one."""
-        plain = [c for c in chunks if PLAIN.fullmatch(c)] if self._pieces else []
+        plain, joined, alone = [], [], []
+        for at, chunk in enumerate(chunks):
+            if self._pieces and PLAIN.fullmatch(chunk):
+                plain.append(at)
+            else:
+                (joined if chunk[0] in SPACES and chunk[-1] not in SPACES else alone).append(at)
+        found = []
         if plain:
-            parted = "\n".join(PIECES.findall("\n".join(plain))).encode()
+            words = [chunks[at] for at in plain]
+            parted = "\n".join(PIECES.findall("\n".join(words))).encode()
             text = codecs.charmap_decode(parted, "strict", self._characters)[0]
-            self._keep(plain, self._pieces.encode_batch_fast([text], add_special_tokens=False)[0].ids)
-            chunks = chunks.difference(plain)
-        joined = [c for c in chunks if c[0] in SPACES and c[-1] not in SPACES]
+            found.append(self._parted(words, self._pieces.encode_batch_fast([text], add_special_tokens=False)[0].ids))
         if joined:
-            self._keep(joined, self._encode(["".join(joined)])[0].ids)
-        alone = [c for c in chunks if c[0] not in SPACES or c[-1] in SPACES]
-        for chunk, found in zip(alone, self._encode(alone)):
-            self._known[chunk] = np.array(found.ids, dtype="<u4").tobytes()
-
-    def _keep(self, chunks: list[str], found: list[int]) -> None:
-        """Cut the ids of joined chunks by the tokens' lengths."""
+            words = [chunks[at] for at in joined]
+            found.append(self._parted(words, self._encode(["".join(words)])[0].ids))
+        ids = [np.array(one.ids, "<u4").tobytes() for one in self._encode([chunks[at] for at in alone])]
+        found.append(pa.array(ids, pa.large_binary()))
+        return pa.concat_arrays(found).take(pa.array(np.argsort([*plain, *joined, *alone])))
+
+    def _parted(self, chunks: list[str], found: list[int]) -> pa.Array:
+        """The ids of each of the joined ``chunks``, told by the tokens' lengths."""
         ids = np.array(found, dtype="<u4")
-        sizes = np.fromiter(map(len, map(str.encode, chunks)), np.int64, len(chunks))
-        ends = (np.searchsorted(self._sizes[ids].cumsum(), sizes.cumsum()) + 1) * ID_BYTES
-        packed, start = ids.tobytes(), 0
-        for chunk, end in zip(chunks, ends.tolist()):
-            self._known[chunk] = packed[start:end]
-            start = end
+        sizes = pc.binary_length(pa.array(chunks, pa.large_string())).to_numpy()
+        return column_of(ids.tobytes(), (np.searchsorted(self._sizes[ids].cumsum(), sizes.cumsum()) + 1) * ID_BYTES)
 
     def _encode(self, texts: list[str]) -> list:
         return self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -83,6 +83,16 @@ def test_a_column_keeps_every_id_and_encodes_a_word_once(monkeypatch):
     assert not list(encoder.encode_column(pa.array([], pa.string())))
 
 
+def test_many_new_words_are_encoded_in_bounded_parts(monkeypatch):
+    tokenizer, encoder = Tokenizer.from_file(tokenizer_path()), ChunkEncoder(tokenizer_path())
+    sizes, learn = [], encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda chunks: sizes.append(len(chunks)) or learn(chunks))
+    # Made up for the test: 50,000 different words in one text.
+    text = "".join(" " + "".join(chr(97 + n // 26 ** i % 26) for i in range(4)) for n in range(50_000))
+    assert np.frombuffer(encoder.encode(text), "<u4").tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum(sizes) == 50_000 and max(sizes) <= 20_000
+
+
 def test_a_tokenizer_that_puts_a_space_before_texts_keeps_its_ids(tmp_path):
     tokenizer, path = Tokenizer.from_file(tokenizer_path()), str(tmp_path / "spaced.json")
     tokenizer.pre_tokenizer = ByteLevel(add_prefix_space=True)
