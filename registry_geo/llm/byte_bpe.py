@@ -24,12 +24,12 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from registry_geo.llm.chunk_tokens import CHUNKS, ID_BYTES, tokenizer_path
+from registry_geo.llm.chunk_tokens import ID_BYTES, ChunkIds, tokenizer_path
 from registry_geo.session import read_table
 
 #: How these vocabularies split a text into words before any merge.
 WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-MAX_KEPT = 400_000  # transitions, word pieces and pairs each; beyond it they are made anew
+MAX_KEPT = 400_000  # transitions and pairs each; beyond it they are made anew
 ROOT = 0  # of the trie
 
 
@@ -55,8 +55,8 @@ class MergeTransducer:
         self._inner = {key >> 8 for key in self._trie}  # nodes from which a longer token can be reached
         self._edges: dict[int, tuple | None] = {}
         self._pairs: dict[tuple[int, int], bool] = {}
-        self._chunks: dict[str, bytes] = {}
         self._words = regex.compile(WORDS)
+        self._known = ChunkIds(self._encode_chunks)
         self._forget()
 
     def _forget(self) -> None:
@@ -112,15 +112,16 @@ class MergeTransducer:
     def _move(self, state: int, byte: int) -> tuple[int, bytes]:
         """The state after ``byte``, and the ids emitted on the way."""
         places, whole = [], None
+        step, end_of, inner = self._trie.get, self._ends.get, self._inner
         for way, before, node in self._states[state]:
-            node = self._trie.get(node << 8 | byte)
+            node = step(node << 8 | byte)
             if node is None:
                 continue
             if whole is None:
-                token = self._ends.get(node)
+                token = end_of(node)
                 if token is not None and self._valid(before, token):
                     whole = way + token.to_bytes(ID_BYTES, "little"), token, ROOT
-            if node in self._inner:
+            if node in inner:
                 places.append((way, before, node))
         if whole is None:
             raise ValueError("the vocabulary lacks a single byte")
@@ -159,15 +160,15 @@ class MergeTransducer:
 
     def encode(self, text: str | None) -> bytes:
         """Ids of a whole text as little-endian unsigned 32-bit integers; null counts as empty."""
-        if len(self._chunks) > MAX_KEPT:
-            self._chunks.clear()
-        known, ids = self._chunks, []
-        for chunk in CHUNKS.findall(text or ""):
-            found = known.get(chunk)
-            if found is None:
-                found = known[chunk] = b"".join(self.encode_word(w.encode()) for w in self._words.findall(chunk))
-            ids.append(found)
-        return b"".join(ids)
+        return next(self.encode_column(pa.array([text], pa.large_string())))
+
+    def encode_column(self, texts: pa.Array) -> Iterator[bytes]:
+        """The ids of each text in turn; a word that many texts share is encoded once."""
+        return self._known.of_texts(texts)
+
+    def _encode_chunks(self, chunks: list[str]) -> pa.Array:
+        words, encode = self._words.findall, self.encode_word
+        return pa.array([b"".join([encode(w.encode()) for w in words(chunk)]) for chunk in chunks], pa.large_binary())
 
     def decode_stream(self, blocks: Iterable[np.ndarray]) -> Iterator[str]:
         """Text for blocks of ids as they arrive; a character cut by a block's end waits for the next."""
@@ -191,7 +192,7 @@ def round_trip(docs: DataFrame, ranks_path: str, block_ids: int = 65_536) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = transducer(ranks_path)
-        # Nothing here refers to itself, and a search for such garbage would walk through all kept states.
+        # No garbage here refers to itself, and a search for such garbage would walk through all kept states.
         gc.disable()
         try:
             for batch in batches:
@@ -201,8 +202,7 @@ def round_trip(docs: DataFrame, ranks_path: str, block_ids: int = 65_536) -> Dat
 
     def described(machine: MergeTransducer, batch: pa.RecordBatch) -> pa.RecordBatch:
         rows = []
-        for text in batch.column(1):
-            ids = machine.encode(text.as_py())
+        for ids in machine.encode_column(batch.column(1)):
             numbers = np.frombuffer(ids, "<u4")
             decoded = hashlib.sha256()
             for piece in machine.decode_stream(np.split(numbers, range(block_ids, len(numbers), block_ids))):

@@ -21,7 +21,6 @@ import pyarrow.compute as pc
 
 #: Unicode white space, as the split pattern of byte-level tokenizers reads it.
 SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-CHUNKS = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SPACES = frozenset(c for c in map(chr, range(0x3001)) if re.match(f"[{SPACE}]", c))
 #: Latin letters, perhaps after a space, and signs: each run of letters and each run of signs is one piece.
 LETTERS = r"A-Za-z\xc0-\xd6\xd8-\xf6\xf8-\u024f"

@@ -152,6 +152,15 @@ def test_transducer_agrees_with_the_reference_encoder(spark):
     assert rows == {(d, len(i), sha(i.tobytes()), sha((t or "").encode())) for d, (i, t) in enumerate(zip(ids, TEXTS))}
 
 
+def test_byte_bpe_encodes_a_word_once_whatever_sign_follows(monkeypatch):
+    machine = byte_bpe.MergeTransducer(byte_bpe.read_ranks(tokenizer_path("byte_bpe_multi_50k.tiktoken")))
+    encoded, encode = [], machine.encode_word
+    monkeypatch.setattr(machine, "encode_word", lambda word: encoded.append(word) or encode(word))
+    for text in (" then, then.", " then! then"):
+        assert b"".join(map(machine.tokens.__getitem__, np.frombuffer(machine.encode(text), "<u4").tolist())) == text.encode()
+    assert sorted(encoded) == sorted([b" then", b",", b".", b"!"])
+
+
 def test_next_bytes_of_any_context_add_up_to_one(spark):
     texts = [[b"the", b"\n"]] * 50 + [[b"the", b"then", b"cat", b"\n"]] * 3 + [[b"\n"]]
     seen = Counter(byte_ppm.byte_grams(texts)[0].tolist())
